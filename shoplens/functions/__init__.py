@@ -12,7 +12,12 @@ from shoplens.functions.logs import (
     line_wall_hour,
     line_wall_hour_text,
     ntz_as_utc,
-    parse_catalog_request,
+    catalog_fields,
+    catalog_groups,
+    combined_fields,
+    combined_groups,
+    route_fields,
+    route_groups,
     parse_combined,
     path_segments,
     percent_decode,

@@ -94,40 +94,62 @@ def regex_groups(text: Column | str, pattern: str, n_groups: int) -> Column:
     return F.when(rewritten.startswith("\n"), F.slice(parts, 2, n_groups))
 
 
+def _typed_fields(g: Column, names, status_at: int, bytes_at: int, dash_bytes: bool) -> list:
+    fields = []
+    for i, name in enumerate(names):
+        part = g[i]
+        if i == status_at:
+            part = part.cast("int")
+        elif i == bytes_at:
+            part = (F.when(part != "-", part) if dash_bytes else part).try_cast("bigint")
+        fields.append(part.alias(name))
+    return fields
+
+
+def combined_groups(line: Column | str) -> Column:
+    """Array of the combined-log groups of a line (text), null if it does not parse."""
+    return regex_groups(line, COMBINED_LOG_PATTERN, len(COMBINED_FIELDS))
+
+
+def combined_fields(groups: Column) -> list:
+    """Typed columns from :func:`combined_groups`: status int, bytes bigint
+    (null for '-'), the rest text."""
+    return _typed_fields(groups, COMBINED_FIELDS, 7, 8, True)
+
+
 def parse_combined(line: Column | str) -> Column:
     """Struct of the combined-log fields of a line, null when it does not parse.
 
     Fields are the captured text, except ``status`` (int) and ``bytes``
     (bigint, null for '-'). Nothing is decoded or trimmed.
     """
-    g = regex_groups(line, COMBINED_LOG_PATTERN, len(COMBINED_FIELDS))
-    fields = []
-    for i, name in enumerate(COMBINED_FIELDS):
-        part = g[i]
-        if name == "status":
-            part = part.cast("int")
-        elif name == "bytes":
-            part = F.when(part != "-", part).try_cast("bigint")
-        fields.append(part.alias(name))
-    return F.when(g.isNotNull(), F.struct(*fields))
+    g = combined_groups(line)
+    return F.when(g.isNotNull(), F.struct(*combined_fields(g)))
 
 
-def parse_catalog_request(line: Column | str) -> Column:
-    """Struct of a line that passes the strict product-count rule, else null.
+def catalog_groups(line: Column | str) -> Column:
+    """Array of the strict catalog-request groups of a line, null if it fails the rule."""
+    return regex_groups(line, CATALOG_REQUEST_PATTERN, len(CATALOG_FIELDS))
 
-    ``tail`` is the undecoded text after '/department/'; status and bytes are
-    numbers.
-    """
-    g = regex_groups(line, CATALOG_REQUEST_PATTERN, len(CATALOG_FIELDS))
-    fields = []
-    for i, name in enumerate(CATALOG_FIELDS):
-        part = g[i]
-        if name == "status":
-            part = part.cast("int")
-        elif name == "bytes":
-            part = part.try_cast("bigint")
-        fields.append(part.alias(name))
-    return F.when(g.isNotNull(), F.struct(*fields))
+
+def catalog_fields(groups: Column) -> list:
+    """Typed columns from :func:`catalog_groups`: status int, bytes bigint, the rest text."""
+    return _typed_fields(groups, CATALOG_FIELDS, 5, 6, False)
+
+
+def route_groups(path: Column | str) -> Column:
+    """Array (department, category, product, cart) of a catalog path's route
+    parts as text ('' when absent), null when the path is not a route."""
+    return regex_groups(path, ROUTE_PATTERN, 4)
+
+
+def route_fields(groups: Column) -> list:
+    """Route columns from :func:`route_groups`: department, category and
+    product (null when absent) and the boolean ``cart`` flag."""
+    def part(i: int) -> Column:
+        return F.when(groups[i] != "", groups[i])
+    return [part(0).alias("department"), part(1).alias("category"),
+            part(2).alias("product"), (groups[3] != "").alias("cart")]
 
 
 def catalog_tail(line: Column | str) -> Column:
@@ -175,14 +197,8 @@ def route_parts(path: Column | str) -> Column:
     undecoded texts (null when absent) and ``cart`` is true for an
     add-to-cart request. The struct is null when the path is not a route.
     """
-    g = regex_groups(path, ROUTE_PATTERN, 4)
-
-    def part(i: int) -> Column:
-        return F.when(g[i] != "", g[i])
-
-    return F.when(g.isNotNull(), F.struct(
-        part(0).alias("department"), part(1).alias("category"),
-        part(2).alias("product"), (g[3] != "").alias("cart")))
+    g = route_groups(path)
+    return F.when(g.isNotNull(), F.struct(*route_fields(g)))
 
 
 def line_wall_hour(line: Column | str) -> Column:
@@ -195,7 +211,7 @@ def line_wall_hour(line: Column | str) -> Column:
     ln = col_(line)
     open_at = F.instr(ln, "[")
     close_at = F.instr(ln, "]")
-    text = F.split_part(ln, F.lit(":"), F.lit(2))
+    text = _between_first_colons(ln)
     ok = (open_at > 0) & (close_at > open_at) & text.rlike("^([01][0-9]|2[0-3])$")
     return F.when(ok, text.cast("int"))
 
@@ -203,7 +219,15 @@ def line_wall_hour(line: Column | str) -> Column:
 def line_wall_hour_text(line: Column | str) -> Column:
     """The two-digit hour text of :func:`line_wall_hour` (for example '07')."""
     ln = col_(line)
-    return F.when(line_wall_hour(ln).isNotNull(), F.split_part(ln, F.lit(":"), F.lit(2)))
+    return F.when(line_wall_hour(ln).isNotNull(), _between_first_colons(ln))
+
+
+def _between_first_colons(text: Column) -> Column:
+    """Text between the first and second ':' (to the end if there is one ':').
+
+    A text without ':' comes back whole, which can never be a two-digit hour
+    next to a bracket."""
+    return F.substring_index(F.substring_index(text, ":", 2), ":", -1)
 
 
 def event_time(ts_text: Column | str) -> Column:

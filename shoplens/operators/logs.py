@@ -37,14 +37,18 @@ def read_log_lines(*record_sets: DataFrame) -> DataFrame:
     return log_lines(union_records(*record_sets), "spool_file", "line_no")
 
 
-def _keep_matches(df: DataFrame, parsed, keep: list[str]) -> DataFrame:
-    """Rows whose ``parsed`` struct is non-null, flattened next to ``keep``.
+def _keep_matches(df: DataFrame, groups, to_fields, keep: list[str]) -> DataFrame:
+    """Rows whose regex ``groups`` array is non-null, as ``keep`` plus the
+    typed columns ``to_fields(groups)``.
 
-    The struct is produced inside a generator that emits zero or one row, so
-    the regex behind it runs once per line instead of once in a filter and
-    again in the projection.
+    The array is computed once in a projection; exploding a one-element
+    array, or null for a non-match, then drops non-matches, so the regex is
+    never re-run by a pushed-down filter.
     """
-    return df.select(*keep, F.inline(F.array_compact(F.array(parsed))))
+    staged = df.select(*keep, groups.alias("_g"))
+    g = F.col("_g")
+    one = staged.select(*keep, F.explode(F.when(g.isNotNull(), F.array(g))).alias("_g"))
+    return one.select(*keep, *to_fields(F.col("_g")))
 
 
 def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -54,7 +58,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     valid time).
     """
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != "line"]
-    parsed = _keep_matches(lines, L.parse_combined("line"), keep)
+    parsed = _keep_matches(lines, L.combined_groups("line"), L.combined_fields, keep)
     cols = keep + ["client", "ident", "auth_user", "ts_text"]
     return parsed.select(*cols, L.event_time("ts_text").alias("event_time"),
                          "method", "path", "protocol", "status", "bytes", "referer",
@@ -82,7 +86,8 @@ def quarantine_malformed_lines(records: DataFrame) -> DataFrame:
 def catalog_requests(records: DataFrame) -> DataFrame:
     """Lines that pass the strict product-count rule, with the undecoded tail."""
     lines = log_lines(records, "spool_file", "line_no")
-    req = _keep_matches(lines, L.parse_catalog_request("line"), ["spool_file", "line_no"])
+    req = _keep_matches(lines, L.catalog_groups("line"), L.catalog_fields,
+                        ["spool_file", "line_no"])
     return req.select("spool_file", "line_no", "client", "ts_text", "tail", "status", "bytes")
 
 
@@ -127,8 +132,8 @@ def catalog_routes(lines: DataFrame, *keep: str) -> DataFrame:
     """
     tailed = lines.select(*keep, L.catalog_tail("line").alias("tail")).where(
         F.col("tail").isNotNull())
-    routed = _keep_matches(tailed, L.route_parts(F.concat(F.lit("/department/"), "tail")),
-                           list(keep) + ["tail"])
+    routed = _keep_matches(tailed, L.route_groups(F.concat(F.lit("/department/"), "tail")),
+                           L.route_fields, list(keep) + ["tail"])
     return routed
 
 

@@ -139,7 +139,7 @@ def hour_of_day_by_department(records: DataFrame) -> DataFrame:
         "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 4).alias("ts_text"))
     r = ops.catalog_routes(lines, "ts_text")
     dec = r.select(L.percent_decode("department").alias("department"),
-                   F.split_part(F.col("ts_text"), F.lit(":"), F.lit(2)).alias("hh"))
+                   F.substring_index(F.substring_index("ts_text", ":", 2), ":", -1).alias("hh"))
     ok = dec.where(F.col("department").isNotNull() & F.col("hh").rlike("^([01][0-9]|2[0-3])$"))
     return ok.groupBy("department", F.col("hh").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"))
