@@ -237,3 +237,45 @@ def late_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dedupe_log_records(_t(spark, folder).access_log)
+
+
+# ---- publishing ------------------------------------------------------------
+
+def _analysis_dirs(spark: SparkSession, label: str) -> str:
+    from shoplens.session import new_work_dir
+    return new_work_dir(spark, label)
+
+
+def analyze_access_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the product and hour count folders for all landed lines, then
+    read both back as (output, key, n)."""
+    from shoplens.plans import publish
+    work = _analysis_dirs(spark, "analyze")
+    records = _t(spark, folder).access_log
+    publish.analyze_logs(records, f"{work}/products", f"{work}/hours", f"{work}/set_aside")
+    return publish.read_analysis(spark, f"{work}/products", f"{work}/hours")
+
+
+def refresh_browsing_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Count product views into a count folder and load it into a fresh
+    browsing table (twice: a rerun must give the same table)."""
+    from shoplens.plans import publish
+    work = _analysis_dirs(spark, "browsing")
+    records = _t(spark, folder).access_log
+    publish.analyze_logs(records, f"{work}/products", f"{work}/hours")
+    table = publish.browsing_table(f"browsing_{work.rsplit('-', 1)[-1]}", f"{work}/table")
+    publish.refresh_browsing(spark, f"{work}/products", table, f"{work}/rejects-1")
+    return publish.refresh_browsing(spark, f"{work}/products", table, f"{work}/rejects-2")
+
+
+def refresh_browsing_hours_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Count requests per hour into a count folder, check it and load it into
+    a fresh browsing-hours table (twice: a rerun must give the same table)."""
+    from shoplens.plans import publish
+    work = _analysis_dirs(spark, "hours")
+    records = _t(spark, folder).access_log
+    publish.analyze_logs(records, f"{work}/products", f"{work}/hours")
+    table = publish.browsing_hours_table(f"browsinghours_{work.rsplit('-', 1)[-1]}",
+                                         f"{work}/table")
+    publish.refresh_browsing_hours(spark, f"{work}/hours", table)
+    return publish.refresh_browsing_hours(spark, f"{work}/hours", table)
