@@ -279,3 +279,54 @@ def refresh_browsing_hours_table(spark: SparkSession, folder: str) -> DataFrame:
                                          f"{work}/table")
     publish.refresh_browsing_hours(spark, f"{work}/hours", table)
     return publish.refresh_browsing_hours(spark, f"{work}/hours", table)
+
+
+# ---- visits, graphs and sketches -----------------------------------------------
+
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sessions
+    return sessions.client_sessions(_t(spark, folder).access_log)
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sessions
+    return sessions.session_summary(sessions.client_sessions(_t(spark, folder).access_log))
+
+
+def co_view_components(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sessions
+    from shoplens.session import checkpoint_root
+    checkpoint_root(spark)
+    return sessions.co_view_components(_t(spark, folder).access_log)
+
+
+def navigation_page_rank(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import graph
+    from shoplens.session import checkpoint_root
+    checkpoint_root(spark)
+    return graph.navigation_page_rank(traffic.navigation_transitions(_t(spark, folder).access_log))
+
+
+def approx_unique_visitors_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sketches
+    return sketches.approx_unique_visitors_by_product(_t(spark, folder).access_log)
+
+
+def approx_distinct_clients_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sketches
+    return sketches.approx_distinct_clients_per_hour(_t(spark, folder).access_log)
+
+
+def approx_top_paths(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sketches
+    return sketches.approx_top_paths(_t(spark, folder).access_log)
+
+
+def approx_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import sketches
+    return sketches.approx_bytes_quantiles(_t(spark, folder).access_log)
+
+
+def basket_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return sales.basket_pair_counts(t.shop_orders, t.order_items)
