@@ -330,3 +330,28 @@ def approx_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def basket_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return sales.basket_pair_counts(t.shop_orders, t.order_items)
+
+
+# ---- learned answers -------------------------------------------------------------
+
+def hourly_traffic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import models
+    return models.hourly_traffic_forecast(_t(spark, folder).access_log)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import models
+    t = _t(spark, folder)
+    return models.product_demand_forecast(t.products, t.order_items, t.shop_orders)
+
+
+def product_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import models
+    t = _t(spark, folder)
+    return models.product_behaviour_clusters(t.access_log, t.products, t.order_items,
+                                             t.shop_orders)
+
+
+def crawler_detection_model(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators import models
+    return models.crawler_detection_model(_t(spark, folder).access_log)
