@@ -60,9 +60,11 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = list(keep) if keep is not None else [c for c in lines.columns if c != "line"]
     parsed = _keep_matches(lines, L.combined_groups("line"), L.combined_fields, keep)
     cols = keep + ["client", "ident", "auth_user", "ts_text"]
-    return parsed.select(*cols, L.event_time("ts_text").alias("event_time"),
-                         "method", "path", "protocol", "status", "bytes", "referer",
-                         "user_agent")
+    rest = ["method", "path", "protocol", "status", "bytes", "referer", "user_agent"]
+    # The time parse sits behind a one-element explode so that later filters
+    # on event_time do not re-run it.
+    staged = parsed.select(*cols, L.event_time("ts_text").alias("event_time"), *rest)
+    return staged.select(*cols, F.explode(F.array("event_time")).alias("event_time"), *rest)
 
 
 def parse_access_log(records: DataFrame) -> DataFrame:
@@ -91,6 +93,25 @@ def catalog_requests(records: DataFrame) -> DataFrame:
     return req.select("spool_file", "line_no", "client", "ts_text", "tail", "status", "bytes")
 
 
+def keep_non_null(df: DataFrame, expr, name: str, keep) -> DataFrame:
+    """``keep`` columns plus ``name`` = ``expr``, for rows where it is not null.
+
+    The value is computed once in a projection and passed through a
+    zero-or-one element explode. Catalyst cannot push a later filter on
+    ``name`` below that generator, so an expensive expression (a regex, a
+    URL decode) is never copied into a pushed-down filter and re-run.
+    """
+    keep = list(keep)
+    staged = df.select(*keep, expr.alias(name))
+    c = F.col(name)
+    return staged.select(*keep, F.explode(F.when(c.isNotNull(), F.array(c))).alias(name))
+
+
+def catalog_tails(lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines with a catalog tail under the strict rule: ``keep`` plus ``tail``."""
+    return keep_non_null(lines, L.catalog_tail("line"), "tail", keep)
+
+
 def compat_catalog_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Catalog lines classified the way the product count does it.
 
@@ -99,12 +120,9 @@ def compat_catalog_lines(lines: DataFrame, *keep: str) -> DataFrame:
     product segment is ``product_raw``; decoding is left to the caller.
     Lines without a catalog tail are dropped.
     """
-    tailed = lines.select(*keep, L.catalog_tail("line").alias("tail")).where(
-        F.col("tail").isNotNull())
-    seg = L.path_segments("tail")
-    return tailed.select(
-        *keep, "tail", seg.alias("segments")
-    ).select(
+    tailed = catalog_tails(lines, *keep)
+    segs = keep_non_null(tailed, L.path_segments("tail"), "segments", list(keep) + ["tail"])
+    return segs.select(
         *keep, "tail", "segments",
         F.when(F.size("segments") == 5, "view")
         .when((F.size("segments") == 6) & (F.get("segments", 5) == "add_to_cart"), "cart")
@@ -112,15 +130,19 @@ def compat_catalog_lines(lines: DataFrame, *keep: str) -> DataFrame:
         F.get("segments", 4).alias("product_raw"))
 
 
-def compat_product_names(lines: DataFrame, *keep: str) -> DataFrame:
+def compat_product_names(lines: DataFrame, *keep: str, kinds=("view", "cart")) -> DataFrame:
     """Compat views and cart adds with the form-decoded product name.
 
     Rows: ``keep`` columns, ``kind`` ('view' or 'cart'), ``product_raw`` and
     ``product_name`` (null when the segment is undecodable).
     """
-    cat = compat_catalog_lines(lines, *keep).where(F.col("kind") != "other")
-    return cat.select(*keep, "kind", "product_raw",
-                      L.form_decode("product_raw").alias("product_name"))
+    cat = compat_catalog_lines(lines, *keep).where(F.col("kind").isin(*kinds))
+    staged = cat.select(*keep, "kind", "product_raw",
+                        L.form_decode("product_raw").alias("product_name"))
+    # A one-element explode keeps later filters on the name from re-running
+    # the decode.
+    return staged.select(*keep, "kind", "product_raw",
+                         F.explode(F.array("product_name")).alias("product_name"))
 
 
 def catalog_routes(lines: DataFrame, *keep: str) -> DataFrame:
@@ -130,11 +152,9 @@ def catalog_routes(lines: DataFrame, *keep: str) -> DataFrame:
     and the ``cart`` flag. Lines without a catalog tail or whose tail is not
     a route are dropped.
     """
-    tailed = lines.select(*keep, L.catalog_tail("line").alias("tail")).where(
-        F.col("tail").isNotNull())
-    routed = _keep_matches(tailed, L.route_groups(F.concat(F.lit("/department/"), "tail")),
-                           L.route_fields, list(keep) + ["tail"])
-    return routed
+    tailed = catalog_tails(lines, *keep)
+    return _keep_matches(tailed, L.route_groups(F.concat(F.lit("/department/"), "tail")),
+                         L.route_fields, list(keep) + ["tail"])
 
 
 def routed_product_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -144,5 +164,4 @@ def routed_product_lines(lines: DataFrame, *keep: str) -> DataFrame:
     product part is undecodable are dropped.
     """
     r = catalog_routes(lines, *keep).where(F.col("product").isNotNull())
-    return r.select(*keep, "cart", L.percent_decode("product").alias("product_name")).where(
-        F.col("product_name").isNotNull())
+    return keep_non_null(r, L.percent_decode("product"), "product_name", list(keep) + ["cart"])

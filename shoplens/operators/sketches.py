@@ -40,9 +40,7 @@ def approx_unique_visitors_by_product(records: DataFrame) -> DataFrame:
 
 def approx_distinct_clients_per_hour(records: DataFrame) -> DataFrame:
     """Requests (exact) and estimated distinct clients per wall date and hour."""
-    p = traffic.parsed_requests(records).select(
-        "client", L.wall_date("ts_text").alias("wall_date"), L.wall_hour("ts_text").alias("hour"))
-    p = p.where(F.col("wall_date").isNotNull())
+    p = traffic.wall_clock_requests(records)
     return p.groupBy("wall_date", "hour").agg(F.count(F.lit(1)).alias("requests"),
                                               approx_distinct("client").alias("clients"))
 

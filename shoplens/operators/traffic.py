@@ -29,23 +29,20 @@ def product_view_counts(records: DataFrame) -> DataFrame:
     undecodable names are not counted.
     """
     lines = ops.log_lines(records)
-    views = ops.compat_product_names(lines).where(
-        (F.col("kind") == "view") & F.col("product_name").isNotNull())
+    views = ops.compat_product_names(lines, kinds=("view",)).where(
+        F.col("product_name").isNotNull())
     return views.groupBy("product_name").agg(F.count(F.lit(1)).alias("product_count"))
 
 
 def hour_counts_text(records: DataFrame) -> DataFrame:
     """Lines per two-digit wall hour text of the raw line: key ('07'), n."""
-    lines = ops.log_lines(records)
-    hours = lines.select(L.line_wall_hour_text("line").alias("key")).where(
-        F.col("key").isNotNull())
+    hours = ops.keep_non_null(ops.log_lines(records), L.line_wall_hour_text("line"), "key", [])
     return hours.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
 
 
 def hourly_request_counts(records: DataFrame) -> DataFrame:
     """Lines per wall-clock hour of day, dates folded together: hour, amount."""
-    lines = ops.log_lines(records)
-    hours = lines.select(L.line_wall_hour("line").alias("hour")).where(F.col("hour").isNotNull())
+    hours = ops.keep_non_null(ops.log_lines(records), L.line_wall_hour("line"), "hour", [])
     return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("amount"))
 
 
@@ -58,8 +55,7 @@ def request_line_counts(records: DataFrame) -> DataFrame:
 
 def catalog_path_counts(records: DataFrame) -> DataFrame:
     """Strict catalog requests per undecoded tail (direct hits): tail, hits."""
-    lines = ops.log_lines(records)
-    tails = lines.select(L.catalog_tail("line").alias("tail")).where(F.col("tail").isNotNull())
+    tails = ops.catalog_tails(ops.log_lines(records))
     return tails.groupBy("tail").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -77,9 +73,10 @@ def product_interaction_counts(records: DataFrame) -> DataFrame:
 def department_category_views(records: DataFrame) -> DataFrame:
     """Compat views per form-decoded department, category and product name."""
     cat = ops.compat_catalog_lines(ops.log_lines(records)).where(F.col("kind") == "view")
-    dec = cat.select(L.form_decode(F.get("segments", 0)).alias("department"),
+    parts = F.struct(L.form_decode(F.get("segments", 0)).alias("department"),
                      L.form_decode(F.get("segments", 2)).alias("category"),
                      L.form_decode(F.get("segments", 4)).alias("product_name"))
+    dec = ops.keep_non_null(cat, parts, "p", []).select("p.*")
     ok = dec.where(F.col("department").isNotNull() & F.col("category").isNotNull()
                    & F.col("product_name").isNotNull())
     return ok.groupBy("department", "category", "product_name").agg(
@@ -105,10 +102,11 @@ def _decoded_route_lines(records: DataFrame, *keep_exprs) -> DataFrame:
     lines = ops.log_lines(records).select("line", *keep_exprs)
     keep = [c for c in lines.columns if c != "line"]
     r = ops.catalog_routes(lines, *keep)
-    dec = r.select(*keep, L.percent_decode("department").alias("department"),
-                   F.when(F.col("category").isNotNull(), L.percent_decode("category"))
-                   .alias("category"),
-                   F.col("category").isNull().alias("no_category"))
+    parts = F.struct(L.percent_decode("department").alias("department"),
+                     F.when(F.col("category").isNotNull(), L.percent_decode("category"))
+                     .alias("category"),
+                     F.col("category").isNull().alias("no_category"))
+    dec = ops.keep_non_null(r, parts, "p", keep).select(*keep, "p.*")
     return dec.where(F.col("department").isNotNull()
                      & (F.col("no_category") | F.col("category").isNotNull()))
 
@@ -138,9 +136,9 @@ def hour_of_day_by_department(records: DataFrame) -> DataFrame:
     lines = ops.log_lines(records).select(
         "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 4).alias("ts_text"))
     r = ops.catalog_routes(lines, "ts_text")
-    dec = r.select(L.percent_decode("department").alias("department"),
-                   F.substring_index(F.substring_index("ts_text", ":", 2), ":", -1).alias("hh"))
-    ok = dec.where(F.col("department").isNotNull() & F.col("hh").rlike("^([01][0-9]|2[0-3])$"))
+    dec = ops.keep_non_null(r, L.percent_decode("department"), "department", ["ts_text"]).select(
+        "department", F.substring_index(F.substring_index("ts_text", ":", 2), ":", -1).alias("hh"))
+    ok = dec.where(F.col("hh").rlike("^([01][0-9]|2[0-3])$"))
     return ok.groupBy("department", F.col("hh").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"))
 
@@ -150,12 +148,18 @@ def parsed_requests(records: DataFrame) -> DataFrame:
     return ops.parse_lines(ops.log_lines(records), keep=[])
 
 
+def wall_clock_requests(records: DataFrame) -> DataFrame:
+    """Parsed lines with a valid time: client, wall_date and wall hour (offset ignored)."""
+    p = parsed_requests(records)
+    wall = F.when(F.col("event_time").isNotNull(), F.struct(
+        F.try_to_date(F.substring("ts_text", 1, 11), "dd/MMM/yyyy").alias("wall_date"),
+        F.substring("ts_text", 13, 2).cast("int").alias("hour")))
+    return ops.keep_non_null(p, wall, "w", ["client"]).select("client", "w.*")
+
+
 def traffic_by_date_hour(records: DataFrame) -> DataFrame:
     """Requests and distinct clients per wall date and wall hour (dates kept apart)."""
-    p = parsed_requests(records).select(
-        "client", L.wall_date("ts_text").alias("wall_date"), L.wall_hour("ts_text").alias("hour"))
-    p = p.where(F.col("wall_date").isNotNull())
-    return p.groupBy("wall_date", "hour").agg(
+    return wall_clock_requests(records).groupBy("wall_date", "hour").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("clients"))
 
 
@@ -208,8 +212,7 @@ def bytes_by_page_kind(records: DataFrame) -> DataFrame:
 
 def daily_unique_clients(records: DataFrame) -> DataFrame:
     """Requests and distinct clients per wall-clock date."""
-    p = parsed_requests(records).select("client", L.wall_date("ts_text").alias("wall_date"))
-    p = p.where(F.col("wall_date").isNotNull())
+    p = wall_clock_requests(records)
     return p.groupBy("wall_date").agg(F.count(F.lit(1)).alias("requests"),
                                       F.count_distinct("client").alias("clients"))
 
@@ -264,8 +267,8 @@ def search_term_counts(records: DataFrame) -> DataFrame:
     p = parsed_requests(records).where(F.col("path").startswith("/search?"))
     query = F.substring(F.col("path"), len("/search?") + 1, 1 << 30)
     raw = F.regexp_extract(query, r"(?:^|&)q=([^&]*)", 1)
-    t = p.select("client", F.when(query.rlike(r"(?:^|&)q="), L.form_decode(raw)).alias("term"))
-    t = t.where(F.col("term").isNotNull())
+    t = ops.keep_non_null(p, F.when(query.rlike(r"(?:^|&)q="), L.form_decode(raw)), "term",
+                          ["client"])
     return t.groupBy("term").agg(F.count(F.lit(1)).alias("requests"),
                                  F.count_distinct("client").alias("clients"))
 
