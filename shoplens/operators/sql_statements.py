@@ -106,6 +106,24 @@ ORDER BY product_count DESC NULLS FIRST, product_name ASC
 LIMIT 10
 """
 
+PRODUCT_VIEW_COUNTS = f"""
+WITH {_LINES}, {_TAILS}, {_COMPAT}
+SELECT product_name, count(*) AS product_count
+FROM compat WHERE kind = 'view' AND product_name IS NOT NULL
+GROUP BY product_name
+"""
+
+HOURLY_REQUEST_COUNTS = f"""
+WITH {_LINES},
+hours AS (
+  SELECT split_part(line, ':', 2) AS hh FROM lines
+  WHERE strpos(line, '[') > 0 AND strpos(line, ']') > strpos(line, '[')
+)
+SELECT CAST(hh AS INTEGER) AS hour, count(*) AS amount FROM hours
+WHERE regexp_matches(hh, '^([01][0-9]|2[0-3])$')
+GROUP BY 1
+"""
+
 PRODUCT_INTERACTION_COUNTS = f"""
 WITH {_LINES}, {_TAILS}, {_COMPAT}
 SELECT product_name, count(*) FILTER (WHERE kind = 'view') AS views,
@@ -276,6 +294,8 @@ STATEMENTS = {
     "request_line_counts": REQUEST_LINE_COUNTS,
     "catalog_path_counts": CATALOG_PATH_COUNTS,
     "top_browsed_products": TOP_BROWSED_PRODUCTS,
+    "product_view_counts": PRODUCT_VIEW_COUNTS,
+    "hourly_request_counts": HOURLY_REQUEST_COUNTS,
     "product_interaction_counts": PRODUCT_INTERACTION_COUNTS,
     "product_view_counts_routed": PRODUCT_VIEW_COUNTS_ROUTED,
     "top_browsing_hours": TOP_BROWSING_HOURS,

@@ -355,3 +355,16 @@ def product_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def crawler_detection_model(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators import models
     return models.crawler_detection_model(_t(spark, folder).access_log)
+
+
+# ---- full count tables -----------------------------------------------------------
+
+def product_view_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Compat product-page views for every decoded name (the whole browsing table)."""
+    return traffic.product_view_counts(_t(spark, folder).access_log)
+
+
+def hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per wall-clock hour of day for every hour with traffic (the whole
+    browsing-hours table)."""
+    return traffic.hourly_request_counts(_t(spark, folder).access_log)

@@ -23,13 +23,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition a scan that arrives in too few splits.
+
+    A large input arrives in many splits (files, row groups) and is returned
+    as it is. A file with a single big row group, however, is one split, so
+    every regex over its lines would run in one task. When the scan has
+    fewer partitions than the cluster's default parallelism (the size
+    check), the rows are spread over that many partitions first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_log_records(spark: SparkSession, *folders: str) -> DataFrame:
     """Landed log records (spool_file, line_no, arrived_at, value) of one or
     more folders, read as one bag of records (a UNION ALL)."""
     if not folders:
         raise ValueError("at least one log folder is needed")
     frames = [read_table(spark, f, LOG_TABLE) for f in folders]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return spread_small_scan(reduce(lambda a, b: a.unionByName(b), frames))
 
 
 class ShopTables:
@@ -40,6 +55,8 @@ class ShopTables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RETAIL_TABLES or name == LOG_TABLE:
+        if name == LOG_TABLE:
+            return read_log_records(self.spark, self.folder)
+        if name in RETAIL_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
