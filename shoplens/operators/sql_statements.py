@@ -47,7 +47,9 @@ requests AS (
 
 _TAILS = f"""
 tails AS (
-  SELECT line, regexp_extract(line, '{_CATALOG}', 5) AS tail
+  SELECT line, regexp_extract(line, '{_CATALOG}', 5) AS tail,
+         regexp_extract(line, '{_CATALOG}', 1) AS client,
+         regexp_extract(line, '{_CATALOG}', 4) AS ts_text
   FROM lines
   WHERE regexp_matches(line, '{_CATALOG}')
 )"""
@@ -76,7 +78,7 @@ compat AS (
 
 _ROUTES = f"""
 routes AS (
-  SELECT regexp_extract('/department/' || tail, '{_ROUTE}',
+  SELECT client, ts_text, regexp_extract('/department/' || tail, '{_ROUTE}',
                         ['department','category','product','cart']) AS r
   FROM tails
   WHERE regexp_matches('/department/' || tail, '{_ROUTE}')
@@ -288,6 +290,260 @@ WHERE order_item_quantity IS NOT NULL AND order_item_product_price IS NOT NULL
           - CAST(order_item_quantity AS DOUBLE) * CAST(order_item_product_price AS DOUBLE)) > 0.01
 """
 
+CATALOG_REQUESTS = f"""
+WITH {_LINES}
+SELECT spool_file, line_no, p.client, p.ts_text, p.tail, CAST(p.status AS INTEGER) AS status,
+       TRY_CAST(p.bytes AS BIGINT) AS bytes
+FROM (SELECT spool_file, line_no,
+             regexp_extract(line, '{_CATALOG}', ['client','ident','auth_user','ts_text','tail',
+                                                 'status','bytes','referer','user_agent']) AS p
+      FROM lines WHERE regexp_matches(line, '{_CATALOG}'))
+"""
+
+QUARANTINE_MALFORMED_LINES = f"""
+WITH {_LINES}
+SELECT spool_file, line_no, line,
+       CASE WHEN regexp_matches(line, '^\s*$') THEN 'empty' ELSE 'unparsed' END AS reason
+FROM lines WHERE NOT regexp_matches(line, '{_COMBINED}')
+"""
+
+DEPARTMENT_CATEGORY_VIEWS = f"""
+WITH {_LINES}, {_TAILS},
+s AS (SELECT string_split(regexp_replace(tail, '/+$', ''), '/') AS s FROM tails),
+d AS (SELECT {_form_decode('s[1]')} AS department, {_form_decode('s[3]')} AS category,
+             {_form_decode('s[5]')} AS product_name FROM s WHERE len(s) = 5)
+SELECT department, category, product_name, count(*) AS views FROM d
+WHERE department IS NOT NULL AND category IS NOT NULL AND product_name IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+UNIQUE_VISITORS_BY_PRODUCT = f"""
+WITH {_LINES}, {_TAILS}, {_ROUTES},
+named AS (
+  SELECT client, {_percent_decode('r.product')} AS product_name
+  FROM routes WHERE r.product <> '' AND r.cart = ''
+)
+SELECT product_name, count(*) AS views, count(DISTINCT client) AS visitors FROM named
+WHERE product_name IS NOT NULL GROUP BY product_name
+"""
+
+DEPARTMENT_TRAFFIC_ROLLUP = f"""
+WITH {_LINES}, {_TAILS}, {_ROUTES},
+dec AS (
+  SELECT {_percent_decode('r.department')} AS department,
+         CASE WHEN r.category <> '' THEN {_percent_decode('r.category')} END AS category,
+         r.category = '' AS no_category
+  FROM routes
+),
+ok AS (SELECT * FROM dec WHERE department IS NOT NULL AND (no_category OR category IS NOT NULL))
+SELECT 'category' AS level, department, category, count(*) AS hits FROM ok
+WHERE category IS NOT NULL GROUP BY department, category
+UNION ALL
+SELECT 'department', department, NULL, count(*) FROM ok GROUP BY department
+UNION ALL
+SELECT 'total', NULL, NULL, count(*) FROM ok
+"""
+
+HOUR_OF_DAY_BY_DEPARTMENT = f"""
+WITH {_LINES}, {_TAILS}, {_ROUTES},
+d AS (SELECT {_percent_decode('r.department')} AS department, split_part(ts_text, ':', 2) AS hh
+      FROM routes)
+SELECT department, CAST(hh AS INTEGER) AS hour, count(*) AS hits FROM d
+WHERE department IS NOT NULL AND regexp_matches(hh, '^([01][0-9]|2[0-3])$')
+GROUP BY 1, 2
+"""
+
+STATUS_CODE_COUNTS_BY_HOUR = f"""
+WITH {_LINES}, {_PARSED},
+h AS (SELECT regexp_extract(ts_text, '^[^:]*:(\d\d)', 1) AS hh, status FROM requests),
+c AS (SELECT CAST(hh AS INTEGER) AS hour, status, count(*) AS requests FROM h
+      WHERE regexp_matches(hh, '^([01][0-9]|2[0-3])$') GROUP BY 1, 2)
+SELECT hour, status, requests, requests / sum(requests) OVER (PARTITION BY hour) AS share FROM c
+"""
+
+_KIND = f"""
+CASE WHEN starts_with(path, '/department/') THEN
+       CASE WHEN NOT regexp_matches(path, '{_ROUTE}') THEN 'catalog_other'
+            WHEN regexp_extract(path, '{_ROUTE}', 4) <> '' THEN 'cart'
+            WHEN regexp_extract(path, '{_ROUTE}', 3) <> '' THEN 'product'
+            WHEN regexp_extract(path, '{_ROUTE}', 2) <> '' THEN 'category'
+            ELSE 'department' END
+     WHEN starts_with(path, '/search') THEN 'search'
+     WHEN starts_with(path, '/static/') THEN 'static'
+     ELSE 'site' END"""
+
+BYTES_BY_PAGE_KIND = f"""
+WITH {_LINES}, {_PARSED}
+SELECT {_KIND} AS kind, count(*) AS requests, count(bytes) AS bytes_known,
+       sum(bytes) AS total_bytes, sum(bytes) / count(bytes) AS avg_bytes
+FROM requests GROUP BY 1
+"""
+
+DAILY_UNIQUE_CLIENTS = f"""
+WITH {_LINES}, {_PARSED}
+SELECT CAST(strptime(substr(ts_text, 1, 11), '%d/%b/%Y') AS DATE) AS wall_date,
+       count(*) AS requests, count(DISTINCT client) AS clients
+FROM requests WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+REFERER_HOST_COUNTS = f"""
+WITH {_LINES}, {_PARSED}
+SELECT CASE WHEN regexp_matches(referer, '^https?://')
+            THEN regexp_extract(referer, '^https?://([^/?]*)', 1) END AS referer_host,
+       count(*) AS requests
+FROM requests GROUP BY 1
+"""
+
+CLIENT_REQUEST_COUNTS = f"""
+WITH {_LINES}, {_PARSED}
+SELECT client, count(*) AS requests, count(DISTINCT path) AS paths,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM requests GROUP BY 1
+"""
+
+HEAVY_CLIENTS = f"""
+WITH {_LINES}, {_PARSED},
+m AS (SELECT client, date_trunc('minute', event_time) AS minute, count(*) AS n
+      FROM requests WHERE event_time IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT client, max(n) AS peak, sum(n) AS total FROM m GROUP BY 1)
+SELECT c.client, min(m.minute) AS peak_minute, c.peak AS peak_requests, c.total AS total_requests
+FROM c JOIN m ON m.client = c.client AND m.n = c.peak
+WHERE c.peak > 60 GROUP BY c.client, c.peak, c.total
+"""
+
+SEARCH_TERM_COUNTS = f"""
+WITH {_LINES}, {_PARSED},
+q AS (SELECT client, substr(path, 9) AS q FROM requests WHERE starts_with(path, '/search?')),
+t AS (SELECT client, {_form_decode("regexp_extract(q, '(?:^|&)q=([^&]*)', 1)")} AS term
+      FROM q WHERE regexp_matches(q, '(^|&)q='))
+SELECT term, count(*) AS requests, count(DISTINCT client) AS clients FROM t
+WHERE term IS NOT NULL GROUP BY 1
+"""
+
+NAVIGATION_TRANSITIONS = f"""
+WITH {_LINES}, {_PARSED}
+SELECT substr(referer, length('http://shop.example.test') + 1) AS from_path, path AS to_path,
+       count(*) AS moves
+FROM requests WHERE starts_with(referer, 'http://shop.example.test/') GROUP BY 1, 2
+"""
+
+_SALES_HIERARCHY = f"""
+f AS (SELECT p.product_name, p.product_category_id AS cid, oi.order_item_quantity AS q,
+             CAST(oi.order_item_subtotal AS DOUBLE) AS s {_FULFILLED_JOIN}),
+h AS (SELECT d.department_name, c.category_name, f.product_name, q, s FROM f
+      LEFT JOIN categories c ON c.category_id = f.cid
+      LEFT JOIN departments d ON d.department_id = c.category_department_id)"""
+
+SALES_BY_CATEGORY_ROLLUP = f"""
+WITH {_SALES_HIERARCHY}
+SELECT 'category' AS level, department_name, category_name, CAST(sum(q) AS BIGINT) AS units,
+       sum(s) AS revenue FROM h GROUP BY department_name, category_name
+UNION ALL
+SELECT 'department', department_name, NULL, CAST(sum(q) AS BIGINT), sum(s) FROM h
+GROUP BY department_name
+UNION ALL
+SELECT 'total', NULL, NULL, CAST(sum(q) AS BIGINT), sum(s) FROM h
+"""
+
+TOP_PRODUCTS_PER_DEPARTMENT = f"""
+WITH {_SALES_HIERARCHY},
+g AS (SELECT department_name, product_name, CAST(sum(q) AS BIGINT) AS units FROM h
+      WHERE department_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY department_name
+                                   ORDER BY units DESC NULLS FIRST, product_name ASC NULLS FIRST)
+                AS rank FROM g)
+SELECT department_name, rank, product_name, units FROM r WHERE rank <= 3
+"""
+
+PRODUCT_FUNNEL = f"""
+WITH {_LINES}, {_TAILS}, {_ROUTES},
+v AS (SELECT {_percent_decode('r.product')} AS name, r.cart <> '' AS cart FROM routes
+      WHERE r.product <> ''),
+vv AS (SELECT name, count(*) FILTER (WHERE NOT cart) AS views,
+              count(*) FILTER (WHERE cart) AS carts FROM v WHERE name IS NOT NULL GROUP BY 1),
+u AS (SELECT * FROM ({UNITS_SOLD_BY_PRODUCT}) WHERE product_name IS NOT NULL)
+SELECT coalesce(vv.name, u.product_name) AS product_name, coalesce(views, 0) AS views,
+       coalesce(carts, 0) AS cart_adds, u.orders AS units,
+       CASE WHEN coalesce(views, 0) > 0 THEN coalesce(carts, 0) / coalesce(views, 0) END AS cart_rate,
+       CASE WHEN coalesce(carts, 0) > 0 THEN u.orders / coalesce(carts, 0) END AS unit_rate
+FROM vv FULL OUTER JOIN u ON vv.name = u.product_name
+"""
+
+VIEWS_WITHOUT_CATALOG_MATCH = f"""
+SELECT * FROM ({PRODUCT_VIEW_COUNTS_ROUTED}) v
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_name = v.product_name)
+"""
+
+SALES_BROWSE_ANOMALIES = f"""
+WITH s AS (SELECT product_name, orders, row_number() OVER (
+             ORDER BY orders DESC NULLS FIRST, product_name ASC NULLS FIRST) AS rank
+           FROM ({TOP_SELLING_PRODUCTS})),
+b AS (SELECT product_name, product_count, row_number() OVER (
+        ORDER BY product_count DESC, product_name ASC) AS rank
+      FROM ({TOP_BROWSED_PRODUCTS}))
+SELECT product_name, 'sold_only' AS side, rank, orders AS amount FROM s
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.product_name = s.product_name)
+UNION ALL
+SELECT product_name, 'browsed_only', rank, product_count FROM b
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.product_name = b.product_name)
+"""
+
+VALIDATE_RETAIL_TABLES = """
+SELECT 'departments' AS table_name, count(*) AS rows, count(DISTINCT department_id) AS distinct_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM departments)) AS repeated_rows,
+       0 AS dangling, 0 AS null_refs FROM departments
+UNION ALL
+SELECT 'categories', count(*), count(DISTINCT category_id),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM categories)),
+       count(*) FILTER (WHERE category_department_id IS NOT NULL AND category_department_id
+                        NOT IN (SELECT department_id FROM departments)),
+       count(*) FILTER (WHERE category_department_id IS NULL) FROM categories
+UNION ALL
+SELECT 'products', count(*), count(DISTINCT product_id),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM products)),
+       count(*) FILTER (WHERE product_category_id IS NOT NULL AND product_category_id
+                        NOT IN (SELECT category_id FROM categories)),
+       count(*) FILTER (WHERE product_category_id IS NULL) FROM products
+UNION ALL
+SELECT 'shop_orders', count(*), count(DISTINCT order_id),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)), 0, 0 FROM shop_orders
+UNION ALL
+SELECT 'order_items', count(*), count(DISTINCT order_item_id),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items)),
+       count(*) FILTER (WHERE order_item_order_id IS NULL
+                        OR order_item_order_id NOT IN (SELECT order_id FROM shop_orders)
+                        OR order_item_product_id IS NULL
+                        OR order_item_product_id NOT IN (SELECT product_id FROM products)),
+       count(*) FILTER (WHERE order_item_order_id IS NULL OR order_item_product_id IS NULL)
+FROM order_items
+"""
+
+VALIDATE_SPOOL_FILES = f"""
+WITH {_LINES}, {_PARSED},
+r AS (SELECT spool_file, count(*) AS records, count(DISTINCT line_no) AS distinct_records,
+             min(arrived_at) AS arrived_at FROM access_log GROUP BY 1),
+l AS (SELECT spool_file, count(*) AS lines FROM lines GROUP BY 1),
+p AS (SELECT spool_file, count(*) AS parsed, min(event_time) AS first_time,
+             max(event_time) AS last_time FROM requests GROUP BY 1)
+SELECT r.spool_file, records, distinct_records, l.lines, coalesce(p.parsed, 0) AS parsed,
+       l.lines - coalesce(p.parsed, 0) AS malformed, first_time, last_time, arrived_at,
+       CASE WHEN l.lines - coalesce(p.parsed, 0) = 0 AND records = distinct_records
+            THEN 'ok' ELSE 'flagged' END AS status
+FROM r JOIN l USING (spool_file) LEFT JOIN p USING (spool_file)
+"""
+
+LATE_LOG_FILES = f"""
+WITH {_LINES}, {_PARSED},
+t AS (SELECT spool_file, max(event_time) AS last_time FROM requests
+      WHERE event_time IS NOT NULL GROUP BY 1),
+a AS (SELECT spool_file, CAST(min(arrived_at) AS TIMESTAMPTZ) AS arrived_at FROM access_log
+      GROUP BY 1)
+SELECT t.spool_file, last_time, arrived_at,
+       (epoch(arrived_at) - epoch(last_time)) / 3600.0 AS delay_hours
+FROM t JOIN a USING (spool_file)
+WHERE epoch(arrived_at) - epoch(last_time) > 24 * 3600
+"""
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -313,4 +569,26 @@ STATEMENTS = {
     "duplicate_order_items": DUPLICATE_ORDER_ITEMS,
     "product_name_conflicts": PRODUCT_NAME_CONFLICTS,
     "item_price_mismatches": ITEM_PRICE_MISMATCHES,
+    "catalog_requests": CATALOG_REQUESTS,
+    "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES,
+    "department_category_views": DEPARTMENT_CATEGORY_VIEWS,
+    "unique_visitors_by_product": UNIQUE_VISITORS_BY_PRODUCT,
+    "department_traffic_rollup": DEPARTMENT_TRAFFIC_ROLLUP,
+    "hour_of_day_by_department": HOUR_OF_DAY_BY_DEPARTMENT,
+    "status_code_counts_by_hour": STATUS_CODE_COUNTS_BY_HOUR,
+    "bytes_by_page_kind": BYTES_BY_PAGE_KIND,
+    "daily_unique_clients": DAILY_UNIQUE_CLIENTS,
+    "referer_host_counts": REFERER_HOST_COUNTS,
+    "client_request_counts": CLIENT_REQUEST_COUNTS,
+    "heavy_clients": HEAVY_CLIENTS,
+    "search_term_counts": SEARCH_TERM_COUNTS,
+    "navigation_transitions": NAVIGATION_TRANSITIONS,
+    "sales_by_category_rollup": SALES_BY_CATEGORY_ROLLUP,
+    "top_products_per_department": TOP_PRODUCTS_PER_DEPARTMENT,
+    "product_funnel": PRODUCT_FUNNEL,
+    "views_without_catalog_match": VIEWS_WITHOUT_CATALOG_MATCH,
+    "sales_browse_anomalies": SALES_BROWSE_ANOMALIES,
+    "validate_retail_tables": VALIDATE_RETAIL_TABLES,
+    "validate_spool_files": VALIDATE_SPOOL_FILES,
+    "late_log_files": LATE_LOG_FILES,
 }
