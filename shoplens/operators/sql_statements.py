@@ -544,6 +544,95 @@ FROM t JOIN a USING (spool_file)
 WHERE epoch(arrived_at) - epoch(last_time) > 24 * 3600
 """
 
+_HOUR_TEXT = f"""
+hour_text AS (
+  SELECT split_part(line, ':', 2) AS hh FROM lines
+  WHERE strpos(line, '[') > 0 AND strpos(line, ']') > strpos(line, '[')
+    AND regexp_matches(split_part(line, ':', 2), '^([01][0-9]|2[0-3])$')
+)"""
+
+ANALYZE_ACCESS_LOGS = f"""
+WITH {_LINES}, {_TAILS}, {_COMPAT}, {_HOUR_TEXT}
+SELECT 'products' AS output, product_name AS key, count(*) AS n
+FROM compat WHERE kind = 'view' AND product_name IS NOT NULL GROUP BY product_name
+UNION ALL
+SELECT 'hours', hh, count(*) FROM hour_text GROUP BY hh
+"""
+
+REFRESH_BROWSING_TABLE = f"""
+SELECT product_name, CAST(product_count AS INTEGER) AS product_count
+FROM ({PRODUCT_VIEW_COUNTS}) WHERE length(product_name) <= 100
+"""
+
+REFRESH_BROWSING_HOURS_TABLE = f"""
+SELECT hour, CAST(amount AS INTEGER) AS amount FROM ({HOURLY_REQUEST_COUNTS})
+"""
+
+_SESSIONS = f"""
+t AS (SELECT client, event_time, path FROM requests WHERE event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY client ORDER BY event_time) AS prev FROM t),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                AS new_visit FROM g),
+n AS (SELECT *, sum(new_visit) OVER (PARTITION BY client ORDER BY event_time
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+      FROM f),
+k AS (SELECT *, regexp_matches(path, '{_ROUTE}') AND starts_with(path, '/department/') AS routed,
+             regexp_extract(path, '{_ROUTE}', 3) AS product, regexp_extract(path, '{_ROUTE}', 4) AS cart
+      FROM n),
+sessions AS (
+  SELECT client, min(event_time) AS session_start, max(event_time) AS session_end,
+         count(*) AS requests,
+         count(*) FILTER (WHERE routed AND product <> '' AND cart = '') AS product_views,
+         count(*) FILTER (WHERE routed AND product <> '' AND cart <> '') AS cart_adds
+  FROM k GROUP BY client, visit
+)"""
+
+CLIENT_SESSIONS = f"""
+WITH {_LINES}, {_PARSED}, {_SESSIONS}
+SELECT client, session_start, session_end, requests, product_views, cart_adds FROM sessions
+"""
+
+SESSION_SUMMARY = f"""
+WITH {_LINES}, {_PARSED}, {_SESSIONS}
+SELECT CAST(timezone('UTC', session_start) AS DATE) AS session_date, count(*) AS sessions,
+       avg(requests) AS avg_requests,
+       avg((epoch(session_end) - epoch(session_start)) / 60.0) AS avg_minutes,
+       count(*) FILTER (WHERE requests = 1) AS bounces,
+       count(*) FILTER (WHERE cart_adds > 0) AS cart_sessions
+FROM sessions GROUP BY 1
+"""
+
+BROWSE_SELL_RANK_COMPARISON = f"""
+WITH b AS (SELECT product_name, row_number() OVER (
+             ORDER BY product_count DESC, product_name ASC) AS browse_rank
+           FROM ({PRODUCT_VIEW_COUNTS})),
+s AS (SELECT product_name, row_number() OVER (
+        ORDER BY orders DESC NULLS FIRST, product_name ASC) AS sell_rank
+      FROM ({UNITS_SOLD_BY_PRODUCT}) WHERE product_name IS NOT NULL)
+SELECT coalesce(b.product_name, s.product_name) AS product_name, browse_rank, sell_rank,
+       sell_rank - browse_rank AS rank_gap
+FROM b FULL OUTER JOIN s ON b.product_name = s.product_name
+"""
+
+BASKET_PAIR_COUNTS = """
+WITH f AS (SELECT DISTINCT order_id FROM shop_orders WHERE order_status IN ('COMPLETE', 'CLOSED')),
+b AS (SELECT DISTINCT oi.order_item_order_id AS order_id, oi.order_item_product_id AS product_id
+      FROM order_items oi JOIN f ON f.order_id = oi.order_item_order_id
+      WHERE oi.order_item_product_id IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+DEDUPE_LOG_LINES = """
+WITH r AS (SELECT DISTINCT ON (spool_file, line_no) * FROM access_log),
+files AS (SELECT spool_file, list(value ORDER BY line_no) AS content, min(arrived_at) AS first_arrival
+          FROM r GROUP BY 1),
+keep AS (SELECT arg_min(spool_file, (first_arrival, spool_file)) AS spool_file FROM files
+         GROUP BY content)
+SELECT r.* FROM r JOIN keep USING (spool_file)
+"""
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -591,4 +680,12 @@ STATEMENTS = {
     "validate_retail_tables": VALIDATE_RETAIL_TABLES,
     "validate_spool_files": VALIDATE_SPOOL_FILES,
     "late_log_files": LATE_LOG_FILES,
+    "analyze_access_logs": ANALYZE_ACCESS_LOGS,
+    "refresh_browsing_table": REFRESH_BROWSING_TABLE,
+    "refresh_browsing_hours_table": REFRESH_BROWSING_HOURS_TABLE,
+    "client_sessions": CLIENT_SESSIONS,
+    "session_summary": SESSION_SUMMARY,
+    "browse_sell_rank_comparison": BROWSE_SELL_RANK_COMPARISON,
+    "basket_pair_counts": BASKET_PAIR_COUNTS,
+    "dedupe_log_lines": DEDUPE_LOG_LINES,
 }
