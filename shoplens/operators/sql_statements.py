@@ -303,7 +303,7 @@ FROM (SELECT spool_file, line_no,
 QUARANTINE_MALFORMED_LINES = f"""
 WITH {_LINES}
 SELECT spool_file, line_no, line,
-       CASE WHEN regexp_matches(line, '^\s*$') THEN 'empty' ELSE 'unparsed' END AS reason
+       CASE WHEN regexp_matches(line, '^\\s*$') THEN 'empty' ELSE 'unparsed' END AS reason
 FROM lines WHERE NOT regexp_matches(line, '{_COMBINED}')
 """
 
@@ -355,7 +355,7 @@ GROUP BY 1, 2
 
 STATUS_CODE_COUNTS_BY_HOUR = f"""
 WITH {_LINES}, {_PARSED},
-h AS (SELECT regexp_extract(ts_text, '^[^:]*:(\d\d)', 1) AS hh, status FROM requests),
+h AS (SELECT regexp_extract(ts_text, '^[^:]*:(\\d\\d)', 1) AS hh, status FROM requests),
 c AS (SELECT CAST(hh AS INTEGER) AS hour, status, count(*) AS requests FROM h
       WHERE regexp_matches(hh, '^([01][0-9]|2[0-3])$') GROUP BY 1, 2)
 SELECT hour, status, requests, requests / sum(requests) OVER (PARTITION BY hour) AS share FROM c

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
 from shoplens.operators import logs as ops
