@@ -32,12 +32,12 @@ def fulfilled_orders(shop_orders: DataFrame, statuses=FULFILLED_STATUSES) -> Dat
 def product_copies(products: DataFrame) -> DataFrame:
     """One row per product id: product_id, product_name, copies.
 
-    Rows equal in product_id are identical copies, so any copy's name is
-    the name; ``copies`` is how often the row occurs.
+    Rows equal in product_id are identical copies, so grouping by the id
+    together with the columns used gives one row per id; keeping the text
+    columns as grouping keys (rather than aggregating them) lets Spark use a
+    hash aggregate. ``copies`` is how often the row occurs.
     """
-    return products.groupBy("product_id").agg(
-        F.any_value("product_name").alias("product_name"),
-        F.any_value("product_category_id").alias("product_category_id"),
+    return products.groupBy("product_id", "product_name", "product_category_id").agg(
         F.count(F.lit(1)).alias("copies"))
 
 
@@ -109,9 +109,8 @@ def catalog_hierarchy(products: DataFrame, categories: DataFrame,
                       departments: DataFrame) -> DataFrame:
     """The product dimension: one row per product id with its category and
     department names (nulls for null or unknown ids)."""
-    prods = products.groupBy("product_id").agg(
-        F.any_value("product_name").alias("product_name"),
-        F.any_value("product_category_id").alias("category_id"))
+    prods = products.select("product_id", "product_name",
+                            F.col("product_category_id").alias("category_id")).distinct()
     cats = categories.select("category_id", "category_name",
                              F.col("category_department_id").alias("department_id"))
     deps = departments.select("department_id", "department_name")
@@ -171,11 +170,8 @@ def _items_per_order(order_items: DataFrame) -> DataFrame:
 
 def _orders_with_copies(shop_orders: DataFrame) -> DataFrame:
     """One row per order id (copies are identical) with its row count."""
-    return shop_orders.groupBy("order_id").agg(
-        F.any_value("order_date").alias("order_date"),
-        F.any_value("order_customer_id").alias("order_customer_id"),
-        F.any_value("order_status").alias("order_status"),
-        F.count(F.lit(1)).alias("order_rows"))
+    return shop_orders.groupBy("order_id", "order_date", "order_customer_id",
+                               "order_status").agg(F.count(F.lit(1)).alias("order_rows"))
 
 
 def daily_sales(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
