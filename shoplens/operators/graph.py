@@ -9,7 +9,7 @@ DAMPING = 0.85
 
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 2e-5,
-              max_iterations: int = 500, checkpoint_every: int = 5,
+              max_iterations: int = 1000, check_every: int = 5,
               partitions: int | None = None) -> DataFrame:
     """PageRank of a weighted directed graph by power iteration.
 
@@ -18,15 +18,18 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 2e-
     proportion to edge weight over the source's out-weight, plus the rank of
     nodes without out-edges spread evenly over all V nodes). Ranks sum to 1.
 
+    Teleport and the rank of dangling nodes are both spread evenly, so the
+    ranks are proportional to the fixed point of y = 1/V + d * M y, where M
+    moves rank along out-edges only; that iteration needs no global sum per
+    step, and y is scaled to sum 1 at the end. Iterates are persisted, and
+    every ``check_every`` iterations one is checkpointed (cutting the
+    lineage) and the largest relative change of its last step is read; the
+    loop stops when it is below ``tolerance``, which leaves an error below
+    about tolerance * d / (1 - d).
+
     The normalised edge table is partitioned by source once and checkpointed;
-    each iteration shuffles only the rank vector and the per-target sums (a
-    partial aggregate, so a page with a huge in-degree is no hot spot). One
-    aggregate per iteration yields both the largest relative rank change and
-    the rank held by dangling nodes for the next step. The loop stops when
-    no rank moves by more than ``tolerance`` relative to itself; the error
-    left is then below about tolerance * d / (1 - d). Ranks are persisted
-    between iterations and checkpointed every ``checkpoint_every``
-    iterations, which bounds the lineage an executor loss has to replay.
+    each iteration shuffles only the rank vector and per-target partial sums,
+    so a page with a huge in-degree is no hot spot.
     """
     spark = edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,34 +38,31 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 2e-
             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("w"))
             .repartition(n_parts, "src").checkpoint())
     nodes = (edges.select(F.col("src").alias("node")).unionByName(
-        edges.select(F.col("dst").alias("node"))).distinct())
-    nodes = (nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_d")),
-                        "node", "left")
-             .select("node", F.coalesce("_d", F.lit(True)).alias("dangling"))
+        edges.select(F.col("dst").alias("node"))).distinct()
              .repartition(n_parts, "node").checkpoint())
     v = nodes.count()
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / v).alias("rank")).checkpoint()
-    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    held = None
+    y = nodes.select("node", F.lit(1.0 / v).alias("y"))
+    held = []
     for i in range(1, max_iterations + 1):
-        flow = (norm.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                .groupBy("dst").agg(F.sum(F.col("w") * F.col("rank")).alias("_in")))
-        base = (1.0 - damping) / v + damping * dangling_mass / v
-        new = (ranks.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", "dangling",
-                       (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_prev")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.persist()
-        stats = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")).first()
-        if held is not None:
-            held.unpersist()
-        held = new
-        ranks = new.select("node", "dangling", "rank")
-        dangling_mass = stats["mass"] or 0.0
-        if stats["delta"] is None or stats["delta"] < tolerance:
-            return ranks.select(F.col("node").alias("path"), "rank")
+        flow = (norm.join(y.withColumnRenamed("node", "src"), "src")
+                .groupBy("dst").agg(F.sum(F.col("w") * F.col("y")).alias("_in")))
+        new = (y.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+               .select("node", (1.0 / v + damping * F.coalesce("_in", F.lit(0.0))).alias("y"),
+                       F.col("y").alias("_prev")))
+        if i % check_every:
+            new = new.persist()
+            held.append(new)
+            y = new.select("node", "y")
+            continue
+        new = new.checkpoint()
+        for df in held:
+            df.unpersist()
+        held = []
+        y = new.select("node", "y")
+        stats = new.agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y")).alias("d"),
+                        F.sum("y").alias("total")).first()
+        if stats["d"] is None or stats["d"] < tolerance:
+            return y.select(F.col("node").alias("path"), (F.col("y") / stats["total"]).alias("rank"))
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
 
