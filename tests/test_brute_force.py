@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 import re
 from collections import Counter, defaultdict
 from urllib.parse import unquote_to_bytes
@@ -32,9 +33,12 @@ def valid_pct(text):
     return re.search(r"%(?![0-9A-Fa-f]{2})", text) is None and pct(text) is not None
 
 
-@pytest.fixture(scope="module")
-def tables(spark, sf001):
-    return ShopTables(spark, sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, spark, data_root):
+    folder = f"{data_root}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} table folder")
+    return ShopTables(spark, folder)
 
 
 @pytest.fixture(scope="module")
