@@ -9,12 +9,32 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Settings for large inputs (tens of terabytes on hundreds of executors).
+# Shuffles start with many partitions and AQE merges them to about 256 MB
+# each, so a stage neither spills from oversized partitions nor drowns in
+# tiny tasks; skewed join partitions are split at run time; scans read
+# 256 MB splits; a join side is broadcast only when AQE has measured it
+# below 64 MB.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  large_input: bool = False) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time; the
     session time zone is UTC so timestamps print as the instants they are.
+    ``large_input`` applies :data:`LARGE_INPUT_SETTINGS`.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +45,9 @@ def build_session(master: str | None = None, app_name: str = "shoplens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
+    if large_input:
+        for key, value in LARGE_INPUT_SETTINGS.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -36,6 +36,23 @@ class CatalogTable:
         cols = spark.table(self.name).columns
         rows.select(*cols).write.insertInto(self.name, overwrite=True)
 
+    def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Insert ``rows`` after the existing ones."""
+        self.ensure(spark)
+        rows.select(*spark.table(self.name).columns).write.insertInto(self.name)
+
+    def recreate(self, spark: SparkSession) -> None:
+        """Drop the table definition and create it empty again.
+
+        The table is external (it has an explicit location), so dropping it
+        leaves the folder's files; the new definition then starts from an
+        overwrite with no rows.
+        """
+        spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.ensure(spark)
+        empty = spark.createDataFrame([], spark.table(self.name).schema)
+        empty.write.insertInto(self.name, overwrite=True)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 
@@ -63,8 +80,22 @@ class JdbcTable:
             w = w.option("createTableColumnTypes", self.create_column_types)
         w.jdbc(self.url, self.name, properties=self.properties)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.name, properties=self.properties)
+    def append_rows(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Batched inserts into the existing table, at most ``num_partitions``
+        connections at once."""
+        (rows.coalesce(self.num_partitions).write.mode("append")
+         .option("batchsize", str(self.batch_size))
+         .jdbc(self.url, self.name, properties=self.properties))
+
+    def read(self, spark: SparkSession, partition_column: str | None = None,
+             lower_bound: int | None = None, upper_bound: int | None = None) -> DataFrame:
+        """Read the table; with a numeric ``partition_column`` and its bounds
+        the read is split into ``num_partitions`` parallel range queries."""
+        if partition_column is None:
+            return spark.read.jdbc(self.url, self.name, properties=self.properties)
+        return spark.read.jdbc(self.url, self.name, column=partition_column,
+                               lowerBound=lower_bound, upperBound=upper_bound,
+                               numPartitions=self.num_partitions, properties=self.properties)
 
 
 BROWSING_SCHEMA = T.StructType([T.StructField("product_name", T.StringType()),

@@ -143,3 +143,13 @@ def test_timestamps_do_not_depend_on_session_zone(spark, sf0001):
     assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(before, after))
     assert sorted(map(tuple, day)) == sorted(map(tuple, traffic.daily_unique_clients(rec).collect()))
     assert isinstance(day[0][0], dt.date)
+
+
+def test_catalog_table_append_and_recreate(spark, work):
+    table = publish.browsing_table("browsing_t2", f"{work}/t")
+    rows = spark.createDataFrame([("a", 1)], "product_name string, product_count int")
+    table.append_rows(spark, rows)
+    table.append_rows(spark, rows)
+    assert table.read(spark).count() == 2
+    table.recreate(spark)
+    assert table.read(spark).count() == 0
