@@ -2,10 +2,13 @@
 
 A visit is a run of one client's timed requests with no silence longer than
 30 minutes. The obvious plan, a window over all of a client's lines, puts a
-crawler's lines into a single task. Here lines are instead windowed per
-(client, hour bucket); what a bucket needs from earlier buckets (the last
-request before it and the last visit start before it) comes from a small
-per-bucket summary, whose window per client holds one row per active hour.
+crawler's lines into a single task. Here the lines pass through one shuffle
+and one sort per (client, hour bucket): inside a bucket they are cut into
+partial visits wherever a gap exceeds 30 minutes, and each partial visit is
+aggregated right there. Partial visits (one row per active hour or visit of
+a client) are then stitched together per client with a small window: a
+partial visit continues the previous one unless it was cut inside its
+bucket or the silence since the previous one exceeds the gap.
 """
 
 from __future__ import annotations
@@ -38,51 +41,67 @@ def timed_requests(records: DataFrame) -> DataFrame:
                          F.col("_r")[2].alias("product_raw"))
 
 
+def _partial_visits(requests: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Requests with ``_bucket`` and ``_part``: the index (from 1) of the
+    partial visit inside the client's bucket."""
+    gap = gap_seconds * 1_000_000
+    r = requests.withColumn("_t", F.unix_micros("event_time")).withColumn(
+        "_bucket", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    w = Window.partitionBy("client", "_bucket").orderBy("_t")
+    prev = F.lag("_t").over(w)
+    r = r.withColumn("_cut", (prev.isNull() | ((F.col("_t") - prev) > gap)).cast("int"))
+    return r.withColumn("_part", F.sum("_cut").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def _stitch(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Adds ``_visit`` (a per-client visit number) to partial visits with
+    ``_first`` and ``_last`` instants (micros)."""
+    w = Window.partitionBy("client").orderBy("_bucket", "_part")
+    prev_last = F.lag("_last").over(w)
+    starts = ((F.col("_part") > 1) | prev_last.isNull()
+              | ((F.col("_first") - prev_last) > gap_seconds * 1_000_000))
+    return parts.withColumn("_starts", starts.cast("int")).withColumn(
+        "_visit", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding,
+                                                      Window.currentRow)))
+
+
+def client_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS,
+                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One row per visit: client, session_start, session_end, requests,
+    product_views, cart_adds."""
+    lines = _partial_visits(timed_requests(records), gap_seconds, bucket_seconds)
+    parts = lines.groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        F.count(F.lit(1)).alias("_n"), F.count_if("product_view").alias("_views"),
+        F.count_if("cart_add").alias("_carts"))
+    visits = _stitch(parts, gap_seconds).groupBy("client", "_visit").agg(
+        F.min("_first").alias("_start"), F.max("_last").alias("_end"),
+        F.sum("_n").alias("requests"), F.sum("_views").alias("product_views"),
+        F.sum("_carts").alias("cart_adds"))
+    return visits.select("client", F.timestamp_micros("_start").alias("session_start"),
+                         F.timestamp_micros("_end").alias("session_end"),
+                         "requests", "product_views", "cart_adds")
+
+
 def assign_sessions(requests: DataFrame, gap_seconds: int = GAP_SECONDS,
                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds ``session_start`` to each timed request (columns client, event_time).
 
     A request starts a visit when it is the client's first or comes more
     than ``gap_seconds`` after the previous one; equal instants stay
-    together.
+    together. The per-line start comes from joining the stitched partial
+    visits back on (client, bucket, partial visit).
     """
-    t = F.unix_micros("event_time")
-    r = requests.withColumn("_t", t).withColumn(
-        "_bucket", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
-    in_bucket = Window.partitionBy("client", "_bucket").orderBy("_t")
-    r = r.withColumn("_prev_local", F.lag("_t").over(in_bucket))
-
-    buckets = r.groupBy("client", "_bucket").agg(F.min("_t").alias("_lo"),
-                                                 F.max("_t").alias("_hi"))
-    per_client = Window.partitionBy("client").orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_bucket_hi", F.lag("_hi").over(per_client))
-
-    r = r.join(buckets.select("client", "_bucket", "_prev_bucket_hi"), ["client", "_bucket"])
-    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket_hi"))
-    r = r.withColumn("_start", prev.isNull() | ((F.col("_t") - prev) > gap_seconds * 1_000_000))
-
-    # Latest visit start at or before each line inside its bucket (all ties
-    # of the current instant included), and the latest start of earlier buckets.
-    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    r = r.withColumn("_local_start", F.max(F.when(F.col("_start"), F.col("_t"))).over(upto))
-    starts = r.groupBy("client", "_bucket").agg(
-        F.max(F.when(F.col("_start"), F.col("_t"))).alias("_bucket_start"))
-    before = per_client.rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carried", F.max("_bucket_start").over(before))
-    r = r.join(starts.select("client", "_bucket", "_carried"), ["client", "_bucket"])
-    start = F.coalesce(F.col("_local_start"), F.col("_carried"))
-    keep = [c for c in requests.columns]
-    return r.select(*keep, F.timestamp_micros(start).alias("session_start"))
-
-
-def client_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """One row per visit: client, session_start, session_end, requests,
-    product_views, cart_adds."""
-    s = assign_sessions(timed_requests(records), gap_seconds)
-    return s.groupBy("client", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("requests"),
-        F.count_if("product_view").alias("product_views"),
-        F.count_if("cart_add").alias("cart_adds"))
+    lines = _partial_visits(requests, gap_seconds, bucket_seconds)
+    parts = lines.groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    stitched = _stitch(parts, gap_seconds)
+    first = stitched.groupBy("client", "_visit").agg(F.min("_first").alias("_start"))
+    mapping = stitched.join(first, ["client", "_visit"]).select(
+        "client", "_bucket", "_part", "_start")
+    out = lines.join(mapping, ["client", "_bucket", "_part"])
+    return out.select(*requests.columns, F.timestamp_micros("_start").alias("session_start"))
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:
