@@ -129,12 +129,16 @@ def validate_retail_tables(departments: DataFrame, categories: DataFrame, produc
 def _file_times(records: DataFrame) -> DataFrame:
     """Per spool file: lines, parsed lines and the first/last request instant."""
     lines = ops.log_lines(records, "spool_file")
-    parsed = lines.select("spool_file", L.parse_combined("line").alias("p"))
-    t = L.event_time(F.col("p.ts_text"))
-    return parsed.groupBy("spool_file").agg(
+    # The regex result passes a one-row explode so the aggregate below reads
+    # it instead of re-running it per use.
+    staged = lines.select("spool_file", L.combined_groups("line").alias("_g"))
+    parsed = staged.select("spool_file", F.explode(F.array("_g")).alias("g"))
+    timed = parsed.select("spool_file", F.col("g").isNotNull().alias("ok"),
+                          L.event_time(F.col("g")[3]).alias("t"))
+    return timed.groupBy("spool_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count("p").alias("parsed"),
-        F.min(t).alias("first_time"), F.max(t).alias("last_time"))
+        F.count_if("ok").alias("parsed"),
+        F.min("t").alias("first_time"), F.max("t").alias("last_time"))
 
 
 def validate_spool_files(records: DataFrame) -> DataFrame:
@@ -176,7 +180,9 @@ def dedupe_log_records(records: DataFrame) -> DataFrame:
     Files sharing a fingerprint are then checked line by line against the
     group's kept file, so a hash collision can never drop a file.
     """
-    rec = records.dropDuplicates(["spool_file", "line_no"])
+    # Rows equal in (spool_file, line_no) are identical, so a whole-row
+    # distinct (a hash aggregate) removes the repeats.
+    rec = records.select("spool_file", "line_no", "arrived_at", "value").distinct()
     h1 = F.xxhash64(F.col("line_no"), F.col("value"))
     h2 = F.hash(F.col("value"), F.col("line_no"), F.lit("copy-check"))
     files = rec.groupBy("spool_file").agg(
@@ -187,10 +193,15 @@ def dedupe_log_records(records: DataFrame) -> DataFrame:
     keeper = files.groupBy(*fp).agg(
         F.min_by("spool_file", F.struct("first_arrival", "spool_file")).alias("keeper"))
     cand = files.join(keeper, fp, "inner").where(F.col("spool_file") != F.col("keeper"))
-    # Verify each candidate copy against its kept file, line by line.
-    a = rec.select(F.col("spool_file").alias("cand"), "line_no", F.col("value").alias("va"))
-    b = rec.select(F.col("spool_file").alias("keeper"), "line_no", F.col("value").alias("vb"))
+    # Verify each candidate copy against its kept file, line by line. Only
+    # the records of suspected copies and of their kept files take part:
+    # both sides are first cut down by a semi-join with the per-file table.
     pairs = cand.select(F.col("spool_file").alias("cand"), "keeper", "n")
+    a = rec.join(pairs.select(F.col("cand").alias("spool_file")), "spool_file", "left_semi") \
+        .select(F.col("spool_file").alias("cand"), "line_no", F.col("value").alias("va"))
+    b = rec.join(pairs.select(F.col("keeper").alias("spool_file")).distinct(), "spool_file",
+                 "left_semi") \
+        .select(F.col("spool_file").alias("keeper"), "line_no", F.col("value").alias("vb"))
     cmp = (pairs.join(a, "cand").join(b, ["keeper", "line_no"], "left")
            .groupBy("cand", "n").agg(F.count_if(F.col("va") == F.col("vb")).alias("same")))
     copies = cmp.where(F.col("same") == F.col("n")).select(F.col("cand").alias("spool_file"))
