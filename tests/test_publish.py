@@ -114,9 +114,11 @@ def test_extract_round_trip_with_odd_values(spark, work):
 def test_upsert_totals_once_per_batch(spark, work):
     old = spark.createDataFrame([("a", 1), ("b", 2)], "product_name string, product_count bigint")
     batch = spark.createDataFrame([("b", 3), ("c", 4)], "product_name string, product_count bigint")
-    publish.upsert_totals(spark, f"{work}/t", old, "b0", f"{work}/s0")
-    publish.upsert_totals(spark, f"{work}/t", batch, "b1", f"{work}/s1")
-    again = publish.upsert_totals(spark, f"{work}/t", batch, "b1", f"{work}/s2")
+    publish.upsert_totals(spark, f"{work}/t", old, "b0")
+    # A merge that died after writing its version but before recording it.
+    old.write.parquet(f"{work}/t/versions/00000002-deadbeef")
+    publish.upsert_totals(spark, f"{work}/t", batch, "b1")
+    again = publish.upsert_totals(spark, f"{work}/t", batch, "b1")
     assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 5), ("c", 4)]
 
 
