@@ -41,18 +41,6 @@ class CatalogTable:
         self.ensure(spark)
         rows.select(*spark.table(self.name).columns).write.insertInto(self.name)
 
-    def recreate(self, spark: SparkSession) -> None:
-        """Drop the table definition and create it empty again.
-
-        The table is external (it has an explicit location), so dropping it
-        leaves the folder's files; the new definition then starts from an
-        overwrite with no rows.
-        """
-        spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.ensure(spark)
-        empty = spark.createDataFrame([], spark.table(self.name).schema)
-        empty.write.insertInto(self.name, overwrite=True)
-
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
 

@@ -3,9 +3,8 @@ to date as record files land.
 
 Counts are Structured Streaming aggregations whose state lives in the
 checkpoint, so a restart resumes from the last committed batch. After each
-batch the complete, current counts replace the published table
-(``foreachBatch`` with an overwrite, which is idempotent if a batch is
-replayed). Lines a count leaves out are appended to a set-aside folder by a
+batch the complete, current counts are published as a new committed version
+(``foreachBatch``), so readers never see a half-written table. Lines a count leaves out are appended to a set-aside folder by a
 second query with its own checkpoint.
 """
 
@@ -17,15 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import logs as L
 from shoplens.operators import logs as log_ops
+from shoplens.sources import versioned
 from shoplens.streaming.sources import stream_record_spool
 
 
 def _publish(target_dir: str):
+    """Publish each batch's complete counts as a new committed version.
+
+    A replayed batch commits again under the same epoch tag; readers take
+    the newest commit, so either copy gives the same counts."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_dir)
+        versioned.publish_version(batch, target_dir, f"epoch-{epoch_id}")
     return write
 
 
+def read_published(spark: SparkSession, published_dir: str) -> DataFrame:
+    """The counts of the newest published batch."""
+    return versioned.read_latest(spark, published_dir)
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, available_now: bool, sink=None,
            path: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)

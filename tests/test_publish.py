@@ -115,8 +115,8 @@ def test_upsert_totals_once_per_batch(spark, work):
     old = spark.createDataFrame([("a", 1), ("b", 2)], "product_name string, product_count bigint")
     batch = spark.createDataFrame([("b", 3), ("c", 4)], "product_name string, product_count bigint")
     publish.upsert_totals(spark, f"{work}/t", old, "b0")
-    # A merge that died after writing its version but before recording it.
-    old.write.parquet(f"{work}/t/versions/00000002-deadbeef")
+    # A merge that died after writing its version but before committing it.
+    old.write.parquet(f"{work}/t/v0000000002-deadbeef")
     publish.upsert_totals(spark, f"{work}/t", batch, "b1")
     again = publish.upsert_totals(spark, f"{work}/t", batch, "b1")
     assert sorted(tuple(r) for r in again.collect()) == [("a", 1), ("b", 5), ("c", 4)]
@@ -147,11 +147,9 @@ def test_timestamps_do_not_depend_on_session_zone(spark, sf0001):
     assert isinstance(day[0][0], dt.date)
 
 
-def test_catalog_table_append_and_recreate(spark, work):
+def test_catalog_table_append(spark, work):
     table = publish.browsing_table("browsing_t2", f"{work}/t")
     rows = spark.createDataFrame([("a", 1)], "product_name string, product_count int")
     table.append_rows(spark, rows)
     table.append_rows(spark, rows)
     assert table.read(spark).count() == 2
-    table.recreate(spark)
-    assert table.read(spark).count() == 0

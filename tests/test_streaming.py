@@ -73,9 +73,9 @@ def test_live_counts_and_typed_requests_equal_batch(spark):
     _run(live_counts.run_live_counts(spark, spool, "products", f"{work}/pub", f"{work}/aside",
                                      f"{work}/ckpt-p"))
     whole = frames[0].unionByName(frames[1])
-    assert sorted(map(tuple, spark.read.parquet(f"{work}/pub").collect())) == sorted(
+    assert sorted(map(tuple, live_counts.read_published(spark, f"{work}/pub").collect())) == sorted(
         map(tuple, traffic.product_view_counts(whole).collect()))
-    assert sorted(map(tuple, spark.read.parquet(f"{work}/pubh").collect())) == sorted(
+    assert sorted(map(tuple, live_counts.read_published(spark, f"{work}/pubh").collect())) == sorted(
         map(tuple, traffic.hourly_request_counts(whole).collect()))
     assert spark.read.parquet(f"{work}/aside").count() == 10
     got = typed.read_typed_requests(spark, f"{work}/req")
