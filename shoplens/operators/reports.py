@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import logs as L
 from shoplens.operators import logs as ops
 from shoplens.operators import sales, traffic
 from shoplens.operators.sales import top_k
@@ -66,6 +67,7 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rank") -> Da
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part"))
                                      - F.col("_n")).alias("_offset"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    # The offsets have one row per partition, a bound known before the job.
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.select(*df.columns, (F.col("_offset") + local + 1).cast("int").alias(name))
 
@@ -114,3 +116,42 @@ def views_without_catalog_match(records: DataFrame, products: DataFrame) -> Data
     views = traffic.product_view_counts_routed(records)
     names = products.select("product_name").where(F.col("product_name").isNotNull())
     return views.join(names, "product_name", "left_anti")
+
+
+def category_view_sell_gap(records: DataFrame, products: DataFrame, order_items: DataFrame,
+                           shop_orders: DataFrame, categories: DataFrame,
+                           departments: DataFrame) -> DataFrame:
+    """Browsing against buying per (department, category).
+
+    views: route-form product-page views (no cart adds), grouped by the
+    percent-decoded department and category of the URL. units: fulfilled
+    units of the products in that catalog department and category. The two
+    meet on exact names; either side may be missing. Each side's share of
+    its own total shows where browsing and buying disagree: gap =
+    view_share - unit_share (null where a side is missing).
+    """
+    lines = ops.log_lines(records)
+    routes = ops.catalog_routes(lines).where(F.col("product").isNotNull() & ~F.col("cart"))
+    names = ops.keep_non_null(
+        routes, F.when(F.col("category").isNotNull(), F.struct(
+            L.percent_decode("department").alias("department"),
+            L.percent_decode("category").alias("category"))), "p", []).select("p.*")
+    views = names.where(F.col("department").isNotNull() & F.col("category").isNotNull()) \
+        .groupBy("department", "category").agg(F.count(F.lit(1)).alias("views"))
+    rows = sales.fulfilled_sales_by_product_row(products, order_items, shop_orders)
+    cats = categories.select(F.col("category_id").alias("product_category_id"), "category_name",
+                             F.col("category_department_id").alias("department_id"))
+    deps = departments.select("department_id", "department_name")
+    sold = (rows.join(cats, "product_category_id").join(deps, "department_id")
+            .groupBy(F.col("department_name").alias("department"),
+                     F.col("category_name").alias("category"))
+            .agg(F.sum("units").alias("units")))
+    total_views = views.agg(F.sum("views")).first()[0] or 0
+    total_units = sold.agg(F.sum("units")).first()[0] or 0
+    j = views.join(sold, ["department", "category"], "full_outer")
+    v_share = F.col("views") / F.lit(total_views) if total_views else F.lit(None)
+    u_share = F.col("units") / F.lit(total_units) if total_units else F.lit(None)
+    return j.select("department", "category", "views", "units",
+                    v_share.cast("double").alias("view_share"),
+                    u_share.cast("double").alias("unit_share"),
+                    (v_share - u_share).cast("double").alias("gap"))

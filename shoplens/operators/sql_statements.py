@@ -633,6 +633,32 @@ keep AS (SELECT arg_min(spool_file, (first_arrival, spool_file)) AS spool_file F
 SELECT r.* FROM r JOIN keep USING (spool_file)
 """
 
+CATEGORY_VIEW_SELL_GAP = f"""
+WITH {_LINES}, {_TAILS}, {_ROUTES},
+v AS (SELECT {_percent_decode('r.department')} AS department,
+             {_percent_decode('r.category')} AS category
+      FROM routes WHERE r.product <> '' AND r.cart = '' AND r.category <> ''),
+views AS (SELECT department, category, count(*) AS views FROM v
+          WHERE department IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2),
+sold AS (SELECT d.department_name AS department, c.category_name AS category,
+                CAST(sum(oi.order_item_quantity) AS BIGINT) AS units
+         FROM products p
+         JOIN order_items oi ON p.product_id = oi.order_item_product_id
+         JOIN shop_orders o ON o.order_id = oi.order_item_order_id
+         JOIN categories c ON c.category_id = p.product_category_id
+         JOIN departments d ON d.department_id = c.category_department_id
+         WHERE o.order_status IN ('COMPLETE', 'CLOSED') GROUP BY 1, 2),
+j AS (SELECT coalesce(views.department, sold.department) AS department,
+             coalesce(views.category, sold.category) AS category, views, units
+      FROM views FULL OUTER JOIN sold
+        ON views.department = sold.department AND views.category = sold.category)
+SELECT department, category, views, units,
+       views / (SELECT sum(views) FROM views) AS view_share,
+       units / (SELECT sum(units) FROM sold) AS unit_share,
+       views / (SELECT sum(views) FROM views) - units / (SELECT sum(units) FROM sold) AS gap
+FROM j
+"""
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -688,4 +714,5 @@ STATEMENTS = {
     "browse_sell_rank_comparison": BROWSE_SELL_RANK_COMPARISON,
     "basket_pair_counts": BASKET_PAIR_COUNTS,
     "dedupe_log_lines": DEDUPE_LOG_LINES,
+    "category_view_sell_gap": CATEGORY_VIEW_SELL_GAP,
 }

@@ -368,3 +368,10 @@ def hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per wall-clock hour of day for every hour with traffic (the whole
     browsing-hours table)."""
     return traffic.hourly_request_counts(_t(spark, folder).access_log)
+
+
+def category_view_sell_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Route-form product views against fulfilled units per department and category."""
+    t = _t(spark, folder)
+    return reports.category_view_sell_gap(t.access_log, t.products, t.order_items, t.shop_orders,
+                                          t.categories, t.departments)

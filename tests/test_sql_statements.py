@@ -8,7 +8,8 @@ from shoplens.operators.sql_statements import STATEMENTS
 from shoplens.plans import jobs
 from tests.conftest import duck, norm_rows
 
-CLOSE = {"revenue", "avg_bytes", "share", "cart_rate", "unit_rate", "expected", "difference"}
+CLOSE = {"revenue", "avg_bytes", "share", "cart_rate", "unit_rate", "expected", "difference",
+         "view_share", "unit_share", "gap", "avg_requests", "avg_minutes", "delay_hours"}
 
 
 def _compare(spark, folder, name):
