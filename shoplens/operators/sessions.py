@@ -23,19 +23,20 @@ GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
 
 
-def timed_requests(records: DataFrame) -> DataFrame:
-    """Parsed lines with a valid time: client, event_time, product_view, cart_add.
+def timed_requests(records: DataFrame, *extra: str) -> DataFrame:
+    """Parsed lines with a valid time: client, event_time, path, product_view,
+    cart_add, product_raw and any ``extra`` parsed columns.
 
     product_view and cart_add follow the route form of the request path.
     """
     parsed = log_ops.parse_lines(log_ops.log_lines(records), keep=[])
     parsed = parsed.where(F.col("event_time").isNotNull())
-    staged = parsed.select("client", "event_time", "path",
+    staged = parsed.select("client", "event_time", "path", *extra,
                            F.when(F.col("path").startswith("/department/"),
                                   L.route_groups("path")).alias("_r"))
     product = F.col("_r")[2] != ""
     cart = F.col("_r")[3] != ""
-    return staged.select("client", "event_time", "path",
+    return staged.select("client", "event_time", "path", *extra,
                          F.coalesce(product & ~cart, F.lit(False)).alias("product_view"),
                          F.coalesce(product & cart, F.lit(False)).alias("cart_add"),
                          F.col("_r")[2].alias("product_raw"))
@@ -170,3 +171,29 @@ def co_view_components(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> Da
                                                "component", "size")
     views.unpersist()
     return out
+
+
+def cart_conversion_by_referer_host(records: DataFrame, gap_seconds: int = GAP_SECONDS,
+                                    bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Visits and visits with a cart add per entry referer host.
+
+    A visit's entry host is the referring host of its first request (null
+    for direct visits and referers that are not http(s) URLs; among requests
+    at the same first instant the smallest host wins, nulls first).
+    Returns referer_host, visits, cart_visits and conversion
+    (cart_visits / visits).
+    """
+    from shoplens.operators.traffic import referer_host
+    t = timed_requests(records, "referer").withColumn("_host", referer_host("referer"))
+    lines = _partial_visits(t, gap_seconds, bucket_seconds)
+    order = F.struct(F.col("_t"), F.col("_host"))
+    parts = lines.groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        F.min_by("_host", order).alias("_entry"), F.max("cart_add").alias("_cart"))
+    entry_order = F.struct(F.col("_first"), F.col("_entry"))
+    visits = _stitch(parts, gap_seconds).groupBy("client", "_visit").agg(
+        F.min_by("_entry", entry_order).alias("referer_host"), F.max("_cart").alias("_cart"))
+    out = visits.groupBy("referer_host").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("_cart").alias("cart_visits"))
+    return out.select("referer_host", "visits", "cart_visits",
+                      (F.col("cart_visits") / F.col("visits")).alias("conversion"))

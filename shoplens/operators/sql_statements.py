@@ -587,6 +587,35 @@ sessions AS (
   FROM k GROUP BY client, visit
 )"""
 
+CART_CONVERSION_BY_REFERER_HOST = f"""
+WITH {_LINES}, {_PARSED},
+t AS (SELECT client, event_time, path,
+             CASE WHEN regexp_matches(referer, '^https?://')
+                  THEN regexp_extract(referer, '^https?://([^/?]*)', 1) END AS host
+      FROM requests WHERE event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY client ORDER BY event_time) AS prev FROM t),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                AS new_visit FROM g),
+n AS (SELECT *, sum(new_visit) OVER (PARTITION BY client ORDER BY event_time
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+      FROM f),
+k AS (SELECT *, starts_with(path, '/department/') AND regexp_matches(path, '{_ROUTE}')
+                AND regexp_extract(path, '{_ROUTE}', 3) <> ''
+                AND regexp_extract(path, '{_ROUTE}', 4) <> '' AS cart FROM n),
+first_t AS (SELECT client, visit, min(event_time) AS t0, bool_or(cart) AS has_cart
+            FROM k GROUP BY 1, 2),
+entry AS (SELECT k.client, k.visit,
+                 min(k.host) FILTER (WHERE k.host IS NOT NULL) AS some_host,
+                 bool_or(k.host IS NULL) AS any_null
+          FROM k JOIN first_t USING (client, visit) WHERE k.event_time = first_t.t0
+          GROUP BY 1, 2),
+v AS (SELECT CASE WHEN any_null THEN NULL ELSE some_host END AS referer_host, has_cart
+      FROM entry JOIN first_t USING (client, visit))
+SELECT referer_host, count(*) AS visits, count(*) FILTER (WHERE has_cart) AS cart_visits,
+       count(*) FILTER (WHERE has_cart) / count(*) AS conversion
+FROM v GROUP BY 1
+"""
+
 CLIENT_SESSIONS = f"""
 WITH {_LINES}, {_PARSED}, {_SESSIONS}
 SELECT client, session_start, session_end, requests, product_views, cart_adds FROM sessions
@@ -715,4 +744,5 @@ STATEMENTS = {
     "basket_pair_counts": BASKET_PAIR_COUNTS,
     "dedupe_log_lines": DEDUPE_LOG_LINES,
     "category_view_sell_gap": CATEGORY_VIEW_SELL_GAP,
+    "cart_conversion_by_referer_host": CART_CONVERSION_BY_REFERER_HOST,
 }

@@ -375,3 +375,9 @@ def category_view_sell_gap(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return reports.category_view_sell_gap(t.access_log, t.products, t.order_items, t.shop_orders,
                                           t.categories, t.departments)
+
+
+def cart_conversion_by_referer_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and visits with a cart add per entry referer host."""
+    from shoplens.operators import sessions
+    return sessions.cart_conversion_by_referer_host(_t(spark, folder).access_log)
