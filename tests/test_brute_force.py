@@ -224,6 +224,9 @@ def test_dedupe_log_records(spark, tables):
 
 
 def test_dedupe_hand_made_copies(spark):
+    # Made-up landed files: b.log repeats a record, a.log is a later copy of
+    # b.log, c.log holds the same values in another order, d.log is a copy
+    # with the same arrival as b.log but a larger name.
     t0, t1 = dt.datetime(2026, 6, 2), dt.datetime(2026, 6, 3)
     rows = [("b.log", 1, t0, "x"), ("b.log", 2, t0, "y"), ("b.log", 2, t0, "y"),
             ("a.log", 1, t1, "x"), ("a.log", 2, t1, "y"),
@@ -256,6 +259,8 @@ def test_basket_pairs(spark, tables):
 
 
 def test_basket_pairs_with_large_baskets(spark):
+    # Made-up orders: two baskets above the size limit share four products,
+    # small baskets overlap them, order 6 repeats a line, order 7 is pending.
     orders = spark.createDataFrame([(i, "COMPLETE") for i in range(1, 7)] + [(7, "PENDING")],
                                    "order_id bigint, order_status string")
     items = [(1, p) for p in (1, 2, 3, 4, 5)] + [(2, p) for p in (1, 2, 3, 4, 6)] + \
