@@ -153,3 +153,12 @@ def test_catalog_table_append(spark, work):
     table.append_rows(spark, rows)
     table.append_rows(spark, rows)
     assert table.read(spark).count() == 2
+
+
+def test_command_lines_reject_bad_usage():
+    from shoplens.__main__ import job_names, main as run_main
+    from shoplens.plans import report_run
+    assert run_main(["no_such_job", "x"]) == 2
+    assert run_main([]) == 2
+    assert "top_selling_products" in job_names()
+    assert report_run.main(["only-one"]) == 2
