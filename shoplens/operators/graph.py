@@ -34,12 +34,17 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 2e-
     spark = edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    # Checkpoint first (cutting the lineage back to the logs), then partition
+    # by source once and keep it cached: a cached table keeps its hash
+    # partitioning, so the per-iteration join reuses it and only the rank
+    # vector is shuffled. A checkpointed table alone would be re-shuffled on
+    # every iteration.
     norm = (edges.join(out_w, "src")
             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("w"))
-            .repartition(n_parts, "src").checkpoint())
+            .checkpoint().repartition(n_parts, "src").persist())
     nodes = (edges.select(F.col("src").alias("node")).unionByName(
         edges.select(F.col("dst").alias("node"))).distinct()
-             .repartition(n_parts, "node").checkpoint())
+             .checkpoint().repartition(n_parts, "node").persist())
     v = nodes.count()
     y = nodes.select("node", F.lit(1.0 / v).alias("y"))
     held = []
@@ -62,6 +67,8 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 2e-
         stats = new.agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y")).alias("d"),
                         F.sum("y").alias("total")).first()
         if stats["d"] is None or stats["d"] < tolerance:
+            norm.unpersist()
+            nodes.unpersist()
             return y.select(F.col("node").alias("path"), (F.col("y") / stats["total"]).alias("rank"))
     raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
 
