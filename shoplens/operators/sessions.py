@@ -136,7 +136,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
+    # Checkpoint (cut the lineage), then partition by source once and cache:
+    # a cached table keeps its partitioning, so each round shuffles only the
+    # labels, not the edges.
+    n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = both.checkpoint().repartition(n_parts, "src").persist()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
@@ -148,6 +152,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         labels = new_labels
         if not changed:
             break
+    both.unpersist()
     return labels.withColumnRenamed("label", "component")
 
 
