@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,8 +68,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        # In local mode driver and executors share one machine, so a fresh
+        # folder there is reachable by all of them.
+        root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
 
