@@ -202,3 +202,53 @@ def cart_conversion_by_referer_host(records: DataFrame, gap_seconds: int = GAP_S
         F.count(F.lit(1)).alias("visits"), F.count_if("_cart").alias("cart_visits"))
     return out.select("referer_host", "visits", "cart_visits",
                       (F.col("cart_visits") / F.col("visits")).alias("conversion"))
+
+
+def session_paths(records: DataFrame, gap_seconds: int = GAP_SECONDS,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Three-page sequences inside visits: first_path, second_path,
+    third_path and occurrences (how many times a visit requested the three
+    paths one after another).
+
+    Requests of a visit are ordered by instant, ties by path text. Inside a
+    (client, hour) bucket the two previous paths come from lags; for the
+    first two requests of a bucket they come from the last two paths of the
+    previous two partial visits of the same visit (each partial visit holds
+    at least one request, so two of them always suffice).
+    """
+    gap = gap_seconds * 1_000_000
+    t = timed_requests(records).select("client", "event_time", "path")
+    r = t.withColumn("_t", F.unix_micros("event_time")).withColumn(
+        "_bucket", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
+    w = Window.partitionBy("client", "_bucket").orderBy("_t", "path")
+    prev_t = F.lag("_t").over(w)
+    r = r.withColumn("_cut", (prev_t.isNull() | ((F.col("_t") - prev_t) > gap)).cast("int"))
+    r = r.withColumn("_part", F.sum("_cut").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wp = Window.partitionBy("client", "_bucket", "_part").orderBy("_t", "path")
+    r = (r.withColumn("_pos", F.row_number().over(wp))
+         .withColumn("_p1", F.lag("path", 1).over(wp))
+         .withColumn("_p2", F.lag("path", 2).over(wp)))
+    parts = r.groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        F.max_by(F.struct("_p1", "path"), F.struct("_t", "path")).alias("_tail"))
+    stitched = _stitch(parts, gap_seconds)
+    # Last two paths of each partial visit, oldest first ([x] for one request).
+    tail = F.filter(F.array(F.col("_tail._p1"), F.col("_tail.path")), lambda x: x.isNotNull())
+    wv = Window.partitionBy("client", "_visit").orderBy("_bucket", "_part")
+    before = F.flatten(F.collect_list(tail).over(wv.rowsBetween(-2, -1)))
+    carried = stitched.select("client", "_bucket", "_part",
+                              F.when(F.col("_starts") == 1, F.array().cast("array<string>"))
+                              .otherwise(before).alias("_before"))
+    j = r.join(carried, ["client", "_bucket", "_part"])
+    n = F.size("_before")
+    first = F.when(F.col("_pos") >= 3, F.col("_p2")).when(
+        F.col("_pos") == 2, F.when(n >= 1, F.element_at("_before", -1))).otherwise(
+        F.when(n >= 2, F.element_at("_before", -2)))
+    second = F.when(F.col("_pos") >= 2, F.col("_p1")).otherwise(
+        F.when(n >= 1, F.element_at("_before", -1)))
+    triples = j.select(first.alias("first_path"), second.alias("second_path"),
+                       F.col("path").alias("third_path"))
+    return triples.where(F.col("first_path").isNotNull() & F.col("second_path").isNotNull()) \
+        .groupBy("first_path", "second_path", "third_path").agg(
+            F.count(F.lit(1)).alias("occurrences"))

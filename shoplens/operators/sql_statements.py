@@ -616,6 +616,23 @@ SELECT referer_host, count(*) AS visits, count(*) FILTER (WHERE has_cart) AS car
 FROM v GROUP BY 1
 """
 
+SESSION_PATHS = f"""
+WITH {_LINES}, {_PARSED},
+t AS (SELECT client, event_time, path FROM requests WHERE event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY client ORDER BY event_time, path) AS prev FROM t),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                AS new_visit FROM g),
+n AS (SELECT *, sum(new_visit) OVER (PARTITION BY client ORDER BY event_time, path
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+      FROM f),
+s AS (SELECT path,
+             lag(path, 1) OVER (PARTITION BY client, visit ORDER BY event_time, path) AS p1,
+             lag(path, 2) OVER (PARTITION BY client, visit ORDER BY event_time, path) AS p2
+      FROM n)
+SELECT p2 AS first_path, p1 AS second_path, path AS third_path, count(*) AS occurrences
+FROM s WHERE p2 IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 CLIENT_SESSIONS = f"""
 WITH {_LINES}, {_PARSED}, {_SESSIONS}
 SELECT client, session_start, session_end, requests, product_views, cart_adds FROM sessions
@@ -745,4 +762,5 @@ STATEMENTS = {
     "dedupe_log_lines": DEDUPE_LOG_LINES,
     "category_view_sell_gap": CATEGORY_VIEW_SELL_GAP,
     "cart_conversion_by_referer_host": CART_CONVERSION_BY_REFERER_HOST,
+    "session_paths": SESSION_PATHS,
 }

@@ -381,3 +381,9 @@ def cart_conversion_by_referer_host(spark: SparkSession, folder: str) -> DataFra
     """Visits and visits with a cart add per entry referer host."""
     from shoplens.operators import sessions
     return sessions.cart_conversion_by_referer_host(_t(spark, folder).access_log)
+
+
+def session_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-page sequences inside visits with how often they occur."""
+    from shoplens.operators import sessions
+    return sessions.session_paths(_t(spark, folder).access_log)
