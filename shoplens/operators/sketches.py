@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import logs as L
 from shoplens.operators import logs as log_ops
 from shoplens.operators import traffic
+from shoplens.session import checkpoint_root
 
 # log2 of the HLL sketch size: 2^16 buckets, about 0.4% relative standard
 # error. Small groups stay in the sketch's exact list/set modes.
@@ -94,7 +95,10 @@ def approx_top_paths(records: DataFrame, share: float = 0.001, counters: int = 4
     """
     paths = traffic.parsed_requests(records).select("path")
     summaries = paths.mapInPandas(_misra_gries(counters), "path string, hits long")
-    merged = summaries.groupBy("path").agg(F.sum("hits").alias("hits")).persist()
+    # The merged summary has at most counters x partitions rows; it is
+    # checkpointed so the data pass runs once although it is read twice.
+    checkpoint_root(records.sparkSession)
+    merged = summaries.groupBy("path").agg(F.sum("hits").alias("hits")).checkpoint()
     total = merged.where(F.col("path").isNull()).first()
     n = total["hits"] if total and total["hits"] else 0
     slack = n / (counters + 1)
