@@ -252,3 +252,18 @@ def session_paths(records: DataFrame, gap_seconds: int = GAP_SECONDS,
     return triples.where(F.col("first_path").isNotNull() & F.col("second_path").isNotNull()) \
         .groupBy("first_path", "second_path", "third_path").agg(
             F.count(F.lit(1)).alias("occurrences"))
+
+
+def returning_clients(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Clients seen on more than one wall-clock date: client, days (distinct
+    wall dates with requests), visits, first_date, last_date and span_days
+    (days from first to last date)."""
+    from shoplens.operators.traffic import wall_clock_requests
+    dates = wall_clock_requests(records).groupBy("client").agg(
+        F.count_distinct("wall_date").alias("days"), F.min("wall_date").alias("first_date"),
+        F.max("wall_date").alias("last_date"))
+    visits = client_sessions(records, gap_seconds).groupBy("client").agg(
+        F.count(F.lit(1)).alias("visits"))
+    j = dates.where(F.col("days") > 1).join(visits, "client")
+    return j.select("client", "days", "visits", "first_date", "last_date",
+                    F.datediff("last_date", "first_date").alias("span_days"))

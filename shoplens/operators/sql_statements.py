@@ -633,11 +633,36 @@ SELECT p2 AS first_path, p1 AS second_path, path AS third_path, count(*) AS occu
 FROM s WHERE p2 IS NOT NULL GROUP BY 1, 2, 3
 """
 
+DAILY_PRODUCT_VIEWS = f"""
+WITH {_LINES}, {_TAILS}, {_ROUTES},
+v AS (SELECT {_percent_decode('r.product')} AS product_name, ts_text FROM routes
+      WHERE r.product <> '' AND r.cart = ''),
+d AS (SELECT product_name,
+             CASE WHEN regexp_matches(ts_text, '^\\d{{2}}/[A-Za-z]{{3}}/\\d{{4}}:\\d{{2}}:\\d{{2}}:\\d{{2}} [+-]\\d{{4}}$')
+                   AND try_strptime(ts_text, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+                  THEN CAST(strptime(substr(ts_text, 1, 11), '%d/%b/%Y') AS DATE) END AS wall_date
+      FROM v WHERE product_name IS NOT NULL)
+SELECT wall_date, product_name, count(*) AS views FROM d WHERE wall_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
 CLIENT_SESSIONS = f"""
 WITH {_LINES}, {_PARSED}, {_SESSIONS}
 SELECT client, session_start, session_end, requests, product_views, cart_adds FROM sessions
 """
 
+RETURNING_CLIENTS = f"""
+WITH {_LINES}, {_PARSED}, {_SESSIONS},
+d AS (SELECT client, count(DISTINCT CAST(strptime(substr(ts_text, 1, 11), '%d/%b/%Y') AS DATE)) AS days,
+             min(CAST(strptime(substr(ts_text, 1, 11), '%d/%b/%Y') AS DATE)) AS first_date,
+             max(CAST(strptime(substr(ts_text, 1, 11), '%d/%b/%Y') AS DATE)) AS last_date
+      FROM requests WHERE event_time IS NOT NULL GROUP BY 1),
+v AS (SELECT client, count(*) AS visits FROM sessions GROUP BY 1)
+SELECT d.client, days, visits, first_date, last_date,
+       CAST(last_date - first_date AS INTEGER) AS span_days
+FROM d JOIN v USING (client) WHERE days > 1
+"""
+
 SESSION_SUMMARY = f"""
 WITH {_LINES}, {_PARSED}, {_SESSIONS}
 SELECT CAST(timezone('UTC', session_start) AS DATE) AS session_date, count(*) AS sessions,
@@ -763,4 +788,6 @@ STATEMENTS = {
     "category_view_sell_gap": CATEGORY_VIEW_SELL_GAP,
     "cart_conversion_by_referer_host": CART_CONVERSION_BY_REFERER_HOST,
     "session_paths": SESSION_PATHS,
+    "daily_product_views": DAILY_PRODUCT_VIEWS,
+    "returning_clients": RETURNING_CLIENTS,
 }

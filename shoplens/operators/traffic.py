@@ -283,3 +283,13 @@ def navigation_transitions(records: DataFrame, site_origin: str = SITE_ORIGIN) -
     moves = p.select(F.substring(F.col("referer"), len(prefix), 1 << 30).alias("from_path"),
                      F.col("path").alias("to_path"))
     return moves.groupBy("from_path", "to_path").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def daily_product_views(records: DataFrame) -> DataFrame:
+    """Route-form product views per wall-clock date and percent-decoded name:
+    wall_date, product_name, views. Lines without a valid time are left out."""
+    lines = ops.log_lines(records).select(
+        "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 4).alias("ts_text"))
+    prod = ops.routed_product_lines(lines, "ts_text").where(~F.col("cart"))
+    dated = ops.keep_non_null(prod, L.wall_date("ts_text"), "wall_date", ["product_name"])
+    return dated.groupBy("wall_date", "product_name").agg(F.count(F.lit(1)).alias("views"))

@@ -387,3 +387,14 @@ def session_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Three-page sequences inside visits with how often they occur."""
     from shoplens.operators import sessions
     return sessions.session_paths(_t(spark, folder).access_log)
+
+
+def daily_product_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Route-form product views per wall-clock date and product name."""
+    return traffic.daily_product_views(_t(spark, folder).access_log)
+
+
+def returning_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients seen on more than one wall-clock date, with visits and span."""
+    from shoplens.operators import sessions
+    return sessions.returning_clients(_t(spark, folder).access_log)
