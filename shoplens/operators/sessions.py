@@ -267,3 +267,29 @@ def returning_clients(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> Dat
     j = dates.where(F.col("days") > 1).join(visits, "client")
     return j.select("client", "days", "visits", "first_date", "last_date",
                     F.datediff("last_date", "first_date").alias("span_days"))
+
+
+def search_to_cart_by_term(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Per site search term: the visits that searched it and how many of them
+    added to the cart later in the same visit.
+
+    The term is the form-decoded first 'q=' parameter of a '/search?' path
+    (undecodable terms left out). A visit counts as converted when it has a
+    cart add at an instant after its first search for the term. Returns
+    term, visits, cart_visits and rate (cart_visits / visits).
+    """
+    t = timed_requests(records)
+    query = F.substring(F.col("path"), len("/search?") + 1, 1 << 30)
+    term = F.when(F.col("path").startswith("/search?") & query.rlike(r"(?:^|&)q="),
+                  L.form_decode(F.regexp_extract(query, r"(?:^|&)q=([^&]*)", 1)))
+    s = assign_sessions(t.withColumn("term", term), gap_seconds)
+    searches = s.where(F.col("term").isNotNull()).groupBy("client", "session_start", "term").agg(
+        F.min("event_time").alias("_searched"))
+    carts = s.where("cart_add").groupBy("client", "session_start").agg(
+        F.max("event_time").alias("_last_cart"))
+    j = searches.join(carts, ["client", "session_start"], "left")
+    out = j.groupBy("term").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("_last_cart") > F.col("_searched")).alias("cart_visits"))
+    return out.select("term", "visits", "cart_visits",
+                      (F.col("cart_visits") / F.col("visits")).alias("rate"))

@@ -663,6 +663,31 @@ SELECT d.client, days, visits, first_date, last_date,
 FROM d JOIN v USING (client) WHERE days > 1
 """
 
+SEARCH_TO_CART_BY_TERM = f"""
+WITH {_LINES}, {_PARSED},
+t AS (SELECT client, event_time, path FROM requests WHERE event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY client ORDER BY event_time) AS prev FROM t),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                AS new_visit FROM g),
+n AS (SELECT *, sum(new_visit) OVER (PARTITION BY client ORDER BY event_time
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+      FROM f),
+k AS (SELECT *, starts_with(path, '/department/') AND regexp_matches(path, '{_ROUTE}')
+                AND regexp_extract(path, '{_ROUTE}', 3) <> ''
+                AND regexp_extract(path, '{_ROUTE}', 4) <> '' AS cart,
+             CASE WHEN starts_with(path, '/search?') AND regexp_matches(substr(path, 9), '(^|&)q=')
+                  THEN {_form_decode("regexp_extract(substr(path, 9), '(?:^|&)q=([^&]*)', 1)")}
+             END AS term
+      FROM n),
+s AS (SELECT client, visit, term, min(event_time) AS searched FROM k
+      WHERE term IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT client, visit, max(event_time) AS last_cart FROM k WHERE cart GROUP BY 1, 2)
+SELECT term, count(*) AS visits,
+       count(*) FILTER (WHERE c.last_cart > s.searched) AS cart_visits,
+       count(*) FILTER (WHERE c.last_cart > s.searched) / count(*) AS rate
+FROM s LEFT JOIN c USING (client, visit) GROUP BY term
+"""
+
 SESSION_SUMMARY = f"""
 WITH {_LINES}, {_PARSED}, {_SESSIONS}
 SELECT CAST(timezone('UTC', session_start) AS DATE) AS session_date, count(*) AS sessions,
@@ -790,4 +815,5 @@ STATEMENTS = {
     "session_paths": SESSION_PATHS,
     "daily_product_views": DAILY_PRODUCT_VIEWS,
     "returning_clients": RETURNING_CLIENTS,
+    "search_to_cart_by_term": SEARCH_TO_CART_BY_TERM,
 }

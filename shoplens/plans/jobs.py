@@ -398,3 +398,9 @@ def returning_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Clients seen on more than one wall-clock date, with visits and span."""
     from shoplens.operators import sessions
     return sessions.returning_clients(_t(spark, folder).access_log)
+
+
+def search_to_cart_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per search term and how many added to the cart afterwards."""
+    from shoplens.operators import sessions
+    return sessions.search_to_cart_by_term(_t(spark, folder).access_log)
