@@ -162,3 +162,37 @@ def test_command_lines_reject_bad_usage():
     assert run_main([]) == 2
     assert "top_selling_products" in job_names()
     assert report_run.main(["only-one"]) == 2
+
+
+def _spool_from_table(spark, folder, spool):
+    """Write the table's records as plain-text spool files, one file per
+    landed file, each record ending with one line break."""
+    os.makedirs(spool, exist_ok=True)
+    rows = ShopTables(spark, folder).access_log.orderBy("spool_file", "line_no").collect()
+    files = {}
+    for r in rows:
+        v = r["value"]
+        files.setdefault(r["spool_file"], []).append(v if v.endswith("\n") else v + "\n")
+    for name, parts in files.items():
+        with open(os.path.join(spool, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(parts))
+
+
+def test_count_command_on_landed_text_files(spark, sf0001, work):
+    _spool_from_table(spark, sf0001, f"{work}/landed")
+    assert publish.main([f"{work}/landed", f"{work}/p", f"{work}/h"]) == 0
+    got = {r[1]: r[2] for r in publish.read_analysis(spark, f"{work}/p", f"{work}/h")
+           .where("output = 'products'").collect()}
+    rec = ShopTables(spark, sf0001).access_log
+    assert got == {r[0]: r[1] for r in traffic.product_view_counts(rec).collect()}
+    assert publish.main([f"{work}/landed", f"{work}/p", f"{work}/h2"]) == 1
+
+
+def test_report_run_command_runs_all_stages(spark, sf0001, work):
+    from shoplens.plans import report_run
+    _spool_from_table(spark, sf0001, f"{work}/spool")
+    assert report_run.main([f"{work}/spool", sf0001, f"{work}/run"]) == 0
+    reports = os.listdir(f"{work}/run/reports")
+    assert len(reports) == 1
+    rows = spark.read.parquet(f"{work}/run/reports/{reports[0]}").collect()
+    assert {r["report"] for r in rows} >= {"top_selling", "top_browsed", "top_hours"}
