@@ -119,8 +119,11 @@ def department_traffic_rollup(records: DataFrame) -> DataFrame:
     no category, so they count in their department's subtotal only.
     """
     dec = _decoded_route_lines(records)
-    rolled = dec.rollup("department", "category").agg(
-        F.count(F.lit(1)).alias("hits"),
+    # Count per (department, category) first, so the rollup's row expansion
+    # runs over that small table instead of over every line.
+    pairs = dec.groupBy("department", "category").agg(F.count(F.lit(1)).alias("n"))
+    rolled = pairs.rollup("department", "category").agg(
+        F.sum("n").alias("hits"),
         F.grouping_id("department", "category").alias("gid"))
     # A null category at the detail level is a department page; those lines
     # are already inside the department subtotal, so that row is dropped.
