@@ -207,3 +207,28 @@ def dedupe_log_records(records: DataFrame) -> DataFrame:
     copies = cmp.where(F.col("same") == F.col("n")).select(F.col("cand").alias("spool_file"))
     return rec.join(copies, "spool_file", "left_anti").select(
         "spool_file", "line_no", "arrived_at", "value")
+
+
+def late_file_count_drift(records: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
+    """How much of each count comes from late files.
+
+    Late files are those of :func:`late_log_files`. For the compat product
+    views per name (output 'products') and the lines per wall hour text
+    (output 'hours'), returns output, key, on_time (lines from other files),
+    late (lines from late files) and late_share = late / (on_time + late):
+    the part a refresh made before the late files landed would miss.
+    """
+    late = late_log_files(records, max_delay_hours).select("spool_file").withColumn(
+        "_late", F.lit(True))
+    flagged = records.join(late, "spool_file", "left").withColumn(
+        "_late", F.coalesce("_late", F.lit(False)))
+    lines = ops.log_lines(flagged, "_late")
+    names = ops.compat_product_names(lines, "_late", kinds=("view",)).where(
+        F.col("product_name").isNotNull()).select("_late", F.col("product_name").alias("key"))
+    hours = ops.keep_non_null(lines, L.line_wall_hour_text("line"), "key", ["_late"])
+    parts = names.select(F.lit("products").alias("output"), "key", "_late").unionByName(
+        hours.select(F.lit("hours").alias("output"), "key", "_late"))
+    agg = parts.groupBy("output", "key").agg(F.count_if(~F.col("_late")).alias("on_time"),
+                                             F.count_if("_late").alias("late"))
+    return agg.select("output", "key", "on_time", "late",
+                      (F.col("late") / (F.col("on_time") + F.col("late"))).alias("late_share"))

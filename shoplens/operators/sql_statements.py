@@ -755,6 +755,30 @@ SELECT department, category, views, units,
 FROM j
 """
 
+LATE_FILE_COUNT_DRIFT = f"""
+WITH {_LINES}, {_PARSED},
+t AS (SELECT spool_file, max(event_time) AS last_time FROM requests
+      WHERE event_time IS NOT NULL GROUP BY 1),
+a AS (SELECT spool_file, CAST(min(arrived_at) AS TIMESTAMPTZ) AS arrived_at FROM access_log
+      GROUP BY 1),
+late AS (SELECT spool_file FROM t JOIN a USING (spool_file)
+         WHERE epoch(arrived_at) - epoch(last_time) > 24 * 3600),
+fl AS (SELECT line, spool_file IN (SELECT spool_file FROM late) AS is_late FROM lines),
+tl AS (SELECT is_late, regexp_extract(line, '{_CATALOG}', 5) AS tail FROM fl
+       WHERE regexp_matches(line, '{_CATALOG}')),
+sg AS (SELECT is_late, string_split(regexp_replace(tail, '/+$', ''), '/') AS s FROM tl),
+pv AS (SELECT is_late, {_form_decode('s[5]')} AS key FROM sg WHERE len(s) = 5),
+hv AS (SELECT is_late, split_part(line, ':', 2) AS key FROM fl
+       WHERE strpos(line, '[') > 0 AND strpos(line, ']') > strpos(line, '[')
+         AND regexp_matches(split_part(line, ':', 2), '^([01][0-9]|2[0-3])$')),
+u AS (SELECT 'products' AS output, key, is_late FROM pv WHERE key IS NOT NULL
+      UNION ALL SELECT 'hours', key, is_late FROM hv)
+SELECT output, key, count(*) FILTER (WHERE NOT is_late) AS on_time,
+       count(*) FILTER (WHERE is_late) AS late,
+       count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM u GROUP BY 1, 2
+"""
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -816,4 +840,5 @@ STATEMENTS = {
     "daily_product_views": DAILY_PRODUCT_VIEWS,
     "returning_clients": RETURNING_CLIENTS,
     "search_to_cart_by_term": SEARCH_TO_CART_BY_TERM,
+    "late_file_count_drift": LATE_FILE_COUNT_DRIFT,
 }

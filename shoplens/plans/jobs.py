@@ -404,3 +404,8 @@ def search_to_cart_by_term(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per search term and how many added to the cart afterwards."""
     from shoplens.operators import sessions
     return sessions.search_to_cart_by_term(_t(spark, folder).access_log)
+
+
+def late_file_count_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Product and hour counts split into lines from on-time and late files."""
+    return quality.late_file_count_drift(_t(spark, folder).access_log)
