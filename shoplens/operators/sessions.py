@@ -293,3 +293,28 @@ def search_to_cart_by_term(records: DataFrame, gap_seconds: int = GAP_SECONDS) -
         F.count_if(F.col("_last_cart") > F.col("_searched")).alias("cart_visits"))
     return out.select("term", "visits", "cart_visits",
                       (F.col("cart_visits") / F.col("visits")).alias("rate"))
+
+
+def visit_funnel_by_entry_page(records: DataFrame, gap_seconds: int = GAP_SECONDS,
+                               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per entry page of a visit: visits, and how many of them reached a
+    product page, a cart add and the checkout.
+
+    The entry page is the path of the visit's first request (ties at that
+    instant broken by the smaller path). A product page or cart add follows
+    the route form of the path; the checkout is a path starting '/checkout'.
+    Returns entry_page, visits, product_visits, cart_visits, checkout_visits.
+    """
+    t = timed_requests(records).withColumn("_checkout", F.col("path").startswith("/checkout"))
+    lines = _partial_visits(t, gap_seconds, bucket_seconds)
+    parts = lines.groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        F.min_by("path", F.struct("_t", "path")).alias("_entry"),
+        F.max("product_view").alias("_pv"), F.max("cart_add").alias("_ca"),
+        F.max("_checkout").alias("_co"))
+    visits = _stitch(parts, gap_seconds).groupBy("client", "_visit").agg(
+        F.min_by("_entry", F.struct("_first", "_entry")).alias("entry_page"),
+        F.max("_pv").alias("_pv"), F.max("_ca").alias("_ca"), F.max("_co").alias("_co"))
+    return visits.groupBy("entry_page").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("_pv").alias("product_visits"),
+        F.count_if("_ca").alias("cart_visits"), F.count_if("_co").alias("checkout_visits"))

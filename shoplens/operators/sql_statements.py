@@ -688,6 +688,27 @@ SELECT term, count(*) AS visits,
 FROM s LEFT JOIN c USING (client, visit) GROUP BY term
 """
 
+VISIT_FUNNEL_BY_ENTRY_PAGE = f"""
+WITH {_LINES}, {_PARSED},
+t AS (SELECT client, event_time, path FROM requests WHERE event_time IS NOT NULL),
+g AS (SELECT *, lag(event_time) OVER (PARTITION BY client ORDER BY event_time) AS prev FROM t),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                AS new_visit FROM g),
+n AS (SELECT *, sum(new_visit) OVER (PARTITION BY client ORDER BY event_time
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+      FROM f),
+k AS (SELECT *, starts_with(path, '/department/') AND regexp_matches(path, '{_ROUTE}')
+                AND regexp_extract(path, '{_ROUTE}', 3) <> '' AS product_route,
+             regexp_extract(path, '{_ROUTE}', 4) <> '' AS cart_flag FROM n),
+v AS (SELECT client, visit, arg_min(path, (event_time, path)) AS entry_page,
+             bool_or(product_route AND NOT cart_flag) AS pv, bool_or(product_route AND cart_flag) AS ca,
+             bool_or(starts_with(path, '/checkout')) AS co
+      FROM k GROUP BY 1, 2)
+SELECT entry_page, count(*) AS visits, count(*) FILTER (WHERE pv) AS product_visits,
+       count(*) FILTER (WHERE ca) AS cart_visits, count(*) FILTER (WHERE co) AS checkout_visits
+FROM v GROUP BY 1
+"""
+
 SESSION_SUMMARY = f"""
 WITH {_LINES}, {_PARSED}, {_SESSIONS}
 SELECT CAST(timezone('UTC', session_start) AS DATE) AS session_date, count(*) AS sessions,
@@ -841,4 +862,5 @@ STATEMENTS = {
     "returning_clients": RETURNING_CLIENTS,
     "search_to_cart_by_term": SEARCH_TO_CART_BY_TERM,
     "late_file_count_drift": LATE_FILE_COUNT_DRIFT,
+    "visit_funnel_by_entry_page": VISIT_FUNNEL_BY_ENTRY_PAGE,
 }

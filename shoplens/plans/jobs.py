@@ -409,3 +409,9 @@ def search_to_cart_by_term(spark: SparkSession, folder: str) -> DataFrame:
 def late_file_count_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Product and hour counts split into lines from on-time and late files."""
     return quality.late_file_count_drift(_t(spark, folder).access_log)
+
+
+def visit_funnel_by_entry_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per entry page and how many reach a product page, cart and checkout."""
+    from shoplens.operators import sessions
+    return sessions.visit_funnel_by_entry_page(_t(spark, folder).access_log)
