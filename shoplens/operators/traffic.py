@@ -170,7 +170,8 @@ def status_code_counts_by_hour(records: DataFrame) -> DataFrame:
     """Requests per wall hour and status, with the status's share of the hour."""
     p = parsed_requests(records)
     hh = F.regexp_extract("ts_text", r"^[^:]*:(\d\d)", 1)
-    p = p.select(hh.alias("hh"), "status").where(F.col("hh").rlike("^([01][0-9]|2[0-3])$"))
+    valid = F.when(hh.rlike("^([01][0-9]|2[0-3])$"), hh)
+    p = ops.keep_non_null(p, valid, "hh", ["status"])
     counts = p.groupBy(F.col("hh").cast("int").alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("requests"))
     # At most 24 x 1000 rows: the per-hour total is a window over a tiny result.
