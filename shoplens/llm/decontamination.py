@@ -41,7 +41,7 @@ def _with_simhash(rows: DataFrame) -> DataFrame:
     set_bits = [F.when(2 * F.shiftrightunsigned(f"_b{b}", 32 * high).bitwiseAND(F.lit(0xFFFFFFFF))
                        > F.col("_n"), F.shiftleft(F.lit(1).cast("long"), b + 32 * high))
                 .otherwise(F.lit(0).cast("long")) for b in range(32) for high in (0, 1)]
-    return summed.select(*keys, reduce(lambda x, y: x.bitwiseOR(y), set_bits).alias("fp"))
+    return computed(summed, *map(F.col, keys), reduce(lambda x, y: x.bitwiseOR(y), set_bits).alias("fp"))
 
 
 def _blocks(max_bits: int) -> Column:
@@ -96,10 +96,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, max_bi
     windows = (places.join(item_runs, "run")
                .select("doc_id", "text_key", "n", start.alias("start"),
                        F.slice("words", start + 1, F.col("n")).alias("window")).distinct()
-               .select("doc_id", "text_key", "n", "start", F.size("window").alias("size"),
-                       _shingles(F.col("window")).alias("shingles")))
-    items = items.select("item_id", F.size("words").alias("n"), _shingles(F.col("words"))
-                         .alias("shingles"))
+               .transform(computed, F.col("doc_id"), F.col("text_key"), F.col("n"), F.col("start"),
+                          F.size("window").alias("size"),
+                          _shingles(F.col("window")).alias("shingles")))
+    items = computed(items, F.col("item_id"), F.size("words").alias("n"),
+                     _shingles(F.col("words")).alias("shingles"))
     index = maybe_broadcast(saved(_with_simhash(items).select(
         "item_id", "n", F.col("fp").alias("item_fp"), _numbered(F.col("shingles")).alias("item_set"),
         F.posexplode(_blocks(max_bits)).alias("block", "bits"))), BROADCAST_ROWS // 50)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm import (decontamination, line_templates, quality_classifier, simhash_dedup,
-                          source_mixing)
+from shoplens.llm import (decontamination, language_model, license_scan, line_templates, quality_classifier, reply_trees,
+                          simhash_dedup, source_mixing, substring_dedup, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +18,47 @@ def share(ids: str, parts: int) -> Column:
     return F.crc32(F.col(ids).cast("string").cast("binary")) % parts
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document says about its license."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return vector_search.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) as chat texts, and what can be read back from them.
+
+    Each turn replies to the one before it, so a conversation is a tree with one branch.
+    Digests are SHA-256 in hex: of role, line feed, text, line feed for every turn, and
+    of the text to learn from.
+    """
+    at = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    rows = conversations.select("conv_id", "role", "text", at.alias("at"))
+    name = [F.concat_ws(":", "conv_id", F.col("at") - back) for back in (0, 1)]
+    nodes = rows.select(name[0].alias("node"), F.when(F.col("at") > 1, name[1]).alias("parent"),
+                        "role", "text", F.lit(0.0).alias("score"))
+    made = reply_trees.format_trees(nodes)
+    said = F.array_join(F.transform(reply_trees.turns(F.col("formatted")), lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return made.select(
+        F.substring_index("root", ":", 1).cast("long").alias("conv_id"), "formatted",
+        F.size(reply_trees.turns(F.col("formatted"))).cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        reply_trees.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).select(
+        "conv_id", "n_turns", "turns_sha256", F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "formatted")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-word passages of earlier ones, as a digest."""
+    kept = substring_dedup.drop_repeated_passages(table(spark, folder, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint (16 hex digits) and group of near-duplicates."""
     groups = simhash_dedup.near_duplicates(table(spark, folder, "documents"), shingle_words=3,
@@ -70,3 +111,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the training mix, once for each epoch that takes them."""
     return mix(table(spark, folder, "documents")).select(
         "doc_id", "lang", "source", "epoch", "text")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, learned from all but the held-out seventh."""
+    return language_model.score_texts(table(spark, folder, "documents"), share("doc_id", 7) != 2)
