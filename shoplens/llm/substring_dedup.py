@@ -57,7 +57,7 @@ class Words:
         flat = b" ".join(text.encode("utf-8", "surrogatepass").split())
         self.raw = np.frombuffer(flat, np.uint8)
         gaps = np.flatnonzero(self.raw == ord(" "))
-        some = bool(flat)
+        some = int(bool(flat))
         self.starts = np.concatenate([np.zeros(some, np.int64), gaps + 1])
         self.ends = np.concatenate([gaps, np.full(some, len(flat))])
 
