@@ -7,17 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shoplens.llm.common import saved
+from shoplens.llm.common import maybe_broadcast, saved
 
 #: Every distance between two positions, modulo PERIOD, is a difference of two members of COVER.
 PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
 #: Odd multipliers of the rolling hashes.
 FIRST, SECOND = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 U64 = np.uint64
+#: Ids of whole copies up to which they are sent to every task (about 50 MB).
+BROADCAST_ROWS = 2_000_000
 
 
 class RollingHash:
@@ -105,6 +107,8 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_column: str = "doc_id
     first = texts.groupBy("text_key", "more").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     copies = saved(texts.join(first.where("low < high"), ["text_key", "more"]).where("doc_id > low")
                    .select("doc_id", "text_key").distinct())
+    # Without them a large group of copies never meets in one task.
+    docs = docs.join(maybe_broadcast(copies, BROADCAST_ROWS), ["doc_id", "text_key"], "left_anti")
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rolling = RollingHash(FIRST)
@@ -121,9 +125,8 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_column: str = "doc_id
             yield from _frames(parts)
 
     found = docs.mapInPandas(anchors, "anchor long, doc_id long, text_key long, at int")
-    several = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    near = saved(found.join(several, "anchor").groupBy("doc_id", "text_key").agg(
-        F.collect_set("at").alias("anchors")).join(copies, ["doc_id", "text_key"], "left_anti"))
+    shared = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+    near = saved(shared.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("anchors")))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         one, two = RollingHash(FIRST), RollingHash(SECOND)
