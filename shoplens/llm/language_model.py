@@ -133,7 +133,8 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, text_column: str
 
     In each round every task updates its own copy of the weights on its share of the
     part; then the copies are averaged, bucket by bucket, by how many tokens used it.
-    Copies are added up in a tree of tasks, and their size doesn't depend on the data.
+    Copies are added up in a tree of tasks. Their size doesn't depend on the data, and their
+    number only on the cores that train at the same time.
     """
     share = np.maximum(words.class_tokens, 1)
     bias = np.log(share / share.sum()).astype(np.float32)
@@ -163,6 +164,7 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, text_column: str
             return x[0] + y[0], x[1] + y[1]
 
         copies = (docs.where(part == number).select(_hashed_tokens(F.col(text_column)).alias("tokens"))
+                  .coalesce(2 * context.defaultParallelism)
                   .mapInPandas(learn, "moved binary, used binary").rdd
                   .map(lambda r: tuple(np.frombuffer(b, np.float32) for b in r)))
         none = np.zeros(weights.size, np.float32), np.zeros(3 * BUCKETS, np.float32)
