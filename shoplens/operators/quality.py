@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
@@ -176,20 +176,23 @@ def dedupe_log_records(records: DataFrame) -> DataFrame:
     file with the earliest arrival (then the smaller name by bytes) is kept.
 
     A file's content is fingerprinted with order-aware hashes of
-    (line_no, value) summed per file, so no file is gathered into one task.
+    (place in the file, value) summed per file.
     Files sharing a fingerprint are then checked line by line against the
     group's kept file, so a hash collision can never drop a file.
     """
     # Rows equal in (spool_file, line_no) are identical, so a whole-row
     # distinct (a hash aggregate) removes the repeats.
-    rec = records.select("spool_file", "line_no", "arrived_at", "value").distinct()
+    landed = records.select("spool_file", "line_no", "arrived_at", "value").distinct()
+    # Copies may be numbered differently, so lines are compared by their
+    # place in the file. Landed files are of bounded size.
+    rec = landed.withColumn("line_no", F.row_number().over(
+        Window.partitionBy("spool_file").orderBy("line_no")))
     h1 = F.xxhash64(F.col("line_no"), F.col("value"))
     h2 = F.hash(F.col("value"), F.col("line_no"), F.lit("copy-check"))
     files = rec.groupBy("spool_file").agg(
         F.count(F.lit(1)).alias("n"), F.sum(h1.cast("decimal(38,0)")).alias("h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("h2"), F.min("line_no").alias("lo"),
-        F.max("line_no").alias("hi"), F.min("arrived_at").alias("first_arrival"))
-    fp = ["n", "h1", "h2", "lo", "hi"]
+        F.sum(h2.cast("decimal(38,0)")).alias("h2"), F.min("arrived_at").alias("first_arrival"))
+    fp = ["n", "h1", "h2"]
     keeper = files.groupBy(*fp).agg(
         F.min_by("spool_file", F.struct("first_arrival", "spool_file")).alias("keeper"))
     cand = files.join(keeper, fp, "inner").where(F.col("spool_file") != F.col("keeper"))
@@ -205,8 +208,7 @@ def dedupe_log_records(records: DataFrame) -> DataFrame:
     cmp = (pairs.join(a, "cand").join(b, ["keeper", "line_no"], "left")
            .groupBy("cand", "n").agg(F.count_if(F.col("va") == F.col("vb")).alias("same")))
     copies = cmp.where(F.col("same") == F.col("n")).select(F.col("cand").alias("spool_file"))
-    return rec.join(copies, "spool_file", "left_anti").select(
-        "spool_file", "line_no", "arrived_at", "value")
+    return landed.join(copies, "spool_file", "left_anti")
 
 
 def late_file_count_drift(records: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:

@@ -10,6 +10,7 @@ from shoplens.functions import logs as L
 from shoplens.operators import logs as ops
 from shoplens.operators import sales, traffic
 from shoplens.operators.sales import top_k
+from shoplens.session import checkpoint_root
 
 
 def top_browsed_products(records: DataFrame, k: int = 10) -> DataFrame:
@@ -61,8 +62,10 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rank") -> Da
     counts (one row per partition) gives each partition's offset.
     """
     sorted_df = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    checkpoint_root(df.sparkSession)
+    # Kept, so that positions and counts come from one and the same partitioning.
     tagged = sorted_df.select("*", F.spark_partition_id().alias("_part"),
-                              F.monotonically_increasing_id().alias("_mid"))
+                              F.monotonically_increasing_id().alias("_mid")).checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part"))
                                      - F.col("_n")).alias("_offset"))

@@ -224,54 +224,21 @@ def fulfilled_baskets(shop_orders: DataFrame, order_items: DataFrame) -> DataFra
     return items.join(orders, "order_id", "left_semi").distinct()
 
 
-def basket_pair_counts(shop_orders: DataFrame, order_items: DataFrame, min_orders: int = 2,
-                       max_basket: int = 100) -> DataFrame:
+def basket_pair_counts(shop_orders: DataFrame, order_items: DataFrame,
+                       min_orders: int = 2) -> DataFrame:
     """Pairs of products in the same fulfilled order: product_a < product_b and
     the number of orders holding both (at least ``min_orders``).
 
-    Baskets of up to ``max_basket`` products pair up inside their order, at
-    most max_basket^2 / 2 pairs per order. Larger baskets never pair up
-    inside themselves. Their part of a pair's count comes from membership
-    joins instead: for a pair already seen in a small basket, the large
-    baskets holding both products are found by joining the large-basket
-    memberships on each product; a pair seen only in large baskets must be
-    in two of them, so it is found among the products two large baskets
-    share, paired once per pair of baskets. The counts are exact.
+    A product in fewer than ``min_orders`` orders can't be part of such a
+    pair and is left out before products are paired inside their orders.
     """
     baskets = fulfilled_baskets(shop_orders, order_items)
-    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = baskets.join(sizes, "order_id")
-    small = sized.where(F.col("_size") <= max_basket).select("order_id", "product_id")
-    large = sized.where(F.col("_size") > max_basket).select("order_id", "product_id")
-
-    a, b = small.alias("a"), small.alias("b")
-    small_pairs = (a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
-                          & (F.col("a.product_id") < F.col("b.product_id")))
-                   .groupBy(F.col("a.product_id").alias("product_a"),
-                            F.col("b.product_id").alias("product_b"))
-                   .agg(F.count(F.lit(1)).alias("small_orders")))
-
-    la = large.select(F.col("order_id").alias("lo"), F.col("product_id").alias("product_a"))
-    lb = large.select(F.col("order_id").alias("lo"), F.col("product_id").alias("product_b"))
-    # Large-basket counts for pairs seen in small baskets.
-    seen_in_large = (small_pairs.select("product_a", "product_b").join(la, "product_a")
-                     .join(lb, ["lo", "product_b"], "left_semi")
-                     .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("large_orders")))
-    # Pairs seen only in large baskets: shared products of two large baskets.
-    l1 = large.select(F.col("order_id").alias("o1"), "product_id")
-    l2 = large.select(F.col("order_id").alias("o2"), "product_id")
-    shared = l1.join(l2, "product_id").where(F.col("o1") < F.col("o2"))
-    s1, s2 = shared.alias("s1"), shared.alias("s2")
-    large_only = (s1.join(s2, (F.col("s1.o1") == F.col("s2.o1")) & (F.col("s1.o2") == F.col("s2.o2"))
-                          & (F.col("s1.product_id") < F.col("s2.product_id")))
-                  .select(F.col("s1.product_id").alias("product_a"),
-                          F.col("s2.product_id").alias("product_b")).distinct())
-    large_counts = (large_only.join(small_pairs.select("product_a", "product_b"),
-                                    ["product_a", "product_b"], "left_anti")
-                    .join(la, "product_a").join(lb, ["lo", "product_b"], "left_semi")
-                    .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
-
-    with_small = small_pairs.join(seen_in_large, ["product_a", "product_b"], "left").select(
-        "product_a", "product_b",
-        (F.col("small_orders") + F.coalesce("large_orders", F.lit(0))).alias("orders"))
-    return with_small.unionByName(large_counts).where(F.col("orders") >= min_orders)
+    common = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders")).where(
+        F.col("_orders") >= min_orders)
+    kept = baskets.join(common, "product_id", "left_semi")
+    a, b = kept.alias("a"), kept.alias("b")
+    return (a.join(b, (F.col("a.order_id") == F.col("b.order_id"))
+                   & (F.col("a.product_id") < F.col("b.product_id")))
+            .groupBy(F.col("a.product_id").alias("product_a"),
+                     F.col("b.product_id").alias("product_b"))
+            .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders))

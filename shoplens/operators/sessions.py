@@ -231,7 +231,7 @@ def session_paths(records: DataFrame, gap_seconds: int = GAP_SECONDS,
          .withColumn("_p2", F.lag("path", 2).over(wp)))
     parts = r.groupBy("client", "_bucket", "_part").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-        F.max_by(F.struct("_p1", "path"), F.struct("_t", "path")).alias("_tail"))
+        F.max_by(F.struct("_p1", "path"), "_pos").alias("_tail"))
     stitched = _stitch(parts, gap_seconds)
     # Last two paths of each partial visit, oldest first ([x] for one request).
     tail = F.filter(F.array(F.col("_tail._p1"), F.col("_tail.path")), lambda x: x.isNotNull())

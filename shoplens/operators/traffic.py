@@ -140,7 +140,7 @@ def hour_of_day_by_department(records: DataFrame) -> DataFrame:
         "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 4).alias("ts_text"))
     r = ops.catalog_routes(lines, "ts_text")
     dec = ops.keep_non_null(r, L.percent_decode("department"), "department", ["ts_text"]).select(
-        "department", F.substring_index(F.substring_index("ts_text", ":", 2), ":", -1).alias("hh"))
+        "department", F.regexp_extract("ts_text", r"^[^:]*:(\d\d)", 1).alias("hh"))
     ok = dec.where(F.col("hh").rlike("^([01][0-9]|2[0-3])$"))
     return ok.groupBy("department", F.col("hh").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"))

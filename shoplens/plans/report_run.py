@@ -78,7 +78,8 @@ def run_shop_reports(spark: SparkSession, spool_dir: str, retail_folder: str, wo
 
     stage("land", land)
     stage("analyze", lambda: publish.analyze_logs(
-        publish.read_landed(spark, landed), f"{counts}/products", f"{counts}/hours"))
+        publish.read_landed(spark, landed), f"{counts}/products", f"{counts}/hours",
+        f"{counts}/set_aside"))
     browsing = stage("refresh_browsing", lambda: publish.refresh_browsing(
         spark, f"{counts}/products", browsing_target, f"{counts}/browsing_rejects"))
     hours = stage("refresh_browsing_hours", lambda: publish.refresh_browsing_hours(

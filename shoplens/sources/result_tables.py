@@ -55,7 +55,7 @@ class JdbcTable:
 
     url: str
     name: str
-    properties: dict = field(default_factory=dict)
+    properties: dict = field(default_factory=dict, repr=False)
     create_column_types: str | None = None
     num_partitions: int = 8
     batch_size: int = 10000

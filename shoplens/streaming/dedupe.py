@@ -3,32 +3,39 @@ file name and position."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.streaming.sources import stream_record_spool
 
 
-def dedupe_record_stream(records: DataFrame, window: str = "6 hours") -> DataFrame:
-    """Records without repeats of (spool_file, line_no).
+KEYS = ["spool_file", "line_no"]
 
-    Repeats are identical rows, arrival time included, and files are read in
-    arrival order, so a repeat arrives within ``window`` of the first copy.
-    The seen keys are therefore kept only for ``window`` of arrival time
-    (watermark), which keeps the state bounded however long the job runs.
+
+def pass_new_records(batch: DataFrame, clean_dir: str) -> None:
+    """Append the batch's records that the clean data set doesn't hold yet.
+
+    Records are looked up by file name and position however long ago they
+    landed, so none is lost to a time limit, and a batch that runs again
+    after a restart adds nothing twice.
     """
-    keyed = records.withColumn("_arrival", F.col("arrived_at").cast("timestamp"))
-    return (keyed.withWatermark("_arrival", window)
-            .dropDuplicatesWithinWatermark(["spool_file", "line_no"])
-            .select("spool_file", "line_no", "arrived_at", "value"))
+    new = batch.dropDuplicates(KEYS).select("spool_file", "line_no", "arrived_at", "value")
+    try:
+        seen = batch.sparkSession.read.schema(new.schema).parquet(clean_dir)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        new = new.join(seen.select(*KEYS), KEYS, "left_anti").select(*new.columns)
+    new.write.mode("append").parquet(clean_dir)
 
 
 def run_dedupe(spark: SparkSession, spool_dir: str, clean_dir: str, checkpoint_dir: str,
                available_now: bool = True) -> StreamingQuery:
-    """Append passed records to the clean landed data set (exactly once)."""
-    out = dedupe_record_stream(stream_record_spool(spark, spool_dir))
-    w = (out.writeStream.format("parquet").outputMode("append")
+    """Append records to the clean landed data set, each once."""
+    w = (stream_record_spool(spark, spool_dir).writeStream
+         .foreachBatch(lambda batch, _: pass_new_records(batch, clean_dir))
          .option("checkpointLocation", checkpoint_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start(clean_dir)
+    return w.start()

@@ -259,15 +259,15 @@ def test_basket_pairs(spark, tables):
 
 
 def test_basket_pairs_with_large_baskets(spark):
-    # Made-up orders: two baskets above the size limit share four products,
-    # small baskets overlap them, order 6 repeats a line, order 7 is pending.
+    # Made-up orders: two larger baskets share four products,
+    # smaller ones overlap them, order 6 repeats a line, order 7 is pending.
     orders = spark.createDataFrame([(i, "COMPLETE") for i in range(1, 7)] + [(7, "PENDING")],
                                    "order_id bigint, order_status string")
     items = [(1, p) for p in (1, 2, 3, 4, 5)] + [(2, p) for p in (1, 2, 3, 4, 6)] + \
             [(3, 1), (3, 2), (4, 5), (4, 6), (5, 3), (5, 4), (6, 7), (6, 7), (7, 1), (7, 2)]
     items_df = spark.createDataFrame(items, "order_item_order_id bigint, order_item_product_id bigint")
     got = {(r[0], r[1]): r[2] for r in
-           sales.basket_pair_counts(orders, items_df, max_basket=3).collect()}
+           sales.basket_pair_counts(orders, items_df).collect()}
     assert got == brute_pairs(spark, orders, items_df)
 
 
