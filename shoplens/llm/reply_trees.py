@@ -57,8 +57,9 @@ def branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
     chosen = paths.join(leaves, "node").withColumn("rank", rank).where(F.col("rank") <= per_tree)
     members = chosen.select("root", F.col("node").alias("leaf"), "node")
     for jump in jumps:
-        members = members.unionByName(members.join(jump, "node").select(
-            "root", "leaf", F.col("up").alias("node")))
+        # Saved, as each step reads the one before it twice.
+        members = saved(members.unionByName(members.join(jump, "node").select(
+            "root", "leaf", F.col("up").alias("node"))))
     return members.join(paths.select("node", "depth"), "node").select("root", "leaf", "node", "depth")
 
 
