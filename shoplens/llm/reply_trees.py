@@ -47,10 +47,11 @@ def branches(nodes: DataFrame, per_tree: int = 1) -> DataFrame:
         above = paths.select(F.col("node").alias("up"), F.col("up").alias("up2"),
                              F.col("root").alias("root2"), F.col("depth").alias("depth2"),
                              F.col("score").alias("score2"))
-        paths = saved(paths.join(above, "up", "left").select(
-            "node", F.col("up2").alias("up"), F.coalesce("root2", "root").alias("root"),
-            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("score2", F.lit(0.0))).alias("score")))
+        # Nodes that see their root already stay as they are.
+        paths = saved(paths.where("up is null").unionByName(paths.join(above, "up").select(
+            "node", F.col("up2").alias("up"), F.col("root2").alias("root"),
+            (F.col("depth") + F.col("depth2")).alias("depth"),
+            (F.col("score") + F.col("score2")).alias("score"))))
     paths = paths.where("up is null")
     rank = F.row_number().over(Window.partitionBy("root").orderBy(
         F.desc(F.col("score") / F.col("depth")), F.desc("depth"), "node"))
