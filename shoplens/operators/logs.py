@@ -8,6 +8,8 @@ need one column get a plan that scans only that column.
 
 from __future__ import annotations
 
+import hashlib
+
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -165,3 +167,37 @@ def routed_product_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """
     r = catalog_routes(lines, *keep).where(F.col("product").isNotNull())
     return keep_non_null(r, L.percent_decode("product"), "product_name", list(keep) + ["cart"])
+
+
+def keyed_digest(secret: str, value) -> F.Column:
+    """HMAC-SHA-256 of a text column in hex."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytearray(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))), 256)
+
+
+def anonymise_access_log(records: DataFrame, secret: str) -> DataFrame:
+    """Parsed lines with aliases for visitors: spool_file, line_no, client, ident,
+    auth_user and rest (the line from its time to its user agent, unchanged).
+
+    Equal values of a column get equal aliases, which depend on ``secret``. Clients of
+    digits and dots get such aliases, as the product counts read only these; '-' stays.
+    """
+    if not secret:
+        raise ValueError("aliases need a secret")
+
+    def alias(g, i: int, name: str):
+        digest = keyed_digest(f"{name}:{secret}", g[i])
+        numbers = F.concat_ws(".", *(F.conv(F.substring(digest, 1 + 8 * k, 8), 16, 10) for k in range(4)))
+        text = F.concat(F.lit(f"{name}-"), F.substring(digest, 1, 32))
+        if name == "client":
+            text = F.when(g[i].rlike(r"^[0-9.]+\z"), numbers).otherwise(text)
+        return F.when(g[i] == "-", "-").otherwise(text).alias(name)
+
+    def fields(g) -> list:
+        rest = F.concat(F.lit("["), g[3], F.lit('] "'), F.concat_ws(" ", g[4], g[5], g[6]), F.lit('" '),
+                        g[7], F.lit(" "), g[8], F.lit(' "'), g[9], F.lit('" "'), g[10], F.lit('"'))
+        return [alias(g, 0, "client"), alias(g, 1, "ident"), alias(g, 2, "auth_user"), rest.alias("rest")]
+    keep = ["spool_file", "line_no"]
+    return _keep_matches(log_lines(records, *keep), L.combined_groups("line"), fields, keep)

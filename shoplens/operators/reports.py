@@ -158,3 +158,29 @@ def category_view_sell_gap(records: DataFrame, products: DataFrame, order_items:
                     v_share.cast("double").alias("view_share"),
                     u_share.cast("double").alias("unit_share"),
                     (v_share - u_share).cast("double").alias("gap"))
+
+
+def name_words(text) -> F.Column:
+    """Distinct words of a text in lower case: runs of letters, combining marks and digits."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), F.lit(1)))
+
+
+def search_term_catalog_matches(records: DataFrame, products: DataFrame) -> DataFrame:
+    """Per site search term: its requests and how many products have all of its words.
+
+    A term is compared only with products that hold its rarest word, so a word that
+    most names share brings no candidates unless it is searched alone. Returns term,
+    requests and products (distinct ids; 0 where nothing fits).
+    """
+    terms = traffic.search_term_counts(records).select("term", "requests", name_words("term").alias("words"))
+    names = products.where("product_id is not null").select(
+        "product_id", name_words("product_name").alias("has")).distinct()
+    held = names.select("product_id", "has", F.explode("has").alias("word"))
+    common = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (terms.select("term", "words", F.explode("words").alias("word")).join(common, "word", "left")
+              .groupBy("term", "words").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "word")).alias("r"))
+              .select("term", "words", F.col("r.word").alias("word")))
+    fits = (rarest.join(held, "word").where(F.size(F.array_except("words", "has")) == 0)
+            .groupBy("term").agg(F.count_distinct("product_id").alias("products")))
+    return terms.join(fits, "term", "left").select(
+        "term", "requests", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"))

@@ -2,8 +2,9 @@
 
 A visit is a run of one client's timed requests with no silence longer than
 30 minutes. The obvious plan, a window over all of a client's lines, puts a
-crawler's lines into a single task. Here the lines pass through one shuffle
-and one sort per (client, hour bucket): inside a bucket they are cut into
+crawler's lines into a single task. Here the lines of one client and second
+are aggregated first, so that an hour of a client has 3,600 rows at most.
+These are sorted per (client, hour bucket): inside a bucket they are cut into
 partial visits wherever a gap exceeds 30 minutes, and each partial visit is
 aggregated right there. Partial visits (one row per active hour or visit of
 a client) are then stitched together per client with a small window: a
@@ -71,11 +72,12 @@ def client_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS,
                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per visit: client, session_start, session_end, requests,
     product_views, cart_adds."""
-    lines = _partial_visits(timed_requests(records), gap_seconds, bucket_seconds)
-    parts = lines.groupBy("client", "_bucket", "_part").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+    seconds = timed_requests(records).groupBy("client", "event_time").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("product_view").alias("_views"),
         F.count_if("cart_add").alias("_carts"))
+    parts = _partial_visits(seconds, gap_seconds, bucket_seconds).groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        *(F.sum(c).alias(c) for c in ("_n", "_views", "_carts")))
     visits = _stitch(parts, gap_seconds).groupBy("client", "_visit").agg(
         F.min("_first").alias("_start"), F.max("_last").alias("_end"),
         F.sum("_n").alias("requests"), F.sum("_views").alias("product_views"),
@@ -91,18 +93,19 @@ def assign_sessions(requests: DataFrame, gap_seconds: int = GAP_SECONDS,
 
     A request starts a visit when it is the client's first or comes more
     than ``gap_seconds`` after the previous one; equal instants stay
-    together. The per-line start comes from joining the stitched partial
-    visits back on (client, bucket, partial visit).
+    together. Visits are cut from the distinct seconds of each client, and each
+    request then looks up its second.
     """
-    lines = _partial_visits(requests, gap_seconds, bucket_seconds)
-    parts = lines.groupBy("client", "_bucket", "_part").agg(
+    seconds = _partial_visits(requests.select("client", "event_time").distinct(), gap_seconds, bucket_seconds)
+    parts = seconds.groupBy("client", "_bucket", "_part").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"))
     stitched = _stitch(parts, gap_seconds)
     first = stitched.groupBy("client", "_visit").agg(F.min("_first").alias("_start"))
     mapping = stitched.join(first, ["client", "_visit"]).select(
         "client", "_bucket", "_part", "_start")
-    out = lines.join(mapping, ["client", "_bucket", "_part"])
-    return out.select(*requests.columns, F.timestamp_micros("_start").alias("session_start"))
+    starts = seconds.join(mapping, ["client", "_bucket", "_part"]).select(
+        "client", "event_time", F.timestamp_micros("_start").alias("session_start"))
+    return requests.join(starts, ["client", "event_time"]).select(*requests.columns, "session_start")
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:
@@ -190,7 +193,9 @@ def cart_conversion_by_referer_host(records: DataFrame, gap_seconds: int = GAP_S
     """
     from shoplens.operators.traffic import referer_host
     t = timed_requests(records, "referer").withColumn("_host", referer_host("referer"))
-    lines = _partial_visits(t, gap_seconds, bucket_seconds)
+    seconds = t.groupBy("client", "event_time").agg(
+        F.min(F.struct("_host")).getField("_host").alias("_host"), F.max("cart_add").alias("cart_add"))
+    lines = _partial_visits(seconds, gap_seconds, bucket_seconds)
     order = F.struct(F.col("_t"), F.col("_host"))
     parts = lines.groupBy("client", "_bucket", "_part").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"),
@@ -306,7 +311,9 @@ def visit_funnel_by_entry_page(records: DataFrame, gap_seconds: int = GAP_SECOND
     Returns entry_page, visits, product_visits, cart_visits, checkout_visits.
     """
     t = timed_requests(records).withColumn("_checkout", F.col("path").startswith("/checkout"))
-    lines = _partial_visits(t, gap_seconds, bucket_seconds)
+    seconds = t.groupBy("client", "event_time").agg(
+        F.min("path").alias("path"), *(F.max(c).alias(c) for c in ("product_view", "cart_add", "_checkout")))
+    lines = _partial_visits(seconds, gap_seconds, bucket_seconds)
     parts = lines.groupBy("client", "_bucket", "_part").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"),
         F.min_by("path", F.struct("_t", "path")).alias("_entry"),
@@ -318,3 +325,25 @@ def visit_funnel_by_entry_page(records: DataFrame, gap_seconds: int = GAP_SECOND
     return visits.groupBy("entry_page").agg(
         F.count(F.lit(1)).alias("visits"), F.count_if("_pv").alias("product_visits"),
         F.count_if("_ca").alias("cart_visits"), F.count_if("_co").alias("checkout_visits"))
+
+
+def abandoned_cart_products(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Per product name: visits that put it into the cart, and those that left it there.
+
+    A visit abandons a name if no request for '/checkout' comes at or after its last
+    cart add of that name. Returns product_name (percent-decoded, '+' kept; undecodable
+    names left out), cart_visits, abandoned_visits and abandoned_share.
+    """
+    steps = timed_requests(records).where(F.col("cart_add") | (F.col("path") == "/checkout"))
+    seen = assign_sessions(timed_requests(records).select("client", "event_time").distinct(), gap_seconds)
+    steps = steps.join(seen, ["client", "event_time"]).groupBy("client", "session_start", "product_raw", "cart_add").agg(
+        F.max("event_time").alias("_last"))
+    carts = steps.where("cart_add").select("client", "session_start", "_last",
+                                           L.percent_decode("product_raw").alias("product_name"))
+    carts = carts.where("product_name is not null").groupBy("client", "session_start", "product_name").agg(
+        F.max("_last").alias("_added"))
+    checkouts = steps.where("not cart_add").groupBy("client", "session_start").agg(F.max("_last").alias("_paid"))
+    left = F.coalesce(F.col("_paid") < F.col("_added"), F.lit(True))
+    out = carts.join(checkouts, ["client", "session_start"], "left").groupBy("product_name").agg(
+        F.count(F.lit(1)).alias("cart_visits"), F.count_if(left).alias("abandoned_visits"))
+    return out.withColumn("abandoned_share", F.col("abandoned_visits") / F.col("cart_visits"))

@@ -4,22 +4,18 @@ count exactly in one pass.
 Distinct counts use HyperLogLog sketches (Spark's DataSketches-based
 ``hll_sketch_agg``); a sketch is a fixed few kilobytes per group whatever
 the group's size, and partial sketches merge across tasks. Quantiles use
-Spark's Greenwald-Khanna ``percentile_approx``. Heavy paths use Misra-Gries
-summaries built per partition and merged by summing.
+Spark's Greenwald-Khanna ``percentile_approx``. Heavy paths use its
+frequent-items sketch ``approx_top_k``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
 from shoplens.operators import logs as log_ops
 from shoplens.operators import traffic
-from shoplens.session import checkpoint_root
 
 # log2 of the HLL sketch size: 2^16 buckets, about 0.4% relative standard
 # error. Small groups stay in the sketch's exact list/set modes.
@@ -61,47 +57,16 @@ def approx_bytes_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("q")[2].cast("bigint").alias("p99"))
 
 
-def _misra_gries(counters: int):
-    """A per-partition Misra-Gries summary over batches of paths.
-
-    Keeps at most ``counters`` (path, count) pairs; each kept count
-    undercounts its path by at most (rows seen) / (counters + 1). Emits the
-    summary and the partition's row count (path null).
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict[str, int] = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            for path, n in batch["path"].value_counts(sort=False).items():
-                summary[path] = summary.get(path, 0) + int(n)
-            if len(summary) > counters:
-                cut = sorted(summary.values(), reverse=True)[counters]
-                summary = {k: v - cut for k, v in summary.items() if v > cut}
-        rows = list(summary.items()) + [(None, seen)]
-        yield pd.DataFrame(rows, columns=["path", "hits"])
-    return summarize
-
-
-def approx_top_paths(records: DataFrame, share: float = 0.001, counters: int = 4000) -> DataFrame:
+def approx_top_paths(records: DataFrame, share: float = 0.001, tracked: int = 1 << 15) -> DataFrame:
     """Paths holding at least ``share`` of parsed lines, with estimated hits.
 
-    Every partition keeps a Misra-Gries summary of ``counters`` entries, so
-    memory per task is bounded whatever the number of distinct paths. Summed
-    summaries undercount any path by at most N / (counters + 1); paths whose
-    summed estimate reaches ``share`` * N minus that bound are returned, so
-    none above the share is missed, and the estimate is the summed count
-    plus half the bound (error at most N / (2 (counters + 1))).
+    One pass with a frequent-items sketch of ``tracked`` counters, whose estimates are
+    never below the true count and at most 3.5 / ``tracked`` of all lines above it. So
+    no path above the share is missed. The share must be well above that error.
     """
-    paths = traffic.parsed_requests(records).select("path")
-    summaries = paths.mapInPandas(_misra_gries(counters), "path string, hits long")
-    # The merged summary has at most counters x partitions rows; it is
-    # checkpointed so the data pass runs once although it is read twice.
-    checkpoint_root(records.sparkSession)
-    merged = summaries.groupBy("path").agg(F.sum("hits").alias("hits")).checkpoint()
-    total = merged.where(F.col("path").isNull()).first()
-    n = total["hits"] if total and total["hits"] else 0
-    slack = n / (counters + 1)
-    out = merged.where(F.col("path").isNotNull() & (F.col("hits") >= share * n - slack))
-    result = out.select("path", F.round(F.col("hits") + slack / 2).cast("bigint").alias("hits"))
-    return result
+    held = int(2 / share)
+    found = traffic.parsed_requests(records).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(path, {held}, {tracked})").alias("top"))
+    top = found.select("n", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= share * F.col("n")).select(
+        F.col("t.item").alias("path"), F.col("t.count").alias("hits"))

@@ -800,6 +800,50 @@ SELECT output, key, count(*) FILTER (WHERE NOT is_late) AS on_time,
 FROM u GROUP BY 1, 2
 """
 
+_DATED_ORDERS = """
+dated AS (SELECT order_id, order_customer_id AS customer, order_date AS day FROM shop_orders
+          WHERE order_status IN ('COMPLETE', 'CLOSED') AND order_customer_id IS NOT NULL
+            AND order_date <> DATE '1970-01-01')"""
+
+REPEAT_PURCHASE_PRODUCTS = f"""
+WITH {_DATED_ORDERS},
+bought AS (SELECT DISTINCT customer, product_name, day
+           FROM dated, order_items, products
+           WHERE order_item_order_id = order_id AND order_item_product_id = product_id
+             AND product_name IS NOT NULL)
+SELECT b.customer, b.product_name, b.day, max(e.day), CAST(b.day - max(e.day) AS INTEGER)
+FROM bought b JOIN bought e ON b.customer = e.customer AND b.product_name = e.product_name AND e.day < b.day
+GROUP BY b.customer, b.product_name, b.day
+"""
+
+CUSTOMER_RETENTION_COHORTS = f"""
+WITH {_DATED_ORDERS},
+first AS (SELECT customer, date_trunc('month', min(day)) AS cohort FROM dated GROUP BY 1),
+size AS (SELECT cohort, count(*) AS all_customers FROM first GROUP BY 1)
+SELECT CAST(cohort AS DATE), date_diff('month', cohort, date_trunc('month', day)) AS months_after,
+       count(DISTINCT customer), count(DISTINCT customer) / any_value(all_customers)
+FROM dated JOIN first USING (customer) JOIN size USING (cohort) GROUP BY 1, 2
+"""
+
+ABANDONED_CART_PRODUCTS = f"""
+WITH {_LINES}, {_PARSED}, {_SESSIONS},
+added AS (SELECT client, visit, {_percent_decode("product")} AS name, max(event_time) AS at
+          FROM k WHERE routed AND product <> '' AND cart <> '' GROUP BY 1, 2, 3),
+paid AS (SELECT client, visit, max(event_time) AS at FROM k WHERE path = '/checkout' GROUP BY 1, 2)
+SELECT name, count(*), count(*) FILTER (WHERE paid.at IS NULL OR paid.at < added.at) AS left_there,
+       left_there / count(*)
+FROM added LEFT JOIN paid USING (client, visit) WHERE name IS NOT NULL GROUP BY 1
+"""
+
+SEARCH_TERM_CATALOG_MATCHES = f"""
+WITH terms AS (SELECT term, requests, regexp_extract_all(lower(term), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+') AS words
+               FROM ({SEARCH_TERM_COUNTS})),
+names AS (SELECT DISTINCT product_id, regexp_extract_all(lower(product_name), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+') AS has
+          FROM products WHERE product_name IS NOT NULL)
+SELECT term, any_value(requests), count(DISTINCT product_id)
+FROM terms LEFT JOIN names ON len(words) > 0 AND list_has_all(has, words) GROUP BY 1
+"""
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -863,4 +907,8 @@ STATEMENTS = {
     "search_to_cart_by_term": SEARCH_TO_CART_BY_TERM,
     "late_file_count_drift": LATE_FILE_COUNT_DRIFT,
     "visit_funnel_by_entry_page": VISIT_FUNNEL_BY_ENTRY_PAGE,
+    "abandoned_cart_products": ABANDONED_CART_PRODUCTS,
+    "search_term_catalog_matches": SEARCH_TERM_CATALOG_MATCHES,
+    "repeat_purchase_products": REPEAT_PURCHASE_PRODUCTS,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS,
 }

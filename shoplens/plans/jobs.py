@@ -9,10 +9,13 @@ list is the report itself.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import logs as log_ops
-from shoplens.operators import quality, reports, sales, traffic
+from shoplens.operators import customers, quality, reports, sales, traffic
 from shoplens.sources.tables import ShopTables
 
 
@@ -415,3 +418,39 @@ def visit_funnel_by_entry_page(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per entry page and how many reach a product page, cart and checkout."""
     from shoplens.operators import sessions
     return sessions.visit_funnel_by_entry_page(_t(spark, folder).access_log)
+
+
+def abandoned_cart_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits that put each product into the cart, and those that never paid for it."""
+    from shoplens.operators import sessions
+    return sessions.abandoned_cart_products(_t(spark, folder).access_log)
+
+
+def search_term_catalog_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How many catalog products each search term fits."""
+    t = _t(spark, folder)
+    return reports.search_term_catalog_matches(t.access_log, t.products)
+
+
+def repeat_purchase_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers bought again on a later date."""
+    t = _t(spark, folder)
+    return customers.repeat_purchase_products(t.products, t.order_items, t.shop_orders)
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the month of their first order, and how many order again."""
+    return customers.customer_retention_cohorts(_t(spark, folder).shop_orders)
+
+
+def anonymise_access_log(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write a copy of the log that can be shared, and return its lines.
+
+    The secret behind the aliases is the argument or the session setting
+    ``spark.shoplens.aliasSecret``; without either, aliases hold for one run only.
+    """
+    secret = secret or spark.conf.get("spark.shoplens.aliasSecret", None) or secrets.token_hex(32)
+    shared = log_ops.anonymise_access_log(_t(spark, folder).access_log, secret)
+    shared.select(F.concat_ws(" ", "client", "ident", "auth_user", "rest")).write.text(
+        _analysis_dirs(spark, "shared-log"))
+    return shared
