@@ -30,8 +30,12 @@ def hourly_window_stream(records: DataFrame, lateness: str = "2 hours") -> DataF
 
 
 def session_stream(records: DataFrame, gap: str = "30 minutes",
-                   lateness: str = "2 hours") -> DataFrame:
-    """Client visits (a new visit after ``gap`` of silence), emitted once closed."""
+                   lateness: str = "4 days") -> DataFrame:
+    """Client visits (a new visit after ``gap`` of silence), emitted once closed.
+
+    A visit closes ``lateness`` after its end, so that files which land up to
+    three days late still count.
+    """
     t = _timed_requests(records).withWatermark("event_time", lateness)
     kind = page_kind("path")
     s = t.groupBy("client", F.session_window("event_time", gap)).agg(
