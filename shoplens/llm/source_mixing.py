@@ -96,20 +96,20 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     budgets = leaf_budgets(leaves, inner, {i: weights.get(n, {}) for i, n in zip(inner, names)},
                            total * budget_share, max_epochs)
 
-    def on_leaf(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
+    def on_leaf(left: DataFrame, right: DataFrame, *more: str, how: str = "inner") -> DataFrame:
         """left joined with right on the leaf (and more columns), once."""
         keys = [*inner, *more]
         other = right.select(*(F.col(c).alias(f"{c}_") for c in keys),
                              *(c for c in right.columns if c not in keys))
         return left.join(other, reduce(lambda x, y: x & y, (
-            F.col(c).eqNullSafe(F.col(f"{c}_")) for c in keys))).drop(*(f"{c}_" for c in keys))
+            F.col(c).eqNullSafe(F.col(f"{c}_")) for c in keys)), how).drop(*(f"{c}_" for c in keys))
 
     plan = on_leaf(leaves, budgets).select(
         *inner, F.floor(F.col("budget") / F.col("tokens") + 1e-9).alias("_epochs"),
         F.ceil(F.col("n") / SLICE_ROWS).alias("_slices"), F.col("budget"), F.col("tokens").alias("_all"))
-    plan = maybe_broadcast(saved(plan.select(
-        *inner, "_epochs", "_slices",
-        (F.col("budget") - F.col("_epochs") * F.col("_all")).alias("_rest"))), BROADCAST_LEAVES)
+    # A budget of whole epochs may be rounded to a hair less than them.
+    rest = F.greatest(F.col("budget") - F.col("_epochs") * F.col("_all"), F.lit(0.0))
+    plan = maybe_broadcast(saved(plan.select(*inner, "_epochs", "_slices", rest.alias("_rest"))), BROADCAST_LEAVES)
 
     # The order of an epoch is that of a hash. A leaf's order is cut into slices, so that only
     # the slice in which the prefix ends has to be sorted.
@@ -129,8 +129,10 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
         F.min("_at").alias("_first"))
     until = saved(until.select(*inner, F.coalesce("_in", F.col("_first") - 1).alias("_until")))
     chosen = on_leaf(marked, plan)
-    chosen = on_leaf(chosen, maybe_broadcast(until, BROADCAST_LEAVES)).withColumn(
-        "_times", (F.col("_epochs") + (at <= F.col("_until")).cast("int")).cast("int"))
+    # Whole epochs are taken whether or not a prefix follows them.
+    in_prefix = F.coalesce(at <= F.col("_until"), F.lit(False))
+    chosen = on_leaf(chosen, maybe_broadcast(until, BROADCAST_LEAVES), how="left").withColumn(
+        "_times", (F.col("_epochs") + in_prefix.cast("int")).cast("int"))
     return (chosen.where((F.col("_times") > 0) & (count_tokens(F.col(text_column)) > 0))
             .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1))
                     .alias(epoch_column)))

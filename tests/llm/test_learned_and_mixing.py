@@ -27,3 +27,11 @@ def test_mix_reaches_target_shares(documents):
     taken = {r["lang"]: r["count"] for r in out.groupBy("lang").count().collect()}
     assert taken == {"de": 200, "en": 200}
     assert source_mixing.mix_sources(documents([]), {"lang": F.col("lang")}, {}, epoch_column="round").count() == 0
+
+
+def test_whole_epochs_of_a_single_leaf_stay(documents):
+    docs = documents([(1, "w " * 51), (2, "w " * 51)]).withColumn("domain", F.lit("article"))
+    levels = {c: F.col(c) for c in ("domain", "lang", "source")}
+    weights = {"domain": {"article": 0.65}, "lang": {"en": 0.55}}
+    out = source_mixing.mix_sources(docs, levels, weights, epoch_column="round").collect()
+    assert sorted((r["doc_id"], r["round"]) for r in out) == [(1, 0), (2, 0)]
