@@ -43,8 +43,10 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     made = reply_trees.format_trees(nodes)
     said = F.array_join(F.transform(reply_trees.turns(F.col("formatted")), lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    # Names of turns without a conv_id have no colon.
+    conv_id = F.when(F.col("root").contains(":"), F.substring_index("root", ":", 1).cast("long"))
     return made.select(
-        F.substring_index("root", ":", 1).cast("long").alias("conv_id"), "formatted",
+        conv_id.alias("conv_id"), "formatted",
         F.size(reply_trees.turns(F.col("formatted"))).cast("long").alias("n_turns"),
         F.sha2(said, 256).alias("turns_sha256"),
         reply_trees.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).select(
