@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm import (decontamination, language_model, license_scan, line_templates, quality_classifier, reply_trees,
-                          simhash_dedup, source_mixing, substring_dedup, vector_search)
+from shoplens.llm import (decontamination, language_model, license_scan, line_templates, minhash_dedup, quality_classifier,
+                          reply_trees, simhash_dedup, source_mixing, substring_dedup, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -118,3 +118,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability, learned from all but the held-out seventh."""
     return language_model.score_texts(table(spark, folder, "documents"), share("doc_id", 7) != 2)
+
+
+def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of those that share four fifths of their word pairs."""
+    groups = minhash_dedup.near_duplicates(table(spark, folder, "documents"), similarity=0.8, shingle_words=2)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
