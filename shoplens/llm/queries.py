@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm import (decontamination, language_model, license_scan, line_templates, minhash_dedup, quality_classifier,
-                          reply_trees, simhash_dedup, source_mixing, substring_dedup, vector_search)
+from shoplens.llm import (decontamination, language_model, license_scan, line_templates, minhash_dedup, prefix_trie,
+                          quality_classifier, reply_trees, simhash_dedup, source_mixing, spelling_variants, substring_dedup, vector_search)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,3 +128,44 @@ def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of those that share four fifths of their word pairs."""
     groups = minhash_dedup.near_duplicates(table(spark, folder, "documents"), similarity=0.8, shingle_words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def corpus_spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words of all ``docs`` with six letters or more that occur five times, and what they are variants of."""
+    return spelling_variants.spelling_variants(spelling_variants.word_counts(docs, min_length=6, min_count=5))
+
+
+def list_digests(lists: DataFrame) -> DataFrame:
+    """SHA-256 in hex of each comma-joined end list: sequence, ends_sha256.
+
+    Parts of a list pass one after the other, so no list is held as a whole.
+    """
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sequence, state = None, hashlib.sha256()
+        for batch in batches:
+            done = []
+            for at, ids in zip(batch["sequence"], batch["conv_ids"]):
+                if at != sequence:
+                    if sequence is not None:
+                        done.append((sequence, state.hexdigest()))
+                    sequence, state = at, hashlib.sha256()
+                else:
+                    state.update(b",")
+                state.update(",".join(map(str, ids)).encode())
+            yield pd.DataFrame(done, columns=["sequence", "ends_sha256"])
+        if sequence is not None:
+            yield pd.DataFrame({"sequence": [sequence], "ends_sha256": [state.hexdigest()]})
+
+    return lists.repartition("sequence").sortWithinPartitions("sequence", "part").select(
+        "sequence", "conv_ids").mapInPandas(digest, "sequence long, ends_sha256 string")
+
+
+def conversation_prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The nodes of the prefix trie of conversations, with a digest of who ends at each."""
+    collapsed = prefix_trie.collapse(turns, ids)
+    nodes = prefix_trie.weighted_prefixes(turns, collapsed)
+    digests = list_digests(prefix_trie.end_lists(collapsed))
+    return nodes.join(digests, "sequence", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"))
