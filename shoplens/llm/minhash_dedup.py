@@ -109,9 +109,15 @@ def _in_blocks(rows: DataFrame, group: str, key: str, blocks: Column) -> DataFra
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}).groupBy(group, "low", "high")
 
 
-def _links(nodes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> pd.DataFrame:
-    to = spanning_links(len(nodes), near)
-    return pd.DataFrame({"a": nodes, "b": nodes[to]})[nodes != nodes[to]]
+def _links(nodes: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Links that connect what belongs together among ``nodes``, as two rows of an array."""
+    links = np.stack([nodes, nodes[spanning_links(len(nodes), near)]])
+    return links[:, links[0] != links[1]]
+
+
+def _frame(links: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    if links:
+        yield pd.DataFrame(np.concatenate(links, axis=1).T, columns=["a", "b"])
 
 
 def likely_links(sets: DataFrame, least_share: float) -> DataFrame:
@@ -120,9 +126,12 @@ def likely_links(sets: DataFrame, least_share: float) -> DataFrame:
     ``sets`` has node, keys and signature. Each comparison returns at most one link a set.
     """
     entries = sets.select("node", F.explode(table_keys(F.col("keys"))).alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = entries.join(shared, "bucket").join(sets.select("node", "signature"), "node")
-    blocks = _in_blocks(members, "bucket", "node", F.ceil(F.col("n") / BLOCK_SETS)).agg(
+    shared = entries.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where("n > 1")
+    # Buckets that hold the same sets, as close pairs have in many tables, are one.
+    members = entries.join(shared, "bucket").select("nodes", "node", "n").distinct()
+    members = members.join(sets.select("node", "signature"), "node")
+    blocks = _in_blocks(members, "nodes", "node", F.ceil(F.col("n") / BLOCK_SETS)).agg(
         F.collect_list("node").alias("nodes"), F.collect_list("signature").alias("signatures"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,8 +143,7 @@ def likely_links(sets: DataFrame, least_share: float) -> DataFrame:
                 def near(one: int, others: np.ndarray) -> np.ndarray:
                     return np.count_nonzero(marks[others] == marks[one], axis=1) >= least_share * HASHES
                 parts.append(_links(nodes, near))
-            if parts:
-                yield pd.concat(parts).drop_duplicates()
+            yield from _frame(parts)
 
     return blocks.select("nodes", "signatures").mapInPandas(compare, "a long, b long").distinct()
 
@@ -176,10 +184,12 @@ def confirmed_links(texts: DataFrame, similarity: float, shingle_words: int) ->
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rolling = RollingHash(FIRST)
         for batch in batches:
+            parts = []
             for packed_texts in batch["texts"]:
                 sets = [shingles(unpacked(t), shingle_words, rolling) for t in packed_texts]
-                yield _links(np.array([set_hash(s) for s in sets]),
-                             Overlaps(sets, round(100 * similarity)).near)
+                parts.append(_links(np.array([set_hash(s) for s in sets]),
+                                    Overlaps(sets, round(100 * similarity)).near))
+            yield from _frame(parts)
 
     return blocks.select("texts").mapInPandas(compare, "a long, b long").distinct()
 
