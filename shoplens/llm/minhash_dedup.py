@@ -127,11 +127,11 @@ def likely_links(sets: DataFrame, least_share: float) -> DataFrame:
     """
     entries = sets.select("node", F.explode(table_keys(F.col("keys"))).alias("bucket"))
     shared = entries.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where("n > 1")
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("held")).where("n > 1")
     # Buckets that hold the same sets, as close pairs have in many tables, are one.
-    members = entries.join(shared, "bucket").select("nodes", "node", "n").distinct()
+    members = entries.join(shared, "bucket").select("held", "node", "n").distinct()
     members = members.join(sets.select("node", "signature"), "node")
-    blocks = _in_blocks(members, "nodes", "node", F.ceil(F.col("n") / BLOCK_SETS)).agg(
+    blocks = _in_blocks(members, "held", "node", F.ceil(F.col("n") / BLOCK_SETS)).agg(
         F.collect_list("node").alias("nodes"), F.collect_list("signature").alias("signatures"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
