@@ -454,3 +454,10 @@ def anonymise_access_log(spark: SparkSession, folder: str, secret: str | None =
     shared.select(F.concat_ws(" ", "client", "ident", "auth_user", "rest")).write.text(
         _analysis_dirs(spark, "shared-log"))
     return shared
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products to offer to every customer, none of which they have bought."""
+    from shoplens.operators import recommendations
+    t = _t(spark, folder)
+    return recommendations.product_recommendations(t.products, t.order_items, t.shop_orders)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -89,3 +89,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's shared checkpoint folder.
+
+    For tables that many later steps read: they survive the loss of executors there,
+    and plans start anew from them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
