@@ -461,3 +461,10 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators import recommendations
     t = _t(spark, folder)
     return recommendations.product_recommendations(t.products, t.order_items, t.shop_orders)
+
+
+def product_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog name that each viewed but unknown product name most likely means."""
+    from shoplens.operators import similar_names
+    t = _t(spark, folder)
+    return similar_names.product_name_repairs(t.access_log, t.products)
