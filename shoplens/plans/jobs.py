@@ -468,3 +468,16 @@ def product_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.operators import similar_names
     t = _t(spark, folder)
     return similar_names.product_name_repairs(t.access_log, t.products)
+
+
+def frequent_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products of any size that are often bought in one order."""
+    from shoplens.operators import patterns
+    t = _t(spark, folder)
+    return patterns.frequent_baskets(t.shop_orders, t.order_items)
+
+
+def visit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of pages of any length that many visits go through."""
+    from shoplens.operators import patterns
+    return patterns.visit_sequences(_t(spark, folder).access_log)
