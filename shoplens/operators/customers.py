@@ -55,3 +55,25 @@ def customer_retention_cohorts(shop_orders: DataFrame) -> DataFrame:
     whole = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(
         Window.partitionBy("cohort_month"))
     return counts.withColumn("retention", F.col("customers") / whole)
+
+
+def time_to_next_order(shop_orders: DataFrame) -> DataFrame:
+    """How long customers take to order again, counting those who haven't done so yet.
+
+    A wait begins on each date on which a customer orders and ends on the next one, or is
+    unfinished and breaks off at the latest order date of all. Returns for each length in days
+    that occurs: waiting (waits of at least this length), ordered (those that ended then),
+    unfinished (those that broke off then) and not_yet, the Kaplan-Meier estimate of the
+    share of customers still without a new order after this many days.
+    """
+    dates = dated_orders(shop_orders).select("order_customer_id", "order_date").distinct()
+    last = dates.agg(F.max("order_date").alias("last"))
+    following = F.lead("order_date").over(Window.partitionBy("order_customer_id").orderBy("order_date"))
+    waits = dates.withColumn("next", following).crossJoin(F.broadcast(last)).select(
+        F.datediff(F.coalesce("next", "last"), "order_date").alias("days"), F.col("next").isNotNull().alias("again"))
+    lengths = waits.groupBy("days").agg(F.count_if("again").alias("ordered"), F.count_if(~F.col("again")).alias("unfinished"))
+    # One row for each number of days is left here.
+    longer, shorter = Window.orderBy(F.desc("days")), Window.orderBy("days")
+    lengths = lengths.withColumn("waiting", F.sum(F.col("ordered") + F.col("unfinished")).over(longer))
+    return lengths.select("days", "waiting", "ordered", "unfinished",
+                          F.product(1 - F.col("ordered") / F.col("waiting")).over(shorter).alias("not_yet"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
 from shoplens.operators import logs as ops
+from shoplens.session import materialize
 
 
 def _key_flags(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
@@ -234,3 +235,36 @@ def late_file_count_drift(records: DataFrame, max_delay_hours: float = 24.0) ->
                                              F.count_if("_late").alias("late"))
     return agg.select("output", "key", "on_time", "late",
                       (F.col("late") / (F.col("on_time") + F.col("late"))).alias("late_share"))
+
+
+def _median(numbers: Column) -> Column:
+    """The middle number of an array without nulls, or the mean of the middle two; null if it is empty."""
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+    return F.transform(F.array(F.array_sort(numbers)), middle)[0]
+
+
+def traffic_anomalies(records: DataFrame, days: int = 7, factor: float = 5.0) -> DataFrame:
+    """Hours with far more or fewer requests than the same hour on the days around.
+
+    Returns one row per UTC clock hour from the first to the last with a request: hour_start,
+    requests, expected (the median of the same hour on up to ``days`` days before and after),
+    spread (the median distance from it) and anomaly: 'high' or 'low' if requests is more than
+    ``factor`` spreads away, a spread being at least one request. An outage or an attack of
+    a few days doesn't move the medians. Files landed twice count once.
+    """
+    timed = ops.parse_lines(ops.log_lines(dedupe_log_records(records)), keep=[]).where("event_time is not null")
+    hour = F.floor(F.unix_seconds("event_time") / 3600)
+    seen = materialize(timed.groupBy(hour.alias("hour")).agg(F.count("*").alias("n")))
+    span = seen.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first is not null")
+    hours = span.select(F.explode(F.sequence("first", "last")).alias("hour")).join(seen, "hour", "left").select(
+        "hour", F.coalesce("n", F.lit(0)).alias("requests"))
+    near = [24 * day for day in range(-days, days + 1) if day]
+    others = hours.select(F.explode(F.array(*(F.col("hour") + h for h in near))).alias("hour"),
+                          F.col("requests").alias("other")).groupBy("hour").agg(F.collect_list("other").alias("others"))
+    judged = hours.join(others, "hour", "left").withColumn("expected", _median("others")).withColumn(
+        "spread", _median(F.transform("others", lambda n: F.abs(n - F.col("expected")))))
+    more, usual = F.col("requests") - F.col("expected"), factor * F.greatest("spread", F.lit(1.0))
+    return judged.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "requests", "expected", "spread",
+                         F.when(more > usual, "high").when(-more > usual, "low").alias("anomaly"))

@@ -14,7 +14,7 @@ bucket or the silence since the previous one exceeds the gap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
@@ -108,6 +108,18 @@ def assign_sessions(requests: DataFrame, gap_seconds: int = GAP_SECONDS,
     return requests.join(starts, ["client", "event_time"]).select(*requests.columns, "session_start")
 
 
+def visits_of(seconds: DataFrame, *measures: Column) -> DataFrame:
+    """Partial visits with the number of the visit that they belong to.
+
+    ``seconds`` has client, event_time and what the ``measures``, aggregates over the rows of a
+    partial visit, need; ``_t`` is a row's instant. Returns client, _visit (from 1 in order of
+    time), _first and _last (instants in microseconds) and the measures.
+    """
+    parts = _partial_visits(seconds, GAP_SECONDS, BUCKET_SECONDS).groupBy("client", "_bucket", "_part").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), *measures)
+    return _stitch(parts, GAP_SECONDS)
+
+
 def session_summary(sessions: DataFrame) -> DataFrame:
     """Per UTC date of visit start: visits, mean requests, mean minutes,
     one-request visits and visits with a cart add."""

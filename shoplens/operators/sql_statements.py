@@ -175,17 +175,18 @@ SELECT path, count(*) AS hits, count(DISTINCT client) AS clients
 FROM requests WHERE status = 404 GROUP BY 1
 """
 
-_FULFILLED_JOIN = """
-FROM products p
-JOIN order_items oi ON p.product_id = oi.order_item_product_id
-JOIN shop_orders o ON o.order_id = oi.order_item_order_id
-WHERE o.order_status IN ('COMPLETE', 'CLOSED')
-"""
+_SOLD = """
+done AS (SELECT order_id, count(*) AS copies FROM shop_orders
+         WHERE order_status = 'COMPLETE' OR order_status = 'CLOSED' GROUP BY order_id),
+sold AS (SELECT order_item_product_id AS product_id, sum(copies) AS lines,
+                sum(copies * order_item_quantity) AS units,
+                sum(copies * CAST(order_item_subtotal AS DOUBLE)) AS revenue
+         FROM order_items JOIN done ON order_item_order_id = order_id GROUP BY 1)"""
 
 UNITS_SOLD_BY_PRODUCT = f"""
-SELECT p.product_name, CAST(sum(oi.order_item_quantity) AS BIGINT) AS orders
-{_FULFILLED_JOIN}
-GROUP BY p.product_name
+WITH {_SOLD}
+SELECT product_name, CAST(sum(units) AS BIGINT) AS orders
+FROM sold JOIN products USING (product_id) GROUP BY product_name
 """
 
 TOP_SELLING_PRODUCTS = UNITS_SOLD_BY_PRODUCT + """
@@ -194,11 +195,10 @@ LIMIT 10
 """
 
 REVENUE_BY_PRODUCT = f"""
-SELECT p.product_name, count(*) AS lines,
-       CAST(sum(oi.order_item_quantity) AS BIGINT) AS units,
-       sum(CAST(oi.order_item_subtotal AS DOUBLE)) AS revenue
-{_FULFILLED_JOIN}
-GROUP BY p.product_name
+WITH {_SOLD}
+SELECT product_name, CAST(sum(lines) AS BIGINT) AS lines, CAST(sum(units) AS BIGINT) AS units,
+       sum(revenue) AS revenue
+FROM sold JOIN products USING (product_id) GROUP BY product_name
 """
 
 DAILY_SALES = """
@@ -428,8 +428,9 @@ FROM requests WHERE starts_with(referer, 'http://shop.example.test/') GROUP BY 1
 """
 
 _SALES_HIERARCHY = f"""
-f AS (SELECT p.product_name, p.product_category_id AS cid, oi.order_item_quantity AS q,
-             CAST(oi.order_item_subtotal AS DOUBLE) AS s {_FULFILLED_JOIN}),
+{_SOLD},
+f AS (SELECT product_name, product_category_id AS cid, units AS q, revenue AS s
+      FROM sold JOIN products USING (product_id)),
 h AS (SELECT d.department_name, c.category_name, f.product_name, q, s FROM f
       LEFT JOIN categories c ON c.category_id = f.cid
       LEFT JOIN departments d ON d.department_id = c.category_department_id)"""
@@ -844,6 +845,40 @@ SELECT term, any_value(requests), count(DISTINCT product_id)
 FROM terms LEFT JOIN names ON len(words) > 0 AND list_has_all(has, words) GROUP BY 1
 """
 
+TRAFFIC_ANOMALIES = f"""
+WITH landed AS ({DEDUPE_LOG_LINES}), {_LINES.replace("access_log", "landed")}, {_PARSED},
+seen AS (SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS n FROM requests
+         WHERE event_time IS NOT NULL GROUP BY 1),
+hours AS (SELECT h AS hour_start, coalesce(n, 0) AS requests
+          FROM (SELECT unnest(generate_series((SELECT min(hour_start) FROM seen),
+                                              (SELECT max(hour_start) FROM seen), INTERVAL 1 HOUR)) AS h)
+          LEFT JOIN seen ON h = hour_start),
+near AS (SELECT a.hour_start, a.requests, b.requests AS other FROM hours a LEFT JOIN hours b
+         ON abs(epoch(a.hour_start) - epoch(b.hour_start)) IN
+            (SELECT 86400 * day FROM unnest([1, 2, 3, 4, 5, 6, 7]) AS days(day))),
+usual AS (SELECT hour_start, requests, median(other) AS expected FROM near GROUP BY 1, 2),
+spreads AS (SELECT hour_start, median(abs(other - expected)) AS spread
+            FROM near JOIN usual USING (hour_start) GROUP BY 1)
+SELECT hour_start, requests, expected, spread,
+       CASE WHEN requests - expected > 5 * greatest(spread, 1) THEN 'high'
+            WHEN expected - requests > 5 * greatest(spread, 1) THEN 'low' END AS anomaly
+FROM usual JOIN spreads USING (hour_start)
+"""
+
+TIME_TO_NEXT_ORDER = f"""
+WITH {_DATED_ORDERS},
+days AS (SELECT DISTINCT customer, day FROM dated),
+waits AS (SELECT customer, day, (SELECT min(n.day) FROM days n WHERE n.customer = d.customer AND n.day > d.day)
+                 AS next FROM days d),
+lengths AS (SELECT CAST(date_diff('day', day, coalesce(next, (SELECT max(day) FROM days))) AS INTEGER) AS days,
+                   count(next) AS ordered, count(*) - count(next) AS unfinished FROM waits GROUP BY 1),
+risks AS (SELECT a.days, a.ordered, a.unfinished, CAST(sum(b.ordered + b.unfinished) AS BIGINT) AS waiting
+          FROM lengths a JOIN lengths b ON b.days >= a.days GROUP BY ALL)
+SELECT a.days, a.waiting, a.ordered, a.unfinished, product(1 - b.ordered / b.waiting) AS not_yet
+FROM risks a JOIN risks b ON b.days <= a.days GROUP BY ALL
+"""
+
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -911,4 +946,6 @@ STATEMENTS = {
     "search_term_catalog_matches": SEARCH_TERM_CATALOG_MATCHES,
     "repeat_purchase_products": REPEAT_PURCHASE_PRODUCTS,
     "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS,
+    "traffic_anomalies": TRAFFIC_ANOMALIES,
+    "time_to_next_order": TIME_TO_NEXT_ORDER,
 }

@@ -481,3 +481,19 @@ def visit_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Sequences of pages of any length that many visits go through."""
     from shoplens.operators import patterns
     return patterns.visit_sequences(_t(spark, folder).access_log)
+
+
+def referer_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkouts credited to the referring sites of all visits before them."""
+    from shoplens.operators import attribution
+    return attribution.referer_attribution(_t(spark, folder).access_log)
+
+
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with far more or fewer requests than the daily rhythm suggests."""
+    return quality.traffic_anomalies(_t(spark, folder).access_log)
+
+
+def time_to_next_order(spark: SparkSession, folder: str) -> DataFrame:
+    """How long customers take to order again."""
+    return customers.time_to_next_order(_t(spark, folder).shop_orders)

@@ -8,7 +8,7 @@ from shoplens.operators.sql_statements import STATEMENTS
 from shoplens.plans import jobs
 from tests.conftest import duck, norm_rows
 
-CLOSE = {"retention", "abandoned_share", "revenue", "avg_bytes", "share", "cart_rate", "unit_rate", "expected", "difference",
+CLOSE = {"retention", "not_yet", "abandoned_share", "revenue", "avg_bytes", "share", "cart_rate", "unit_rate", "expected", "difference",
          "view_share", "unit_share", "gap", "conversion", "rate", "late_share", "avg_requests", "avg_minutes", "delay_hours"}
 
 
