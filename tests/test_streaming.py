@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import traffic
 from shoplens.operators import logs as ops
-from shoplens.streaming import dedupe, landing, live_counts, typed
+from shoplens.streaming import cart_views, dedupe, landing, live_counts, typed
 
 LINE = ('10.0.0.{n} - - [01/Jan/2024:{h:02d}:03:52 -0400] "GET /department/a/category/b/product/'
         '{p} HTTP/1.1" 200 201 "-" "test/1.0"')
@@ -95,3 +95,23 @@ def test_stream_dedupe_drops_repeated_records(spark):
     got = sorted((r[0], r[1]) for r in spark.read.parquet(f"{work}/clean").collect())
     assert got == [("a", 1), ("a", 2), ("b", 1)]
     assert spark.read.parquet(f"{work}/clean").where(F.col("spool_file") == "a").count() == 2
+
+
+def test_views_that_lead_to_the_cart(spark):
+    # Made-up requests of one product: (client, minute of the day, whether it goes into the cart).
+    work = tempfile.mkdtemp(prefix="shoplens-carts-")
+    line = '10.0.0.{} - - [01/Jan/2024:{:02d}:{:02d}:00 +0000] "GET /department/a/category/b/product/Cap%20x{} HTTP/1.1" 200 1 "-" "ua"'
+    drops = [[(1, 100, False), (1, 131, True), (2, 100, False), (2, 130, True), (3, 50, True)],
+             [(1, 105, False), (1, 131, True), (2, 131, False), (3, 49, False), (3, 51, False), (4, 10, True)], []]
+    seen = []
+    for number, requests in enumerate(drops):
+        if requests:
+            _drop_records(spark, f"{work}/spool", [
+                (f"f{number}", i, dt.datetime(2024, 1, 2), line.format(c, m // 60, m % 60, "/add_to_cart" if cart else ""))
+                for i, (c, m, cart) in enumerate(requests)])
+        _run(cart_views.run_view_to_cart(spark, f"{work}/spool", f"{work}/matches", f"{work}/ckpt"))
+        got = cart_views.read_view_to_cart(spark, f"{work}/matches").collect()
+        assert all(r["product_name"] == "Cap x" for r in got)
+        seen.append({(r["client"][-1], r["cart_time"].hour * 60 + r["cart_time"].minute): r["seconds"] for r in got})
+    assert seen == [{("2", 130): 1800}, {("1", 131): 26 * 60, ("2", 130): 1800, ("3", 50): 60},
+                    {("1", 131): 26 * 60, ("2", 130): 1800, ("3", 50): 60}]
