@@ -9,8 +9,6 @@ list is the report itself.
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,13 @@ def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed request table, one row per line in combined log format."""
-    return log_ops.parse_access_log(_t(spark, folder).access_log)
+    """Write the typed request table by request date, and other lines to a quarantine, and return
+    the table: one row per line in combined log format."""
+    from shoplens.plans import publish
+    work = _analysis_dirs(spark, "requests")
+    records = _t(spark, folder).access_log
+    publish.write_request_table(records, f"{work}/requests", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/requests").drop("request_date")
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +242,11 @@ def late_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dedupe_log_records(_t(spark, folder).access_log)
+    """Write the landed records without repeated landings as a clean data set, and return it."""
+    from shoplens.plans import publish
+    work = _analysis_dirs(spark, "clean")
+    publish.write_clean_records(_t(spark, folder).access_log, f"{work}/records")
+    return spark.read.parquet(f"{work}/records")
 
 
 # ---- publishing ------------------------------------------------------------
@@ -447,9 +454,12 @@ def anonymise_access_log(spark: SparkSession, folder: str, secret: str | None =
     """Write a copy of the log that can be shared, and return its lines.
 
     The secret behind the aliases is the argument or the session setting
-    ``spark.shoplens.aliasSecret``; without either, aliases hold for one run only.
+    ``spark.shoplens.aliasSecret``. Without either the job refuses to start, since aliases
+    would differ from run to run.
     """
-    secret = secret or spark.conf.get("spark.shoplens.aliasSecret", None) or secrets.token_hex(32)
+    secret = secret or spark.conf.get("spark.shoplens.aliasSecret", None)
+    if not secret:
+        raise ValueError("give a secret, or set spark.shoplens.aliasSecret")
     shared = log_ops.anonymise_access_log(_t(spark, folder).access_log, secret)
     shared.select(F.concat_ws(" ", "client", "ident", "auth_user", "rest")).write.text(
         _analysis_dirs(spark, "shared-log"))

@@ -6,6 +6,7 @@ import hmac
 import pytest
 
 from shoplens.operators import logs
+from shoplens.plans import jobs
 
 # Made-up request lines.
 REST = '[01/Jun/2026:21:05:09 -0400] "GET /a b HTTP/1.1" 200 007 "-" "ua"'
@@ -24,3 +25,8 @@ def test_aliases_hide_visitors_and_keep_the_rest(spark):
     assert out[0]["auth_user"] == f"auth_user-{digest[:32]}" and out[1]["auth_user"] == "-"
     with pytest.raises(ValueError):
         logs.anonymise_access_log(records, "")
+
+
+def test_refuses_to_run_without_a_secret(spark, sf0001):
+    with pytest.raises(ValueError):
+        jobs.anonymise_access_log(spark, sf0001)
