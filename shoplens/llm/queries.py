@@ -94,7 +94,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that recur across documents."""
     return line_templates.drop_recurring_lines(
-        table(spark, folder, "documents"), count_column="n_lines_removed").select(
+        table(spark, folder, "documents").select("doc_id", "text"), count_column="n_lines_removed").select(
         "doc_id", "n_lines_removed", "text")
 
 
