@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,23 +28,55 @@ PHRASES = (
     Template("gpl", "general public license", exact=True),
     Template("reserved", "all rights reserved", exact=True),
 )
+#: What the short codes of Creative Commons licenses stand for.
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+#: The GNU licenses: label, the word that its name begins with, versions.
+GNU = (("gpl", "", ("2", "3")), ("lgpl", "Lesser ", ("2.1", "3")), ("agpl", "Affero ", ("3",)))
+
+
+def _creative_commons_notices() -> Iterator[Template]:
+    for code, name in CREATIVE_COMMONS.items():
+        for version, kind in (("3.0", "Unported"), ("4.0", "International")):
+            label = f"cc-{code}-{version}"
+            yield Template(label, f"Licensed under a Creative Commons {name} {version} {kind} License")
+            yield Template(label, f"Licensed under CC {code} {version}")
+
+
+def _gnu_notices() -> Iterator[Template]:
+    for label, kind, versions in GNU:
+        terms = (f"under the terms of the GNU {kind}General Public License as published by the Free "
+                 "Software Foundation")
+        yield Template(f"{label}-notice", terms)
+        for version in versions:
+            full = version if "." in version else f"{version}.0"
+            yield Template(f"{label}-{full}", f"{terms}, either version {version} of the License")
+            for said in (f"version {version}", f"v{version}"):
+                yield Template(f"{label}-{full}", f"licensed under the GNU {kind}General Public License, {said}")
+
+
 #: Notices by which common licenses are declared.
 NOTICES = (
+    Template("apache-1.1", "The Apache Software License, Version 1.1"),
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without "
              "modification, are permitted provided that the following conditions are met"),
-    Template("cc-by-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    Template("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    Template("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    Template("gpl-notice", "This program is free software: you can redistribute it and/or modify it "
-             "under the terms of the GNU General Public License as published by the Free Software "
-             "Foundation"),
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
              "this software and associated documentation files"),
+    Template("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
              "v. 2.0"),
+    *_creative_commons_notices(),
+    *_gnu_notices(),
 )
+#: Words that tell a license from its relatives, as numbers do. A notice must have exactly those of its template.
+TELLING = ("affero", "lesser", "library", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike")
 #: Words in a hashed run: phrases are short, and in notices longer runs meet fewer chance matches.
 PHRASE_RUN, NOTICE_RUN = 2, 4
 
@@ -53,15 +85,21 @@ def _words(text: Column) -> Column:
     return split_words(lower_ascii(text), SEPARATORS)
 
 
+def _telling(words: Column) -> Column:
+    """Those of the words that say which license of a family, or which version, is meant."""
+    return F.filter(words, lambda w: w.isin(*TELLING) | w.rlike("[0-9]"))
+
+
 def _template_runs(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """The hashed word runs of the templates: template, label, exact, size, at, run."""
+    """The hashed word runs of the templates: template, label, exact, size, telling, at, run."""
     rows = F.array(*(F.struct(
         F.lit(i).alias("template"), F.lit(t.label).alias("label"), F.lit(t.exact).alias("exact"),
         F.lit(t.text).alias("text")) for i, t in enumerate(templates)))
     words = spark.range(1).select(F.inline(rows)).select(
         "template", "label", "exact", _words(F.col("text")).alias("words"))
-    return words.select("*", F.size("words").alias("size"), F.posexplode("words").alias("at", "_w")).select(
-        "template", "label", "exact", "size", "at",
+    return words.select("*", F.size("words").alias("size"), _telling(F.col("words")).alias("telling"),
+                        F.posexplode("words").alias("at", "_w")).select(
+        "template", "label", "exact", "size", "telling", "at",
         F.when(F.col("exact"), hash_of_run(F.col("words"), F.col("at"), PHRASE_RUN))
         .otherwise(hash_of_run(F.col("words"), F.col("at"), NOTICE_RUN)).alias("run")).where(
         "run is not null")
@@ -77,7 +115,10 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     start. An exact template counts where all its runs vote for one diagonal. For
     other templates, diagonals up to ``slack`` words apart are merged, as words may
     have been put in or left out between them, and the span counts if the matched
-    runs cover at least ``coverage`` of the template's words.
+    runs cover at least ``coverage`` of the template's words. Where the template then
+    stretches to in the document, the words that tell licenses apart (:data:`TELLING`
+    and numbers) must be the template's own, in order: one word or number makes
+    another license.
 
     Returns the id, text_key (xxhash64 of the text), label, exact, first_word,
     last_word and coverage, a row for each place. Null and empty texts have none;
@@ -87,24 +128,36 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     places = (computed(docs, F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                        _words(F.col(text_column)).alias("words"))
               .select("*", F.posexplode_outer("words").alias("pos", "_w"))
-              .select("doc_id", "text_key", "pos", F.explode(F.array(
+              .select("doc_id", "text_key", "words", "pos", F.explode(F.array(
                   *(hash_of_run(F.col("words"), F.col("pos"), k) for k in (PHRASE_RUN, NOTICE_RUN))))
                   .alias("run")))
     runs = F.broadcast(_template_runs(docs.sparkSession, templates))
-    doc = ["doc_id", "text_key"]
+    doc, template = ["doc_id", "text_key"], ["template", "label", "exact", "size", "telling"]
+    diagonal = F.col("pos") - F.col("at")
+    # The document's words where the template would lie; a notice can be cut off at the text's start.
+    stretch = F.when(~F.col("exact"), F.slice("words", F.greatest(diagonal, F.lit(0)) + 1,
+                                              F.col("size") + F.least(diagonal, F.lit(0))))
     diagonals = (places.join(runs, "run")
-                 .groupBy(*doc, "template", "label", "exact", "size",
-                          (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.collect_set("at").alias("votes")))
+                 .select(*doc, *template, "at", diagonal.alias("diagonal"), stretch.alias("stretch"))
+                 .groupBy(*doc, *template, "diagonal")
+                 .agg(F.collect_set("at").alias("votes"), F.first("stretch").alias("stretch")))
     order = Window.partitionBy(*doc, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order)
+    begin = F.greatest("diagonal", F.lit(0)).alias("begin")
     merged = (diagonals.where(~F.col("exact") | (F.size("votes") == F.col("size") - PHRASE_RUN + 1))
               .withColumn("new", F.when(F.col("exact") | apart.isNull() | (apart > slack), 1).otherwise(0))
               .withColumn("place", F.sum("new").over(order))
-              .groupBy(*doc, "template", "label", "exact", "size", "place")
+              .groupBy(*doc, *template, "place")
               .agg(F.array_distinct(F.flatten(F.collect_list("votes"))).alias("votes"),
+                   F.min(F.struct(F.array_min("votes").alias("at"), begin, "stretch")).alias("head"),
+                   F.max(F.struct(F.array_max("votes").alias("at"), begin, "stretch")).alias("tail"),
                    F.min(F.col("diagonal") + F.array_min("votes")).alias("first_word"),
                    F.max(F.col("diagonal") + F.array_max("votes")).alias("last_run")))
+    # From where the template's first match puts its start to where its last match puts its end.
+    shift = F.col("tail.begin") - F.col("head.begin")
+    span = F.when(shift >= 0, F.concat(F.slice("head.stretch", 1, F.greatest(shift, F.lit(0))), "tail.stretch")).otherwise(
+        F.slice("tail.stretch", F.greatest(-shift, F.lit(0)) + 1, F.col("size")))
+    merged = merged.where(F.col("exact") | (_telling(span) == F.col("telling")))
     length = F.when(F.col("exact"), PHRASE_RUN).otherwise(NOTICE_RUN)
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "votes", lambda at: F.sequence(at, at + length - 1)))))

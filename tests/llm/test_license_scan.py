@@ -49,3 +49,33 @@ def test_notices_with_changed_words(documents):
              for r in license_scan.license_spans(documents([(1, f"x y {notice} and associated documentation files z")]))
              .collect()}
     assert spans == {1: (2, 21)}
+
+
+# Made-up sentences that declare well-known licenses, and the labels that they mean beside the base phrases.
+DECLARED = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa-4.0",
+    "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License":
+        "cc-by-nc-nd-4.0",
+    "Licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by-3.0",
+    "licensed under cc by-nc 4.0": "cc-by,cc-by-nc-4.0",
+    "licensed under cc by-nc-nd 4.0": "cc-by,cc-by-nc-nd-4.0",
+    "licensed under cc by-nc 2.0": "cc-by",
+    "licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+    "licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+    "licensed under the GNU General Public License, version 7": "gpl",
+    "licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl-3.0",
+    "The Apache Software License, Version 1.1": "apache-1.1",
+    "Licensed under the Apache License, Version 1.1": "",
+    "Licensed under the Apache License, Version 2.0": "apache-2.0",
+    "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+    "version 2 of the License, or (at your option) any later version": "gpl,gpl-2.0,gpl-notice",
+}
+
+
+def test_one_word_or_number_makes_another_license(documents):
+    texts = list(enumerate(DECLARED))
+    texts += [(100 + i, f"Some words before 12 it.\n{text}\nAnd 34 words after it") for i, text in texts]
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(documents(texts)).collect()}
+    for i, (text, labels) in enumerate(DECLARED.items()):
+        assert (got[i], got[100 + i]) == (labels, labels), text
