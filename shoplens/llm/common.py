@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,14 @@ def hash_of_run(words: Column, at: Column, size: int) -> Column:
                   F.xxhash64(F.lit(size), *(F.get(words, at + i) for i in range(size))))
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from the names ``taken``."""
+    lowered = {t.lower() for t in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def computed(df: DataFrame, *columns: Column) -> DataFrame:
     """Selects the columns, each computed once for each row of ``df``.
 

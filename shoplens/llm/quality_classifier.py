@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.common import saved
+
 #: Texts are compressed in pieces of so many bytes, each with a fresh
 #: dictionary, so that a long text is judged like a short one.
 PIECE_BYTES = 2000
@@ -28,7 +30,9 @@ class QualityModel:
     weights: tuple[float, ...]
 
     def scorer(self):
-        """A function from a text to its probability of being good."""
+        """A function from a text to its probability of being good; a half for all if nothing was learned."""
+        if self == UNTRAINED:
+            return lambda text: 0.5
         measure = size_measure(self.good, self.bad)
         weights = np.array(self.weights)
 
@@ -37,6 +41,10 @@ class QualityModel:
         return score
 
 
+#: What is learned from no labelled text at all.
+UNTRAINED = QualityModel(b"", b"", ())
+
+
 def size_measure(good: bytes, bad: bytes):
     """A function from a text to what the curve reads: 1, the normalised difference
     of its compressed sizes under both dictionaries, and by how much it is more
@@ -78,8 +86,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 300
     ``labels`` has doc_id and quality (1 good, 0 bad; other rows are left out).
     Of each class the ``sample_docs`` labelled ids lowest by hash are taken: half
     of them give up to ``sample_pieces`` pieces of text for the class's
-    dictionary, the other half fits the curve. Raises ValueError if a class has
-    too little text for a dictionary.
+    dictionary, the other half fits the curve. Without any labelled text (empty tables,
+    say) the model is :data:`UNTRAINED`. Raises ValueError if only one class has
+    enough text for a dictionary.
     """
     marked = (labels.where("quality in (0, 1)").where("doc_id is not null")
               .select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_good"),
@@ -87,9 +96,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 300
     picked = marked.where("_good = 1").orderBy("_at", "_id").limit(sample_docs).unionByName(
         marked.where("_good = 0").orderBy("_at", "_id").limit(sample_docs))
     # At most 2 * sample_docs ids, so this side is small whatever the input.
-    texts = (docs.select("doc_id", "text").join(
+    texts = saved(docs.select("doc_id", "text").join(
         F.broadcast(picked), F.col("doc_id") == F.col("_id"))
         .select("_good", "_at", F.coalesce("text", F.lit("")).alias("text")))
+    if texts.where("text != ''").isEmpty():
+        return UNTRAINED
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -115,8 +115,8 @@ def mix(docs: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the training mix, once for each epoch that takes them."""
-    return mix(table(spark, folder, "documents")).select(
-        "doc_id", "lang", "source", "epoch", "text")
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    return mix(docs).select("doc_id", "lang", "source", "epoch", "text")
 
 
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import maybe_broadcast, saved
+from shoplens.llm.common import free_name, maybe_broadcast, saved
 
 #: Documents that are put into order together, on average.
 SLICE_ROWS = 10_000
@@ -46,8 +46,9 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     """The tokens to take from each leaf of the tree that ``levels`` span.
 
     ``leaves`` has the level columns and tokens. ``weights`` gives the weights of a
-    level's values, 1 where it says nothing; a weight must be positive. A node can
-    give the tokens below it ``max_epochs`` times. Going down from the root, a node
+    level's values; a weight must be positive. A value that isn't among them (null, say)
+    weighs as much as the lightest that is, and all values of a level without
+    weights weigh the same. A node can give the tokens below it ``max_epochs`` times. Going down from the root, a node
     that lacks tokens leaves its rest to its siblings; only what all of them
     together can't give was left to the siblings of their parent, one level up.
     """
@@ -57,7 +58,7 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
         path, column = list(levels[:depth]), levels[depth - 1]
         given = weights.get(column, {})
         weight = reduce(lambda rest, kv: F.when(F.col(column) == kv[0], F.lit(float(kv[1])))
-                        .otherwise(rest), given.items(), F.lit(1.0))
+                        .otherwise(rest), given.items(), F.lit(float(min(given.values(), default=1))))
         nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumn(
             "weight", weight)
         joined = nodes.alias("n").join(above.alias("p"), reduce(
@@ -82,7 +83,8 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     half of it fits, so a leaf misses its budget by half a document at most.
 
     Returns the chosen rows with all their columns, once for each epoch that they are
-    taken in, and the number of that epoch (from 0). Repeated rows are taken together.
+    taken in, and the number of that epoch (from 0), in a column whose name gets an
+    underscore if ``docs`` has one of that name. Repeated rows are taken together.
     Documents without tokens take no part. Texts never move between tasks.
     """
     names = list(levels)
@@ -135,4 +137,4 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
         "_times", (F.col("_epochs") + in_prefix.cast("int")).cast("int"))
     return (chosen.where((F.col("_times") > 0) & (count_tokens(F.col(text_column)) > 0))
             .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_times") - 1))
-                    .alias(epoch_column)))
+                    .alias(free_name(epoch_column, docs.columns))))

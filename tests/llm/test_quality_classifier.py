@@ -37,3 +37,10 @@ def test_one_class_is_not_enough(labelled):
     docs, labels = labelled
     with pytest.raises(ValueError):
         fit_quality_model(docs, labels.where("quality = 1"))
+
+
+def test_without_labelled_texts_all_score_the_same(labelled, documents):
+    docs, labels = labelled
+    for known, marks in ((documents([]), labels), (docs, labels.limit(0)), (documents([(100, None)]), labels)):
+        scores = quality_scores(docs, fit_quality_model(known, marks)).collect()
+        assert len(scores) == docs.count() and {r["score"] for r in scores} == {0.5}
