@@ -89,9 +89,9 @@ def regex_groups(text: Column | str, pattern: str, n_groups: int) -> Column:
     """
     t = col_(text)
     replacement = "".join(f"\n${i}" for i in range(1, n_groups + 1)) + "\n"
-    rewritten = F.regexp_replace(t, pattern, replacement)
-    parts = F.split(rewritten, "\n", n_groups + 2)
-    return F.when(rewritten.startswith("\n"), F.slice(parts, 2, n_groups))
+    parts = F.split(F.regexp_replace(t, pattern, replacement), "\n", n_groups + 2)
+    # Without a match there is one part. nullif computes its input once; a condition on it would run the regex again.
+    return F.nullif(F.slice(parts, 2, n_groups), F.array().cast("array<string>"))
 
 
 def _typed_fields(g: Column, names, status_at: int, bytes_at: int, dash_bytes: bool) -> list:
@@ -154,8 +154,7 @@ def route_fields(groups: Column) -> list:
 
 def catalog_tail(line: Column | str) -> Column:
     """Undecoded catalog tail of a line under the strict rule, null if none."""
-    tail = F.regexp_extract(col_(line), CATALOG_REQUEST_PATTERN, 5)
-    return F.when(tail != "", tail)
+    return F.nullif(F.regexp_extract(col_(line), CATALOG_REQUEST_PATTERN, 5), F.lit(""))
 
 
 def path_segments(tail: Column | str) -> Column:

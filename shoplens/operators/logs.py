@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -109,9 +110,13 @@ def keep_non_null(df: DataFrame, expr, name: str, keep) -> DataFrame:
     return staged.select(*keep, F.explode(F.when(c.isNotNull(), F.array(c))).alias(name))
 
 
-def catalog_tails(lines: DataFrame, *keep: str) -> DataFrame:
-    """Lines with a catalog tail under the strict rule: ``keep`` plus ``tail``."""
-    return keep_non_null(lines, L.catalog_tail("line"), "tail", keep)
+def catalog_tails(lines: DataFrame, *keep: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Lines with a catalog tail under the strict rule: ``keep``, then ``fields`` (text
+    fields of the same match, such as client), then ``tail``."""
+    if not fields:
+        return keep_non_null(lines, L.catalog_tail("line"), "tail", keep)
+    return _keep_matches(lines, L.catalog_groups("line"),
+                         lambda g: [g[L.CATALOG_FIELDS.index(f)].alias(f) for f in (*fields, "tail")], list(keep))
 
 
 def compat_catalog_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -147,26 +152,26 @@ def compat_product_names(lines: DataFrame, *keep: str, kinds=("view", "cart")) -
                          F.explode(F.array("product_name")).alias("product_name"))
 
 
-def catalog_routes(lines: DataFrame, *keep: str) -> DataFrame:
+def catalog_routes(lines: DataFrame, *keep: str, fields: Sequence[str] = ()) -> DataFrame:
     """Catalog lines whose '/department/' + tail is a shop route.
 
-    Adds the undecoded route parts ``department``, ``category``, ``product``
-    and the ``cart`` flag. Lines without a catalog tail or whose tail is not
+    Adds ``fields`` of the line (see :func:`catalog_tails`), the undecoded route parts
+    ``department``, ``category``, ``product`` and the ``cart`` flag. Lines without a catalog tail or whose tail is not
     a route are dropped.
     """
-    tailed = catalog_tails(lines, *keep)
+    tailed = catalog_tails(lines, *keep, fields=fields)
     return _keep_matches(tailed, L.route_groups(F.concat(F.lit("/department/"), "tail")),
-                         L.route_fields, list(keep) + ["tail"])
+                         L.route_fields, [*keep, *fields, "tail"])
 
 
-def routed_product_lines(lines: DataFrame, *keep: str) -> DataFrame:
+def routed_product_lines(lines: DataFrame, *keep: str, fields: Sequence[str] = ()) -> DataFrame:
     """Route-form product lines with percent-decoded names ('+' kept).
 
-    Rows: ``keep`` columns, ``cart`` flag and ``product_name``; lines whose
+    Rows: ``keep`` columns, ``fields`` of the line, ``cart`` flag and ``product_name``; lines whose
     product part is undecodable are dropped.
     """
-    r = catalog_routes(lines, *keep).where(F.col("product").isNotNull())
-    return keep_non_null(r, L.percent_decode("product"), "product_name", list(keep) + ["cart"])
+    r = catalog_routes(lines, *keep, fields=fields).where(F.col("product").isNotNull())
+    return keep_non_null(r, L.percent_decode("product"), "product_name", [*keep, *fields, "cart"])
 
 
 def keyed_digest(secret: str, value) -> F.Column:

@@ -242,3 +242,37 @@ def basket_pair_counts(shop_orders: DataFrame, order_items: DataFrame,
             .groupBy(F.col("a.product_id").alias("product_a"),
                      F.col("b.product_id").alias("product_b"))
             .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders))
+
+
+def order_line_facts(order_items: DataFrame, shop_orders: DataFrame, products: DataFrame, categories: DataFrame,
+                     departments: DataFrame) -> DataFrame:
+    """Every order line once, with its order, product, category and department, and what is wrong with it.
+
+    Rows of a table with the same id are copies. ``reason`` is null for a line whose order and
+    product both exist; otherwise it names each fault ('no_order', 'unknown_order', 'no_product',
+    'unknown_product', joined by ','). An order date of 1970-01-01 stands for an unknown one and
+    becomes null. ``fulfilled`` is true for the statuses COMPLETE and CLOSED as written here.
+    """
+    placeholder = F.to_date(F.lit("1970-01-01"))
+    lines = order_items.select(
+        "order_item_id", F.col("order_item_order_id").alias("order_id"), F.col("order_item_product_id").alias("product_id"),
+        F.col("order_item_quantity").alias("quantity"), F.col("order_item_subtotal").alias("subtotal"),
+        F.col("order_item_product_price").alias("price")).dropDuplicates(["order_item_id"])
+    orders = shop_orders.select(
+        F.col("order_id").alias("_order"), F.nullif("order_date", placeholder).alias("order_date"), "order_customer_id",
+        F.coalesce(F.col("order_status").isin(*FULFILLED_STATUSES), F.lit(False)).alias("fulfilled")).dropDuplicates(["_order"])
+    kinds = categories.select(F.col("category_id").alias("_category"), "category_name",
+                              F.col("category_department_id").alias("_in")).dropDuplicates(["_category"])
+    areas = departments.select(F.col("department_id").alias("_department"), "department_name").dropDuplicates(["_department"])
+    catalog = (products.select(F.col("product_id").alias("_product"), "product_name", "product_category_id")
+               .dropDuplicates(["_product"])
+               .join(kinds, F.col("product_category_id") == F.col("_category"), "left")
+               .join(areas, F.col("_in") == F.col("_department"), "left"))
+    known = lines.join(orders, F.col("order_id") == F.col("_order"), "left").join(
+        catalog, F.col("product_id") == F.col("_product"), "left")
+    faults = F.concat_ws(
+        ",", F.when(F.col("order_id").isNull(), "no_order").when(F.col("_order").isNull(), "unknown_order"),
+        F.when(F.col("product_id").isNull(), "no_product").when(F.col("_product").isNull(), "unknown_product"))
+    return known.select("order_item_id", "order_id", "order_date", "order_customer_id", "fulfilled", "product_id",
+                        "product_name", "category_name", "department_name", "quantity", "subtotal", "price",
+                        F.nullif(faults, F.lit("")).alias("reason"))

@@ -33,8 +33,7 @@ def timed_requests(records: DataFrame, *extra: str) -> DataFrame:
     parsed = log_ops.parse_lines(log_ops.log_lines(records), keep=[])
     parsed = parsed.where(F.col("event_time").isNotNull())
     staged = parsed.select("client", "event_time", "path", *extra,
-                           F.when(F.col("path").startswith("/department/"),
-                                  L.route_groups("path")).alias("_r"))
+                           L.route_groups("path").alias("_r"))
     product = F.col("_r")[2] != ""
     cart = F.col("_r")[3] != ""
     return staged.select("client", "event_time", "path", *extra,

@@ -28,9 +28,7 @@ def approx_distinct(col) -> F.Column:
 
 def approx_unique_visitors_by_product(records: DataFrame) -> DataFrame:
     """Route-form product views (exact) and estimated distinct clients per name."""
-    lines = log_ops.log_lines(records).select(
-        "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 1).alias("client"))
-    prod = log_ops.routed_product_lines(lines, "client").where(~F.col("cart"))
+    prod = log_ops.routed_product_lines(log_ops.log_lines(records), fields=["client"]).where(~F.col("cart"))
     return prod.groupBy("product_name").agg(F.count(F.lit(1)).alias("views"),
                                             approx_distinct("client").alias("visitors"))
 

@@ -879,6 +879,18 @@ FROM risks a JOIN risks b ON b.days <= a.days GROUP BY ALL
 """
 
 
+BUILD_SALES_MART = """
+SELECT i.order_item_id, o.order_id, CASE WHEN o.order_date <> DATE '1970-01-01' THEN o.order_date END AS order_date,
+       o.order_customer_id, o.order_status IS NOT NULL AND o.order_status IN ('COMPLETE', 'CLOSED') AS fulfilled,
+       p.product_id, p.product_name, c.category_name, d.department_name, i.order_item_quantity AS quantity,
+       i.order_item_subtotal AS subtotal, i.order_item_product_price AS price
+FROM (SELECT DISTINCT * FROM order_items) i
+JOIN (SELECT DISTINCT * FROM shop_orders) o ON o.order_id = i.order_item_order_id
+JOIN (SELECT DISTINCT * FROM products) p ON p.product_id = i.order_item_product_id
+LEFT JOIN categories c ON c.category_id = p.product_category_id
+LEFT JOIN departments d ON d.department_id = c.category_department_id
+"""
+
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -948,4 +960,5 @@ STATEMENTS = {
     "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS,
     "traffic_anomalies": TRAFFIC_ANOMALIES,
     "time_to_next_order": TIME_TO_NEXT_ORDER,
+    "build_sales_mart": BUILD_SALES_MART,
 }

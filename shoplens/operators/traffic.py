@@ -91,9 +91,7 @@ def product_view_counts_routed(records: DataFrame) -> DataFrame:
 
 def unique_visitors_by_product(records: DataFrame) -> DataFrame:
     """Route-form product views and distinct client texts per product name."""
-    lines = ops.log_lines(records).select(
-        "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 1).alias("client"))
-    prod = ops.routed_product_lines(lines, "client").where(~F.col("cart"))
+    prod = ops.routed_product_lines(ops.log_lines(records), fields=["client"]).where(~F.col("cart"))
     return prod.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("client").alias("visitors"))
 
@@ -136,9 +134,7 @@ def department_traffic_rollup(records: DataFrame) -> DataFrame:
 
 def hour_of_day_by_department(records: DataFrame) -> DataFrame:
     """Route-form catalog requests per percent-decoded department and wall hour."""
-    lines = ops.log_lines(records).select(
-        "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 4).alias("ts_text"))
-    r = ops.catalog_routes(lines, "ts_text")
+    r = ops.catalog_routes(ops.log_lines(records), fields=["ts_text"])
     dec = ops.keep_non_null(r, L.percent_decode("department"), "department", ["ts_text"]).select(
         "department", F.regexp_extract("ts_text", r"^[^:]*:(\d\d)", 1).alias("hh"))
     ok = dec.where(F.col("hh").rlike("^([01][0-9]|2[0-3])$"))
@@ -191,16 +187,14 @@ def page_kind(path) -> F.Column:
     """Kind of page of a request path: cart, product, category, department,
     catalog_other, search, static or site."""
     path = L.col_(path)
-    r = L.route_parts(path)
-    return (F.when(path.startswith("/department/"),
-                   F.when(r.isNull(), "catalog_other")
-                   .when(r["cart"], "cart")
-                   .when(r["product"].isNotNull(), "product")
-                   .when(r["category"].isNotNull(), "category")
-                   .otherwise("department"))
-            .when(path.startswith("/search"), "search")
-            .when(path.startswith("/static/"), "static")
-            .otherwise("site"))
+    # A route has its parts in this order, and each only with those before it.
+    depth = F.size(F.array_remove(L.route_groups(path), ""))
+    kinds = F.array(*map(F.lit, ("department", "category", "product", "cart")))
+    return F.coalesce(F.get(kinds, depth - 1),
+                      F.when(path.startswith("/department/"), "catalog_other")
+                      .when(path.startswith("/search"), "search")
+                      .when(path.startswith("/static/"), "static")
+                      .otherwise("site"))
 
 
 def bytes_by_page_kind(records: DataFrame) -> DataFrame:
@@ -292,8 +286,6 @@ def navigation_transitions(records: DataFrame, site_origin: str = SITE_ORIGIN) -
 def daily_product_views(records: DataFrame) -> DataFrame:
     """Route-form product views per wall-clock date and percent-decoded name:
     wall_date, product_name, views. Lines without a valid time are left out."""
-    lines = ops.log_lines(records).select(
-        "line", F.regexp_extract("line", L.CATALOG_REQUEST_PATTERN, 4).alias("ts_text"))
-    prod = ops.routed_product_lines(lines, "ts_text").where(~F.col("cart"))
+    prod = ops.routed_product_lines(ops.log_lines(records), fields=["ts_text"]).where(~F.col("cart"))
     dated = ops.keep_non_null(prod, L.wall_date("ts_text"), "wall_date", ["product_name"])
     return dated.groupBy("wall_date", "product_name").agg(F.count(F.lit(1)).alias("views"))

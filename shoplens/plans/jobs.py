@@ -266,6 +266,14 @@ def analyze_access_logs(spark: SparkSession, folder: str) -> DataFrame:
     return publish.read_analysis(spark, f"{work}/products", f"{work}/hours")
 
 
+def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean sales table, one row per valid order line with all that is known about
+    it, set other order lines aside with a reason, and return the table."""
+    from shoplens.plans import publish
+    work = _analysis_dirs(spark, "mart")
+    return publish.build_sales_mart(_t(spark, folder), f"{work}/sales", f"{work}/set_aside", "first")
+
+
 def refresh_browsing_table(spark: SparkSession, folder: str) -> DataFrame:
     """Count product views into a count folder and load it into a fresh
     browsing table (twice: a rerun must give the same table)."""

@@ -7,7 +7,8 @@ import io
 
 import pytest
 
-from shoplens.plans import jobs
+from shoplens.plans import jobs, publish
+from shoplens.sources.tables import read_table
 
 LOG_JOBS = ["product_view_counts", "hourly_request_counts", "request_line_counts",
             "catalog_path_counts", "product_view_counts_routed", "traffic_by_date_hour",
@@ -45,3 +46,14 @@ def test_top_k_is_a_bounded_sort(spark, sf0001, name):
 def test_status_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(jobs.top_selling_products(spark, sf0001))
     assert "PushedFilters: [In(order_status, [CLOSED,COMPLETE])" in text
+
+
+@pytest.mark.parametrize("name", LOG_JOBS + ["hour_of_day_by_department", "daily_product_views"])
+def test_each_line_is_matched_once(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert max(plan.count(start) for start in ('] "GET /department/', r"^(\S+) (\S+) (\S+) \[([^", "^/department/(")) <= 1
+
+
+def test_set_aside_lines_are_matched_once(spark, sf0001):
+    plan = publish.set_aside_lines(read_table(spark, sf0001, "access_log"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count('] "GET /department/') == 1

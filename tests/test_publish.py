@@ -14,6 +14,7 @@ from shoplens import schemas
 from shoplens.operators import traffic
 from shoplens.plans import publish
 from shoplens.sources import counts as count_files
+from shoplens.sources import versioned
 from shoplens.sources.extracts import write_extract
 from shoplens.sources.tables import ShopTables
 
@@ -196,3 +197,22 @@ def test_report_run_command_runs_all_stages(spark, sf0001, work):
     assert len(reports) == 1
     rows = spark.read.parquet(f"{work}/run/reports/{reports[0]}").collect()
     assert {r["report"] for r in rows} >= {"top_selling", "top_browsed", "top_hours"}
+
+
+def test_sales_mart_holds_valid_lines_once_and_the_rest_is_set_aside(spark, odd_dir, work):
+    tables = ShopTables(spark, odd_dir)
+    lines = {r[0] for r in tables.order_items.select("order_item_id").collect()}
+    for run in ("monday", "tuesday"):
+        publish.build_sales_mart(tables, f"{work}/sales", f"{work}/set_aside", run)
+        sold, odd = (versioned.read_latest(spark, f"{work}/{name}").collect() for name in ("sales", "set_aside"))
+        assert len(sold) + len(odd) == len(lines) and {r["order_item_id"] for r in [*sold, *odd]} == lines
+        assert {r["reason"] for r in odd} >= {"unknown_order", "unknown_product"}
+
+
+def test_lines_are_set_aside_with_their_reason(spark):
+    # Made-up requests: a plain name, a bad escape, a name with a tab, and no time.
+    request = '10.0.0.1 - - [01/Jun/2026:21:05:09 -0400] "GET /department/a/category/b/product/{} HTTP/1.1" 200 8 "-" "ua"'
+    values = [request.format("c"), request.format("%zz"), request.format("a%09b"), "no time"]
+    records = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "spool_file string, line_no int, value string")
+    got = {r["line_no"]: r["reason"] for r in publish.set_aside_lines(records).collect()}
+    assert got == {1: "undecodable_name", 2: "unwritable_name", 3: "no_hour"}
