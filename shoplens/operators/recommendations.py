@@ -6,6 +6,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions import logs as L
+from shoplens.operators import sessions
 from shoplens.operators.sales import FULFILLED_STATUSES
 from shoplens.session import materialize
 
@@ -85,3 +87,36 @@ def product_recommendations(products: DataFrame, order_items: DataFrame, shop_or
     names = catalog_items(products).where("product_id = item").select("product_id", "product_name")
     return best.join(names, F.col("item") == F.col("product_id")).select(
         F.col("customer").alias("order_customer_id"), "rank", "product_id", "product_name", "score")
+
+
+def also_viewed_products(records: DataFrame, products: DataFrame, min_shared: int = 2, k: int = 10) -> DataFrame:
+    """For every product name up to ``k`` others that the same visits looked at.
+
+    Counts product pages with a name of the catalog, once for each visit, and leaves out user
+    agents with 'bot' in their name, since robots look at everything. ``shared`` is the number of
+    visits with both products (``min_shared`` at least) and ``score`` its share of the visits with
+    either. Returns product_name, rank (by score, shared, then name), also_viewed, shared and score.
+
+    Names are paired within a visit only, each pair once and only those seen in ``min_shared``
+    visits, and pairs are counted before they are shuffled. A visit is cut by half an hour of
+    silence, so its length is what one person looks at.
+    """
+    requests = sessions.assign_sessions(sessions.timed_requests(records, "user_agent"))
+    viewed = requests.where(F.col("product_view") & ~F.lower("user_agent").contains("bot")).select(
+        F.struct("client", "session_start").alias("visit"), L.percent_decode("product_raw").alias("name"))
+    known = products.where("product_name is not null").select(F.col("product_name").alias("name"))
+    viewed = materialize(viewed.join(known, "name", "left_semi").distinct())
+    visits = materialize(viewed.groupBy("name").agg(F.count("*").alias("visits")).where(F.col("visits") >= min_shared))
+    often = viewed.join(visits, "name", "left_semi")
+    pairs = often.join(often.withColumnRenamed("name", "other"), "visit").where("name < other").groupBy("name", "other").agg(
+        F.count("*").alias("shared")).where(F.col("shared") >= min_shared)
+    either = F.col("visits") + F.col("other_visits") - F.col("shared")
+    scored = (pairs.join(visits, "name")
+              .join(visits.select(F.col("name").alias("other"), F.col("visits").alias("other_visits")), "other")
+              .withColumn("score", F.col("shared") / either))
+    both_ways = scored.select(F.inline(F.array(
+        *(F.struct(F.col(a).alias("product_name"), F.col(b).alias("also_viewed"), "shared", "score")
+          for a, b in (("name", "other"), ("other", "name"))))))
+    best = Window.partitionBy("product_name").orderBy(F.desc("score"), F.desc("shared"), "also_viewed")
+    return both_ways.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "product_name", "rank", "also_viewed", "shared", "score")

@@ -891,6 +891,19 @@ LEFT JOIN categories c ON c.category_id = p.product_category_id
 LEFT JOIN departments d ON d.department_id = c.category_department_id
 """
 
+ALSO_VIEWED_PRODUCTS = f"""
+WITH {_LINES}, {_PARSED}, {_SESSIONS.replace("path FROM requests", "path, user_agent FROM requests")},
+v AS (SELECT DISTINCT client, visit, {_percent_decode('product')} AS name FROM k
+      WHERE routed AND product <> '' AND cart = '' AND NOT contains(lower(user_agent), 'bot')),
+w AS (SELECT * FROM v WHERE name IN (SELECT product_name FROM products WHERE product_name IS NOT NULL)),
+c AS (SELECT name, count(*) AS visits FROM w GROUP BY name),
+p AS (SELECT a.name, b.name AS other, count(*) AS shared FROM w a JOIN w b USING (client, visit)
+      WHERE a.name <> b.name GROUP BY 1, 2 HAVING count(*) >= 2),
+s AS (SELECT p.*, shared / (x.visits + y.visits - shared) AS score
+      FROM p JOIN c x ON x.name = p.name JOIN c y ON y.name = p.other),
+r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY score DESC, shared DESC, other) AS rank FROM s)
+SELECT name AS product_name, CAST(rank AS INTEGER) AS rank, other AS also_viewed, shared, score FROM r WHERE rank <= 10
+"""
 STATEMENTS = {
     "read_log_lines": READ_LOG_LINES,
     "parse_access_log": PARSE_ACCESS_LOG,
@@ -960,5 +973,6 @@ STATEMENTS = {
     "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS,
     "traffic_anomalies": TRAFFIC_ANOMALIES,
     "time_to_next_order": TIME_TO_NEXT_ORDER,
+    "also_viewed_products": ALSO_VIEWED_PRODUCTS,
     "build_sales_mart": BUILD_SALES_MART,
 }

@@ -474,6 +474,13 @@ def anonymise_access_log(spark: SparkSession, folder: str, secret: str | None =
     return shared
 
 
+def also_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product up to ten others that the same visits looked at."""
+    from shoplens.operators import recommendations
+    t = _t(spark, folder)
+    return recommendations.also_viewed_products(t.access_log, t.products)
+
+
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products to offer to every customer, none of which they have bought."""
     from shoplens.operators import recommendations

@@ -9,7 +9,7 @@ from shoplens.plans import jobs
 from tests.conftest import duck, norm_rows
 
 CLOSE = {"retention", "not_yet", "abandoned_share", "revenue", "avg_bytes", "share", "cart_rate", "unit_rate", "expected", "difference",
-         "view_share", "unit_share", "gap", "conversion", "rate", "late_share", "avg_requests", "avg_minutes", "delay_hours"}
+         "view_share", "unit_share", "score", "gap", "conversion", "rate", "late_share", "avg_requests", "avg_minutes", "delay_hours"}
 
 
 def _compare(spark, folder, name):
