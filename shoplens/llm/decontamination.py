@@ -57,8 +57,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, max_bi
     """Benchmark items that documents contain: one row for each document and item.
 
     ``benchmark`` has item_id and text. A document is read in windows of as many
-    words as an item has. Windows that hold a shingle (five words) of a benchmark
-    item get a SimHash; all others have nothing in common with any item. An index
+    words as an item has, each starting where the item would, judging by a shingle (five
+    words) that both hold; all others have little or nothing in common with any item.
+    Windows get a SimHash. An index
     over blocks of the fingerprint's bits finds every item of that length within
     ``max_bits`` bits, and the pair counts if the weighted shares of their
     shingles, sum of minima over sum of maxima, reach ``similarity``. (Two texts
