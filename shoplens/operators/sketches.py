@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import logs as L
 from shoplens.operators import logs as log_ops
 from shoplens.operators import traffic
 
