@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import logs as L
-from shoplens.operators import sessions
+from shoplens.operators import reports, sessions
 from shoplens.operators.sales import FULFILLED_STATUSES
 from shoplens.session import materialize
 
 SEED = 17
+#: The factorisation takes ids in this range only.
+LOWEST_ID, HIGHEST_ID = -(1 << 31), (1 << 31) - 1
 
 
 def catalog_items(products: DataFrame) -> DataFrame:
@@ -36,11 +38,19 @@ def purchases(products: DataFrame, order_items: DataFrame, shop_orders: DataFram
     return held.groupBy("customer", "item").agg(F.count_distinct("order_id").alias("orders"))
 
 
+def _short_ids(bought: DataFrame, column: str) -> DataFrame | None:
+    """A table of the ids in ``column`` with a small number for each (short); None if all are small already."""
+    low, high = bought.agg(F.min(column), F.max(column)).first()
+    if LOWEST_ID <= low and high <= HIGHEST_ID:
+        return None
+    return materialize(reports.global_row_number(bought.select(column).distinct(), [F.col(column)], "short"))
+
+
 def unbought(bought: DataFrame, k: int = 10, rank: int = 8, confidence: float = 1.0,
              regularization: float = 1.0, iterations: int = 12) -> DataFrame:
     """The ``k`` items with the best prospects for each customer among those they haven't bought.
 
-    ``bought`` is a table as :func:`purchases` returns it; ids must fit into 32 bits. Tastes
+    ``bought`` is a table as :func:`purchases` returns it. Tastes
     come from a factorisation of implicit feedback: every purchase says that a customer likes
     an item, the surer the more orders hold it (``confidence``), and every other item counts
     as weak evidence against. It lists candidates for each customer, which are then ranked by
@@ -51,6 +61,11 @@ def unbought(bought: DataFrame, k: int = 10, rank: int = 8, confidence: float =
     bought = materialize(bought)
     if bought.isEmpty():
         return bought.select("customer", F.lit(1).alias("rank"), "item", F.lit(0.0).alias("score"))
+    numbers = {c: ids for c in ("customer", "item") if (ids := _short_ids(bought, c)) is not None}
+    for column, ids in numbers.items():
+        bought = bought.join(ids, column).drop(column).withColumnRenamed("short", column)
+    if numbers:
+        bought = materialize(bought)
     model = ALS(userCol="customer", itemCol="item", ratingCol="orders", implicitPrefs=True, rank=rank,
                 alpha=confidence, regParam=regularization, maxIter=iterations, seed=SEED,
                 checkpointInterval=5).fit(bought)
@@ -71,6 +86,8 @@ def unbought(bought: DataFrame, k: int = 10, rank: int = 8, confidence: float =
             "rank", F.row_number().over(order)).where(F.col("rank") <= k)
         found = new if found is None else found.union(new)
         if last:
+            for column, ids in numbers.items():
+                found = found.withColumnRenamed(column, "short").join(ids, "short").drop("short")
             return found.select(F.col("customer").cast("long"), "rank", F.col("item").cast("long"), "score")
         waiting = waiting.where(F.col("has") > asked // 2)
         asked *= 4

@@ -58,3 +58,18 @@ def test_beats_the_most_popular_products_on_held_out_purchases(spark):
 def test_no_purchases(spark):
     bought = spark.createDataFrame([], "customer long, item long, orders long")
     assert recommendations.unbought(bought).count() == 0
+
+
+def test_ids_may_be_longer_than_32_bits(spark):
+    # Made-up purchases; real shops get such ids when they merge tables.
+    draw = random.Random(7)
+    has = sorted({(draw.randrange(40), draw.randrange(30)) for _ in range(300)})
+    far = 5_000_000_000
+    bought = spark.createDataFrame([(far * (1 + c % 3) + c, -far + i, 1) for c, i in has],
+                                   "customer long, item long, orders long")
+    got = recommendations.unbought(bought, k=3).collect()
+    offered = {(r["customer"] % far, r["item"] + far) for r in got}
+    assert len(offered) == len(got) and not offered & set(has)
+    assert {(r["customer"], r["rank"]) for r in got} == {
+        (far * (1 + c % 3) + c, rank) for c, _ in has for rank in (1, 2, 3)}
+    assert {i for _, i in offered} <= {i for _, i in has}
