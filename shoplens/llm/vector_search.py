@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.common import saved
 
-#: Vectors of a shard and queries of a block: what one task holds at a time.
-SHARD_ROWS, BLOCK_ROWS = 1024, 256
+#: Vectors of a shard and queries of a block, at most: what one task holds at a time.
+SHARD_ROWS, BLOCK_ROWS = 8192, 8192
+#: Shards are smaller, down to this, where there would be fewer than three for each core.
+LEAST_ROWS = 1024
 #: Terms that are looked up before candidates are thinned out again.
 TERMS_AT_A_TIME = 8
-#: Pairs of a shard and a block (under 1 MB each) that a task gets, about.
-VISITS_PER_TASK = 32
 
 
 class Shard:
@@ -26,12 +24,12 @@ class Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.columns = np.ascontiguousarray(vectors.T)
-        self.signs = np.sign(self.columns)
+        self.signs = np.sign(self.columns).astype(np.int8)
         self.highest = np.maximum(vectors.max(axis=0, initial=0), 0)
         self.lowest = np.minimum(vectors.min(axis=0, initial=0), 0)
 
     def top(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best k vectors but ``own``; all that tie with the last stay in.
+        """Ids and scores of the best k vectors but ``own``; of equal scores the smaller ids.
 
         A component of the query is a term; it adds to the scores of vectors whose
         component has its sign. Terms are taken by the most they can add. Once k
@@ -64,19 +62,11 @@ class Shard:
         if len(rows) > k:
             kept = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
             rows, scores = rows[kept], scores[kept]
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            rows, scores = rows[best], scores[best]
         return self.ids[rows], scores
 
 
-def _packed(vectors: DataFrame, group: Column, width: int) -> DataFrame:
-    """One row for each group: its ids, and its vectors one after the other, filled up to
-    ``width`` with zeros."""
-    filled = F.transform(F.sequence(F.lit(0), F.lit(max(width, 1) - 1)),
-                         lambda i: F.coalesce(F.get("vector", i), F.lit(0)))
-    return vectors.select(group.alias("group"), F.struct("id", filled.alias("v")).alias("row")).groupBy(
-        "group").agg(F.collect_list("row").alias("rows")).select(
-        "group", F.col("rows.id").alias("ids"), F.flatten("rows.v").alias("values"))
-
-
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
                  id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """For each query the ``k`` other vectors with the highest inner products.
@@ -90,8 +80,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     component, take no part. Of rows that share an id the one with the smallest vector
     counts. Shorter vectors are filled up with zeros.
 
-    Vectors are packed into shards, queries into blocks, both of bounded size, and each
-    block visits each shard: a task holds one of either at a time.
+    Vectors are dealt into shards, queries into blocks, both of bounded size, and each
+    block meets each shard in one group of rows: a task holds one of either at a time.
     """
     whole = F.transform(vector_column, lambda x: F.floor(F.lit(scale) * x.cast("double")))
     usable = ~F.exists(vector_column, lambda x: x.isNull() | F.isnan(x)
@@ -100,32 +90,34 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
                  .select(F.col(id_column).alias("id"), whole.alias("vector"), is_query.alias("asks"))
                  .groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks")))
     n, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
-    n_shards, n_blocks = -(-n // SHARD_ROWS) or 1, -(-asking // BLOCK_ROWS) or 1
-    shards = _packed(rows, F.pmod(F.xxhash64("id"), F.lit(n_shards)), width or 0)
-    blocks = _packed(rows.where("asks"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_blocks)), width or 0)
-    visits = shards.select("group", F.col("ids").alias("ids"), F.col("values").alias("values")).join(
-        blocks.select(F.col("group").alias("block"), F.col("ids").alias("query_ids"),
-                      F.col("values").alias("queries"),
-                      F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long")))
-                      .alias("group")),
-        "group")
-    visited = n_shards * n_blocks
-    spark = vectors.sparkSession
-    tasks = max(min(visited, spark.sparkContext.defaultParallelism), -(-visited // VISITS_PER_TASK))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for ids, values, query_ids, queries in zip(
-                    batch["ids"], batch["values"], batch["query_ids"], batch["queries"]):
-                shard = Shard(np.asarray(ids), np.asarray(values, "i8").reshape(len(ids), -1))
-                block = np.asarray(queries, "i8").reshape(len(query_ids), -1)
-                best = [shard.top(query, k, own) for own, query in zip(query_ids, block)]
-                yield pd.DataFrame({
-                    "query_id": np.repeat(query_ids, [len(found) for found, _ in best]),
-                    "id": np.concatenate([found for found, _ in best]),
-                    "score": np.concatenate([scores for _, scores in best])})
-
-    found = visits.repartition(tasks, "group", "block").mapInPandas(
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(-(-n // SHARD_ROWS), min(3 * cores, -(-n // LEAST_ROWS)), 1)
+    n_blocks = -(-asking // BLOCK_ROWS) or 1
+    filled = F.transform(F.sequence(F.lit(0), F.lit(max(width or 0, 1) - 1)),
+                         lambda i: F.coalesce(F.get("vector", i), F.lit(0))).alias("vector")
+
+    def numbers(end: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(end - 1).cast("long")))
+    tasks = n_shards * n_blocks
+    shards = rows.select("id", filled, F.pmod(F.xxhash64("id"), F.lit(n_shards)).alias("shard"),
+                         numbers(n_blocks).alias("block"))
+    blocks = rows.where("asks").select("id", filled, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(n_blocks)).alias("block"),
+                                       numbers(n_shards).alias("shard"))
+
+    def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if candidates.empty or queries.empty:
+            return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="i8")
+        shard = Shard(candidates["id"].to_numpy(), np.stack(candidates["vector"].to_numpy()))
+        best = [shard.top(query, k, own) for own, query in zip(queries["id"], queries["vector"])]
+        return pd.DataFrame({
+            "query_id": np.repeat(queries["id"].to_numpy(), [len(found) for found, _ in best]),
+            "id": np.concatenate([found for found, _ in best]),
+            "score": np.concatenate([scores for _, scores in best])})
+
+    # Both sides are shuffled: joined by Spark's choice, the queries of all shards could be
+    # taken for as small as those of one, and be collected for a broadcast.
+    found = shards.repartition(tasks, "shard", "block").groupBy("shard", "block").cogroup(
+        blocks.repartition(tasks, "shard", "block").groupBy("shard", "block")).applyInPandas(
         search, "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -46,6 +46,15 @@ def test_ties_and_odd_vectors(spark):
     assert len(found(few)) == 1
 
 
+def test_queries_are_never_collected_for_a_broadcast(spark):
+    draw = random.Random(5)
+    df = spark.createDataFrame([(i, [draw.random() for _ in range(4)]) for i in range(3000)],
+                               "vec_id long, embedding array<double>")
+    got = vector_search.top_products(df, F.col("vec_id") % 100 == 0, 3)
+    assert len(got.collect()) == 90
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shard_keeps_exact_top_scores():
     draw = np.random.default_rng(3)
     vectors = draw.integers(-500, 500, (400, 24))
