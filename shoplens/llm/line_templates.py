@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,15 +70,26 @@ def recurring_lines(docs: DataFrame, leading_tokens: int = 3, field_share: float
             .select(F.col("doc_id").alias(id_column), "line"))
 
 
-def template_members(lines: DataFrame, leading_tokens: int, field_share: float, tries: int = 8) -> DataFrame:
+def _stand_ins(waiting: DataFrame, choice: Column, most: int) -> DataFrame:
+    """Of the lines with one piece that several documents share, ``most`` that stand for templates: piece, template."""
+    shared = waiting.groupBy("piece").agg(F.min(choice).alias("template"), F.min("low").alias("low"),
+                                          F.max("low").alias("high")).where("low < high")
+    if most == 1:
+        return shared.select("piece", "template")
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("template"))
+    return (waiting.join(shared.select("piece"), "piece").select("piece", choice.alias("template"))
+            .withColumn("place", place).where(F.col("place") <= most).select("piece", "template"))
+
+
+def template_members(lines: DataFrame, leading_tokens: int, field_share: float, singles: int = 8) -> DataFrame:
     """Which of ``lines`` (text, key, node, low) belong to which template: template, key, low.
 
     The tokens after the leading ones are cut into one piece more than may be fields, so lines
     of one template have a piece in common. Of the lines with one piece, one stands for its
     template, and all that agree with it but for the fields belong to it. The others choose
-    anew, up to ``tries`` times, which finds every template among up to nine lines and, among
-    any number, one that half of them have with a chance of 255 in 256. Work grows with the
-    number of lines, not with that of their pairs.
+    anew, until none is left that shares a piece with a line of another document. After
+    ``singles`` rounds few lines are left, mostly unlike all others. Then ever more lines
+    stand for templates at a time, four times as many in each round, so that rounds stay few.
     """
     later = F.greatest(F.size("tokens") - leading_tokens, F.lit(0))
     differ = F.least(F.floor(field_share * later + 1e-9).cast("int"), F.lit(MOST_FIELDS))
@@ -88,12 +101,11 @@ def template_members(lines: DataFrame, leading_tokens: int, field_share: float,
                .where(differ > 0)
                .select("key", "low", F.explode(F.transform(F.sequence(F.lit(0), differ), piece)).alias("piece")))
     found = None
-    for number in range(tries):
+    for number in count():
         # The smallest of the lines' hashes, so that groups with the same lines make the same choice.
         choice = F.xxhash64("key", F.lit(number))
-        chosen = waiting.groupBy("piece").agg(F.min(choice).alias("template"), F.min("low").alias("low"),
-                                              F.max("low").alias("high")).where("low < high")
-        waiting = saved(waiting.join(chosen.select("piece", "template"), "piece"))
+        chosen = _stand_ins(waiting, choice, 4 ** max(number - singles + 1, 0))
+        waiting = saved(waiting.join(chosen, "piece"))
         pairs = waiting.select("template", "key", "low").distinct()
         both = (pairs.join(lines.select("key", "text"), "key")
                 .join(lines.select(choice.alias("template"), F.col("text").alias("other")), "template")
@@ -102,7 +114,11 @@ def template_members(lines: DataFrame, leading_tokens: int, field_share: float,
         unlike = F.size(F.filter(F.zip_with("tokens", "others", lambda x, y: x != y), lambda d: d))
         members = saved(both.where((F.size("tokens") == F.size("others")) & (unlike <= differ)).select("template", "key", "low"))
         found = members if found is None else found.union(members)
-        waiting = saved(waiting.join(members, ["template", "key"], "left_anti").select("key", "low", "piece"))
+        if number < singles:
+            waiting = saved(waiting.join(members, ["template", "key"], "left_anti").select("key", "low", "piece"))
+        else:
+            placed = waiting.join(members.select("template", "key"), ["template", "key"], "left_semi").select("piece", "key")
+            waiting = saved(waiting.select("key", "low", "piece").distinct().join(placed, ["piece", "key"], "left_anti"))
         if waiting.isEmpty():
             break
     return found

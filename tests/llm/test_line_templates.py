@@ -67,3 +67,16 @@ def test_odd_rows_and_dropping(documents):
     assert texts[13] == ("Read more\nRead more", 0) and texts[14] == ("\nlast line", 1)
     assert texts[1] == (None, 0)
     assert line_templates.drop_recurring_lines(documents([])).count() == 0
+
+
+def test_finds_few_like_lines_among_many_unlike_ones(spark):
+    # Made-up lines: all share five words at the start, and only two of each pair are alike.
+    def line(name, last):
+        return " ".join(["please", "note", "that", "our", "shop"] + [
+            f"{last if i % 2 else name}{chr(97 + i)}" for i in range(10)])
+    letters = "bcdfghjklmnpqrstvwxz"
+    alone = [line(a + b, a + b) for a in letters for b in letters[:10]]
+    pairs = [line(f"u{a}", last + a) for a in letters[:6] for last in ("X", "Y")]
+    docs = spark.createDataFrame(list(enumerate(alone + pairs)), "doc_id long, text string")
+    found = line_templates.recurring_lines(docs, field_share=0.42).collect()
+    assert sorted(r["doc_id"] for r in found) == [len(alone) + i for i in range(1, 12, 2)]
