@@ -149,8 +149,9 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_column: str = "doc_id
     whole = docs.select("doc_id", "text_key", packed("text").alias("packed")).join(
         near, ["doc_id", "text_key"]).mapInPandas(
         windows, "one long, two int, doc_id long, text_key long, start int")
-    first = whole.groupBy("one", "two").agg(F.min("doc_id").alias("low"))
-    return whole.join(first, ["one", "two"]).where("doc_id > low").groupBy("doc_id", "text_key").agg(
+    # One shuffle finds the first document and marks the others; a join would hash and move the windows twice.
+    first = F.min("doc_id").over(Window.partitionBy("one", "two"))
+    return whole.withColumn("low", first).where("doc_id > low").groupBy("doc_id", "text_key").agg(
         F.collect_set("start").alias("starts")).unionByName(
         copies.select("doc_id", "text_key", F.lit(None).cast("array<int>").alias("starts")))
 

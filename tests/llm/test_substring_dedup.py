@@ -53,3 +53,11 @@ def test_shared_passages_at_all_distances(documents):
     rows += ODD_ROWS + [(100, "a " * 300), (101, "a " * 60), (102, "a " * 49), (None, rows[0][1])]
     assert removed(documents(rows)) == plain_removal(rows)
     assert removed(documents([])) == []
+
+
+def test_windows_are_hashed_once(documents, capsys):
+    text = " ".join(f"w{i}" for i in range(80))
+    found = substring_dedup.repeated_windows(documents([(1, text), (2, f"new {text}")]))
+    found.explain()
+    assert capsys.readouterr().out.count("MapInPandas") == 1
+    assert sorted(found.collect()[0]["starts"]) == list(range(1, 32))
