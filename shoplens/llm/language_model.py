@@ -69,6 +69,14 @@ def contexts(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([(x * m >> shift).astype(np.int64) for x, m in zip((one, two, both), MIXERS)])
 
 
+def steps(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Parts of :data:`STEP_TOKENS` tokens with their contexts, so that memory doesn't grow with the batch."""
+    for i in range(0, len(tokens), STEP_TOKENS):
+        before, end = max(i - 2, 0), i + STEP_TOKENS
+        inside = starts[np.searchsorted(starts, before):np.searchsorted(starts, end)]
+        yield slice(i, end), contexts(tokens[before:end], inside - before)[:, i - before:]
+
+
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     logits = logits - logits.max(axis=1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
@@ -149,13 +157,11 @@ def train(docs: DataFrame, words: Vocabulary, rounds: int = 2, text_column: str
             model, used = ClassModel(bias, start.copy()), np.zeros((3, BUCKETS), np.float32)
             for batch in batches:
                 tokens, starts = _joined(batch["tokens"])
-                at, found = known.find(tokens)
-                classes = np.where(found, known.classes[at] if len(known.words) else 0, CLASSES - 1)
-                buckets = contexts(tokens, starts)
-                for i in range(0, len(tokens), STEP_TOKENS):
-                    model.step(buckets[:, i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
-                for feature in range(3):
-                    used[feature] += np.bincount(buckets[feature], minlength=BUCKETS)
+                for part, buckets in steps(tokens, starts):
+                    at, found = known.find(tokens[part])
+                    model.step(buckets, np.where(found, known.classes[at] if len(known.words) else 0, CLASSES - 1))
+                    for feature in range(3):
+                        used[feature] += np.bincount(buckets[feature], minlength=BUCKETS)
             if used.any():
                 moved = (model.weights - start) * used[:, :, None]
                 yield pd.DataFrame({"moved": [moved.tobytes()], "used": [used.tobytes()]})
@@ -204,18 +210,15 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
         base = np.log10(known.counts + 1)
         for batch in batches:
             tokens, starts = _joined(batch["tokens"])
-            at, found = known.find(tokens)
-            at = at[found]
-            classes = np.full(len(tokens), CLASSES - 1)
-            classes[found] = known.classes[at]
-            buckets = contexts(tokens, starts)
-            total, simple = np.zeros(len(tokens)), np.full(len(tokens), -base_total)
-            for i in range(0, len(tokens), STEP_TOKENS):
-                part = slice(i, i + STEP_TOKENS)
-                chances = log_softmax(model.logits(buckets[:, part]))
-                total[part] = chances[np.arange(len(chances)), classes[part]] / np.log(10)
-            total[found] += share[at]
-            simple[found] += base[at]
+            found, total, simple = np.zeros(len(tokens), bool), np.zeros(len(tokens)), np.full(len(tokens), -base_total)
+            for part, buckets in steps(tokens, starts):
+                at, met = known.find(tokens[part])
+                at, classes = at[met], np.full(len(met), CLASSES - 1)
+                classes[met] = known.classes[at]
+                chances = log_softmax(model.logits(buckets))
+                found[part], total[part] = met, chances[np.arange(len(chances)), classes] / np.log(10)
+                total[part][met] += share[at]
+                simple[part][met] += base[at]
             total[~found] -= np.log10(known.rare_total)
             keys = batch[["doc_id", "text_key", "training"]]
             yield keys.assign(

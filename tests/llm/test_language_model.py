@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import LOWER, UPPER
-from shoplens.llm.language_model import score_texts
+from shoplens.llm.language_model import STEP_TOKENS, contexts, score_texts, steps
 from tests.llm.conftest import ODD_ROWS
 
 
@@ -62,3 +63,14 @@ def test_nothing_to_learn_from(documents):
     assert score_texts(documents([]), F.lit(True)).count() == 0
     out = score_texts(documents([(1, "two words")]), F.lit(False)).collect()
     assert [(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in out] == [(3, 0, 0)]
+
+
+def test_contexts_are_the_same_in_parts_of_bounded_size():
+    draw = np.random.default_rng(1)
+    size = 3 * STEP_TOKENS + 5
+    tokens = draw.integers(-1 << 62, 1 << 62, size)
+    edges = [0, STEP_TOKENS - 1, STEP_TOKENS, 2 * STEP_TOKENS - 2, 3 * STEP_TOKENS + 1, size - 1]
+    starts = np.unique(np.concatenate([edges, draw.integers(0, size, 500)]))
+    parts = [buckets for _, buckets in steps(tokens, starts)]
+    assert max(p.shape[1] for p in parts) == STEP_TOKENS
+    assert (np.concatenate(parts, axis=1) == contexts(tokens, starts)).all()
