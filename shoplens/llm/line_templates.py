@@ -11,8 +11,6 @@ from shoplens.llm.common import BLANKS, computed, maybe_broadcast, saved
 
 #: Stands for a token that holds a digit: a number, a date, an address, a key.
 FIELD = "<*>"
-#: Tokens without digits that a template may have as fields: a form with names, not a rewritten text.
-MOST_FIELDS = 6
 #: Nodes of the tree up to which they are sent to every task (about 50 MB).
 BROADCAST_NODES = 2_000_000
 
@@ -31,8 +29,8 @@ def recurring_lines(docs: DataFrame, leading_tokens: int = 3, field_share: float
     ``leading_tokens`` tokens. Tokens with digits are variable fields, unless they are more
     than half of a line's tokens: such a line is compared as it is. Below each node, lines form
     templates (:func:`template_members`): of the tokens after the leading ones up to
-    ``field_share`` may be fields too, such as names, and at most :data:`MOST_FIELDS`. Of a template, and of equal lines
-    whatever they hold, those in the document with the smallest id stay.
+    ``field_share`` may be fields too, such as names, however long the line. Of a template, and of equal
+    lines whatever they hold, those in the document with the smallest id stay.
 
     Lines end at line feeds. Blank lines and null texts are like no other; rows
     with a null id never recur, and rows that share an id count as one document.
@@ -59,8 +57,9 @@ def recurring_lines(docs: DataFrame, leading_tokens: int = 3, field_share: float
                      .groupBy("text", "key", "node").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
     # Whole documents with copies have nodes of their own, with one line each.
     wordy = distinct.where(~F.col("text").rlike("[0-9]"))
-    crowded = wordy.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
-    members = template_members(saved(wordy.join(crowded.select("node"), "node")), leading_tokens, field_share)
+    crowded = saved(wordy.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node"))
+    members = template_members(saved(wordy.join(maybe_broadcast(crowded, BROADCAST_NODES), "node")),
+                               leading_tokens, field_share)
     first = members.groupBy("template").agg(F.min("low").alias("first"))
     later = members.join(first, "template").where("low > first").select(
         "key", F.lit(None).cast(docs.schema[id_column].dataType).alias("first")).distinct()
@@ -81,46 +80,55 @@ def _stand_ins(waiting: DataFrame, choice: Column, most: int) -> DataFrame:
             .withColumn("place", place).where(F.col("place") <= most).select("piece", "template"))
 
 
-def template_members(lines: DataFrame, leading_tokens: int, field_share: float, singles: int = 8) -> DataFrame:
+def template_members(lines: DataFrame, leading_tokens: int, field_share: float) -> DataFrame:
     """Which of ``lines`` (text, key, node, low) belong to which template: template, key, low.
 
     The tokens after the leading ones are cut into one piece more than may be fields, so lines
     of one template have a piece in common. Of the lines with one piece, one stands for its
     template, and all that agree with it but for the fields belong to it. The others choose
-    anew, until none is left that shares a piece with a line of another document. After
-    ``singles`` rounds few lines are left, mostly unlike all others. Then ever more lines
-    stand for templates at a time, four times as many in each round, so that rounds stay few.
+    anew, until none is left that shares a piece with a line of another document. Once a round
+    leaves more than a quarter, the lines left are mostly unlike all others. Then ever more lines
+    stand for templates at a time, eight times as many in each round, so that rounds stay few.
     """
     later = F.greatest(F.size("tokens") - leading_tokens, F.lit(0))
-    differ = F.least(F.floor(field_share * later + 1e-9).cast("int"), F.lit(MOST_FIELDS))
+    differ = F.floor(field_share * later + 1e-9).cast("int")
 
     def piece(i: Column) -> Column:
         start, end = (F.floor(at * later / (differ + 1)).cast("int") for at in (i, i + 1))
         return F.xxhash64("node", i, F.slice("tokens", start + leading_tokens + 1, end - start))
-    waiting = (lines.transform(computed, F.col("key"), F.col("node"), F.col("low"), F.split("text", BLANKS).alias("tokens"))
+    # Pieces hold eight bytes of a line's key; the whole key comes back with its text.
+    lines = lines.select(F.xxhash64("key").alias("id"), "key", "node", "low", "text")
+    waiting = (lines.transform(computed, F.col("id"), F.col("node"), F.col("low"), F.split("text", BLANKS).alias("tokens"))
                .where(differ > 0)
-               .select("key", "low", F.explode(F.transform(F.sequence(F.lit(0), differ), piece)).alias("piece")))
-    found = None
+               .select("id", "low", F.explode(F.transform(F.sequence(F.lit(0), differ), piece)).alias("piece")))
+    found, most = None, 1
     for number in count():
         # The smallest of the lines' hashes, so that groups with the same lines make the same choice.
-        choice = F.xxhash64("key", F.lit(number))
-        chosen = _stand_ins(waiting, choice, 4 ** max(number - singles + 1, 0))
-        waiting = saved(waiting.join(chosen, "piece"))
-        pairs = waiting.select("template", "key", "low").distinct()
-        both = (pairs.join(lines.select("key", "text"), "key")
+        choice = F.xxhash64("id", F.lit(number))
+        tried = saved(waiting.join(_stand_ins(waiting, choice, most), "piece"))
+        both = (tried.select("template", "id").distinct()
+                .join(lines.select("id", "key", "low", "text"), "id")
                 .join(lines.select(choice.alias("template"), F.col("text").alias("other")), "template")
-                .transform(computed, F.col("template"), F.col("key"), F.col("low"), F.split("text", BLANKS).alias("tokens"),
-                           F.split("other", BLANKS).alias("others")))
+                .transform(computed, F.col("template"), F.col("id"), F.col("key"), F.col("low"),
+                           F.split("text", BLANKS).alias("tokens"), F.split("other", BLANKS).alias("others")))
         unlike = F.size(F.filter(F.zip_with("tokens", "others", lambda x, y: x != y), lambda d: d))
-        members = saved(both.where((F.size("tokens") == F.size("others")) & (unlike <= differ)).select("template", "key", "low"))
-        found = members if found is None else found.union(members)
-        if number < singles:
-            waiting = saved(waiting.join(members, ["template", "key"], "left_anti").select("key", "low", "piece"))
-        else:
-            placed = waiting.join(members.select("template", "key"), ["template", "key"], "left_semi").select("piece", "key")
-            waiting = saved(waiting.select("key", "low", "piece").distinct().join(placed, ["piece", "key"], "left_anti"))
-        if waiting.isEmpty():
+        compared = saved(both.select("template", "id", "key", "low", (
+            (F.size("tokens") == F.size("others")) & (unlike <= differ)).alias("alike")))
+        members = compared.where("alike").select("template", "key", "low")
+        # Later rounds place few lines: their parts are read together with those of the first.
+        found = members if found is None else found.union(members).coalesce(found.rdd.getNumPartitions())
+        others = compared.where("not alike").select("template", "id")
+        waiting = tried.join(maybe_broadcast(others, BROADCAST_NODES), ["template", "id"]).select("id", "low", "piece")
+        if most > 1:
+            placed = tried.join(compared.where("alike"), ["template", "id"], "left_semi").select("piece", "id")
+            waiting = waiting.distinct().join(placed, ["piece", "id"], "left_anti")
+        waiting = saved(waiting)
+        left = waiting.count()
+        if not left:
             break
+        if most > 1 or 4 * left > tried.count():
+            most *= 8
+        lines = saved(lines.join(maybe_broadcast(waiting.select("id").distinct(), BROADCAST_NODES), "id"))
     return found
 
 

@@ -80,3 +80,11 @@ def test_finds_few_like_lines_among_many_unlike_ones(spark):
     docs = spark.createDataFrame(list(enumerate(alone + pairs)), "doc_id long, text string")
     found = line_templates.recurring_lines(docs, field_share=0.42).collect()
     assert sorted(r["doc_id"] for r in found) == [len(alone) + i for i in range(1, 12, 2)]
+
+
+def test_long_lines_may_have_many_fields(documents):
+    # Made-up notices of 33 words, of which twelve are names; two in five of the later words may differ.
+    def notice(name, fields):
+        return "This notice says " + " ".join(f"{name}{chr(97 + i)}" if i < fields else f"word{chr(97 + i)}" for i in range(30))
+    rows = [(1, notice("ann", 12)), (2, notice("bob", 12)), (3, notice("eve", 13))]
+    assert recurring(documents(rows)) == [(2, 0)]
