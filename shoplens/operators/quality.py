@@ -12,6 +12,9 @@ from shoplens.functions import logs as L
 from shoplens.operators import logs as ops
 from shoplens.session import materialize
 
+#: Up to so many file names are sent to every task.
+MOST_SENT_FILES = 1_000_000
+
 
 def _key_flags(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
     """Distinct non-null keys of a table with a constant true flag, for
@@ -169,6 +172,14 @@ def late_log_files(records: DataFrame, max_delay_hours: float = 24.0) -> DataFra
         "spool_file", "last_time", "arrived_at", delay.alias("delay_hours"))
 
 
+def _of_files(records: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Records of the listed files ('left_semi') or of all others ('left_anti')."""
+    names = files.select(F.col("spool_file").alias("_file"))
+    # A list of usual length goes to the records, which then aren't shuffled.
+    names = F.broadcast(names) if names.count() <= MOST_SENT_FILES else names
+    return records.join(names, F.expr("spool_file <=> _file"), how)
+
+
 def dedupe_log_records(records: DataFrame) -> DataFrame:
     """Landed records without repeated landings.
 
@@ -177,39 +188,40 @@ def dedupe_log_records(records: DataFrame) -> DataFrame:
     file with the earliest arrival (then the smaller name by bytes) is kept.
 
     A file's content is fingerprinted with order-aware hashes of
-    (place in the file, value) summed per file.
-    Files sharing a fingerprint are then checked line by line against the
-    group's kept file, so a hash collision can never drop a file.
+    (place in the file, value) summed per file, for which only hashes of the
+    values are shuffled. Files sharing a fingerprint are then checked line by
+    line against the group's kept file, so a hash collision can never drop a
+    file. Only files with repeated rows have them removed; the records of all
+    others are passed on where they are read.
     """
-    # Rows equal in (spool_file, line_no) are identical, so a whole-row
-    # distinct (a hash aggregate) removes the repeats.
-    landed = records.select("spool_file", "line_no", "arrived_at", "value").distinct()
+    records = records.select("spool_file", "line_no", "arrived_at", "value")
+    lines = records.groupBy(
+        "spool_file", "line_no", "arrived_at", F.xxhash64("value").alias("v1"),
+        F.hash(F.col("value"), F.lit("copy-check")).alias("v2")).agg(F.count(F.lit(1)).alias("rows"))
     # Copies may be numbered differently, so lines are compared by their
     # place in the file. Landed files are of bounded size.
-    rec = landed.withColumn("line_no", F.row_number().over(
-        Window.partitionBy("spool_file").orderBy("line_no")))
-    h1 = F.xxhash64(F.col("line_no"), F.col("value"))
-    h2 = F.hash(F.col("value"), F.col("line_no"), F.lit("copy-check"))
-    files = rec.groupBy("spool_file").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(h1.cast("decimal(38,0)")).alias("h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("h2"), F.min("arrived_at").alias("first_arrival"))
+    place = F.row_number().over(Window.partitionBy("spool_file").orderBy("line_no")).alias("place")
+    files = materialize(lines.select("*", place).groupBy("spool_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rows").alias("rows"),
+        F.sum(F.xxhash64("place", "v1").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("v2", "place").cast("decimal(38,0)")).alias("h2"), F.min("arrived_at").alias("first_arrival")))
     fp = ["n", "h1", "h2"]
     keeper = files.groupBy(*fp).agg(
         F.min_by("spool_file", F.struct("first_arrival", "spool_file")).alias("keeper"))
-    cand = files.join(keeper, fp, "inner").where(F.col("spool_file") != F.col("keeper"))
+    pairs = materialize(files.join(keeper, fp).where(F.col("spool_file") != F.col("keeper")).select(
+        F.col("spool_file").alias("cand"), "keeper", "n"))
     # Verify each candidate copy against its kept file, line by line. Only
-    # the records of suspected copies and of their kept files take part:
-    # both sides are first cut down by a semi-join with the per-file table.
-    pairs = cand.select(F.col("spool_file").alias("cand"), "keeper", "n")
-    a = rec.join(pairs.select(F.col("cand").alias("spool_file")), "spool_file", "left_semi") \
-        .select(F.col("spool_file").alias("cand"), "line_no", F.col("value").alias("va"))
-    b = rec.join(pairs.select(F.col("keeper").alias("spool_file")).distinct(), "spool_file",
-                 "left_semi") \
-        .select(F.col("spool_file").alias("keeper"), "line_no", F.col("value").alias("vb"))
-    cmp = (pairs.join(a, "cand").join(b, ["keeper", "line_no"], "left")
+    # the records of suspected copies and of their kept files take part.
+    suspects = pairs.select(F.explode(F.array("cand", "keeper")).alias("spool_file")).distinct()
+    rec = _of_files(records, suspects, "left_semi").distinct().select("spool_file", "value", place)
+    a = rec.select(F.col("spool_file").alias("cand"), "place", F.col("value").alias("va"))
+    b = rec.select(F.col("spool_file").alias("keeper"), "place", F.col("value").alias("vb"))
+    cmp = (pairs.join(a, "cand").join(b, ["keeper", "place"], "left")
            .groupBy("cand", "n").agg(F.count_if(F.col("va") == F.col("vb")).alias("same")))
-    copies = cmp.where(F.col("same") == F.col("n")).select(F.col("cand").alias("spool_file"))
-    return landed.join(copies, "spool_file", "left_anti")
+    copies = materialize(cmp.where(F.col("same") == F.col("n")).select(F.col("cand").alias("spool_file")))
+    repeated = files.where(F.col("rows") > F.col("n")).select("spool_file").join(copies, "spool_file", "left_anti")
+    return _of_files(records, copies.union(repeated), "left_anti").union(
+        _of_files(records, repeated, "left_semi").distinct())
 
 
 def late_file_count_drift(records: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:

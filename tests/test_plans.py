@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from shoplens.operators import quality
 from shoplens.plans import jobs, publish
 from shoplens.sources.tables import read_table
 
@@ -57,3 +58,8 @@ def test_each_line_is_matched_once(spark, sf0001, name):
 def test_set_aside_lines_are_matched_once(spark, sf0001):
     plan = publish.set_aside_lines(read_table(spark, sf0001, "access_log"))._jdf.queryExecution().executedPlan()
     assert plan.toString().count('] "GET /department/') == 1
+
+
+def test_only_repeated_records_are_shuffled_whole(spark, sf0001):
+    text = plan_text(quality.dedupe_log_records(read_table(spark, sf0001, "access_log")))
+    assert len([x for x in text.splitlines() if "hashpartitioning" in x and "value#" in x]) == 1
