@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions import logs as L
+from shoplens.operators import logs as log_ops
 from shoplens.operators import sessions
 from shoplens.streaming.sources import stream_record_spool
 
 MATCHES = "client string, product_name string, cart_time timestamp, view_time timestamp"
+PATH_PARTS = {"product_view": "/product/", "cart_add": "/add_to_cart"}
 
 
-def _named_requests(records: DataFrame, kind: str, time: str, lateness: str) -> DataFrame:
-    """client, product_name and the instant (called ``time``) of one kind of request to a product."""
-    timed = sessions.timed_requests(records).where(kind).select(
-        "client", L.percent_decode("product_raw").alias("product_name"), F.col("event_time").alias(time))
-    return timed.where("product_name is not null").withWatermark(time, lateness)
+def view_requests(records: DataFrame, kind: str) -> DataFrame:
+    """client, event_time and product_name of the product views or cart adds (``kind``).
+
+    Records without the path part that such a request must have are not parsed. The name is decoded
+    behind a generator, so that no filter runs the path's regex again.
+    """
+    timed = sessions.timed_requests(records.where(F.col("value").contains(PATH_PARTS[kind])))
+    return log_ops.keep_non_null(timed, F.when(F.col(kind), L.percent_decode("product_raw")), "product_name",
+                                 ["client", "event_time"])
 
 
 def view_to_cart_stream(records: DataFrame, within: str = "30 minutes", lateness: str = "14 days") -> DataFrame:
@@ -26,8 +32,10 @@ def view_to_cart_stream(records: DataFrame, within: str = "30 minutes", lateness
     Either may land first. A view or cart add is forgotten once nothing that isn't more than
     ``lateness`` older than the newest line can match it any more.
     """
-    views = _named_requests(records, "product_view", "view_time", lateness).alias("v")
-    carts = _named_requests(records, "cart_add", "cart_time", lateness).alias("c")
+    views = view_requests(records, "product_view").withColumnRenamed("event_time", "view_time")
+    carts = view_requests(records, "cart_add").withColumnRenamed("event_time", "cart_time")
+    views = views.withWatermark("view_time", lateness).alias("v")
+    carts = carts.withWatermark("cart_time", lateness).alias("c")
     return carts.join(views, F.expr(
         "c.client = v.client and c.product_name = v.product_name "
         f"and view_time <= cart_time and view_time >= cart_time - interval {within}")).select(

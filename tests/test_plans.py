@@ -10,6 +10,7 @@ import pytest
 from shoplens.operators import quality
 from shoplens.plans import jobs, publish
 from shoplens.sources.tables import read_table
+from shoplens.streaming import cart_views
 
 LOG_JOBS = ["product_view_counts", "hourly_request_counts", "request_line_counts",
             "catalog_path_counts", "product_view_counts_routed", "traffic_by_date_hour",
@@ -63,3 +64,10 @@ def test_set_aside_lines_are_matched_once(spark, sf0001):
 def test_only_repeated_records_are_shuffled_whole(spark, sf0001):
     text = plan_text(quality.dedupe_log_records(read_table(spark, sf0001, "access_log")))
     assert len([x for x in text.splitlines() if "hashpartitioning" in x and "value#" in x]) == 1
+
+
+@pytest.mark.parametrize("kind, part", [("product_view", "/product/"), ("cart_add", "/add_to_cart")])
+def test_paths_of_cart_views_are_matched_once(spark, sf0001, kind, part):
+    text = plan_text(cart_views.view_requests(read_table(spark, sf0001, "access_log"), kind))
+    assert f"StringContains(value,{part})" in text
+    assert text.count("^/department/") == 1
