@@ -12,6 +12,8 @@ from shoplens.functions import logs as L
 from shoplens.operators import logs as log_ops
 from shoplens.streaming.sources import stream_record_spool
 
+OPEN_DATES = 32
+
 
 def typed_request_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed requests with ``request_date``, quarantined lines) of a record stream."""
@@ -27,7 +29,15 @@ def typed_request_stream(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_typed_requests(spark: SparkSession, spool_dir: str, requests_dir: str,
                        quarantine_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> list[StreamingQuery]:
-    records = stream_record_spool(spark, spool_dir)
+    """Start the query of the request table and that of the quarantine.
+
+    They run in a session of their own, in which a task keeps a file open for each of up to
+    ``OPEN_DATES`` request dates. Only rows of further dates are sorted by date first, which takes
+    memory for all of them.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DATES))
+    records = stream_record_spool(own, spool_dir)
     typed, bad = typed_request_stream(records)
     queries = []
     for df, path, name, parts in ((typed, requests_dir, "requests", ["request_date"]),

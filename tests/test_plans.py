@@ -10,7 +10,7 @@ import pytest
 from shoplens.operators import quality
 from shoplens.plans import jobs, publish
 from shoplens.sources.tables import read_table
-from shoplens.streaming import cart_views
+from shoplens.streaming import cart_views, typed
 
 LOG_JOBS = ["product_view_counts", "hourly_request_counts", "request_line_counts",
             "catalog_path_counts", "product_view_counts_routed", "traffic_by_date_hour",
@@ -71,3 +71,12 @@ def test_paths_of_cart_views_are_matched_once(spark, sf0001, kind, part):
     text = plan_text(cart_views.view_requests(read_table(spark, sf0001, "access_log"), kind))
     assert f"StringContains(value,{part})" in text
     assert text.count("^/department/") == 1
+
+
+def test_typed_requests_are_not_sorted_by_date(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "access_log").write.parquet(f"{tmp_path}/spool")
+    queries = typed.run_typed_requests(spark, *(f"{tmp_path}/{x}" for x in ("spool", "requests", "aside", "ckpt")))
+    for query in queries:
+        query.awaitTermination()
+    assert int(queries[0]._jsq.sparkSession().conf().get("spark.sql.maxConcurrentOutputFileWriters")) > 14
+    assert typed.read_typed_requests(spark, f"{tmp_path}/requests").count() == jobs.parse_access_log(spark, sf0001).count()
