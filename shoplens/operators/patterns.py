@@ -57,7 +57,9 @@ def visit_sequences(records: DataFrame, min_visits: int = 3, one_in: int = 100)
     longer. What is kept of a visit for each of its sequences is the instant at which it
     has first been through it: the next path can come at any time after.
     """
-    seen = sessions.assign_sessions(sessions.timed_requests(records).select("client", "event_time", "path").distinct())
+    # Visits are cut in several steps, which read the requests again: they are parsed once.
+    requests = materialize(sessions.timed_requests(records).select("client", "event_time", "path").distinct())
+    seen = sessions.assign_sessions(requests)
     seen = seen.select(F.struct("client", "session_start").alias("visit"), "path",
                        F.unix_seconds("event_time").cast("int").alias("at"))
     seen = materialize(seen)

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from shoplens.operators import quality
+from shoplens.operators import patterns, quality, sessions
 from shoplens.plans import jobs, publish
 from shoplens.sources.tables import read_table
 from shoplens.streaming import cart_views, typed
@@ -73,6 +73,13 @@ def test_paths_of_cart_views_are_matched_once(spark, sf0001, kind, part):
     assert text.count("^/department/") == 1
 
 
+def test_sequences_cut_visits_from_parsed_requests(spark, sf0001, monkeypatch):
+    plans, assign = [], sessions.assign_sessions
+    monkeypatch.setattr(sessions, "assign_sessions", lambda requests: plans.append(plan_text(requests)) or assign(requests))
+    patterns.visit_sequences(read_table(spark, sf0001, "access_log"))
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
+
+
 def test_typed_requests_are_not_sorted_by_date(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "access_log").write.parquet(f"{tmp_path}/spool")
     queries = typed.run_typed_requests(spark, *(f"{tmp_path}/{x}" for x in ("spool", "requests", "aside", "ckpt")))
